@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from rolebook.functions.folds import MAX_POINTS
+
 _S = T.StringType()
 _L = T.LongType()
 _I = T.IntegerType()
@@ -69,6 +71,8 @@ BENCH_TIMINGS = _struct(
     ("measured_at", _TS),
 )
 
+__all__ = ["MAX_POINTS"]
+
 SCHEMAS: dict[str, T.StructType] = {
     "person": PERSON,
     "customer_role": CUSTOMER,
@@ -120,8 +124,6 @@ UNIQUE = {
 # two or more letters; the suffix class also admits a literal vertical bar.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}"
 
-# Largest loyalty balance: points are a 32-bit signed integer.
-MAX_POINTS = 2147483647
 
 # Default point in time of the change jobs, a timestamp without time zone.
 DEFAULT_NOW = "2026-07-01 00:00:00"
