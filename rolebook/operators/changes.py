@@ -25,6 +25,7 @@ from rolebook import schema
 from rolebook.functions import folds, rules
 from rolebook.functions.rules import timestamp_ntz
 from rolebook.operators.records import PERSON_ROW
+from rolebook.sources.store import cut_lineage
 from rolebook.sources.tables import Tables
 
 APPLIED, REJECTED, NOT_FOUND, NO_OP = "applied", "rejected", "not_found", "no_op"
@@ -592,13 +593,13 @@ def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
     empty = spark.createDataFrame([], "seq long, person_id long, new_person_id long, rule string")
     applied_all = spark.createDataFrame([], "seq long, person_id long, new_person_id long")
     while True:
-        open_ = open_.checkpoint()
+        open_ = cut_lineage(open_, "rekey")
         if open_.isEmpty():
             break
         by_person = open_.groupBy("person_id").agg(F.min("seq").alias("seq"))
         by_key = open_.groupBy("new_person_id").agg(F.min("seq").alias("seq"))
         winners = open_.join(by_person, ["person_id", "seq"], "left_semi").join(by_key, ["new_person_id", "seq"], "left_semi")
-        winners = winners.checkpoint()
+        winners = cut_lineage(winners, "rekey")
         w_person = winners.select("person_id", F.col("seq").alias("_wseq_p"))
         w_key = winners.select("new_person_id", F.col("seq").alias("_wseq_k"))
         rest = (
@@ -610,12 +611,12 @@ def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
             "seq", "person_id", "new_person_id",
             F.when(F.col("_wseq_p").isNotNull(), F.lit("conflict")).otherwise(F.lit("unique")).alias("rule"),
         )
-        decided.append(lost.checkpoint())
+        decided.append(cut_lineage(lost, "rekey"))
         applied_all = applied_all.unionByName(winners.select("seq", "person_id", "new_person_id"))
         open_ = rest.where(F.col("_wseq_p").isNull() & F.col("_wseq_k").isNull()).select(
             "seq", "person_id", "new_person_id"
         )
-    applied_all = applied_all.checkpoint()
+    applied_all = cut_lineage(applied_all, "rekey")
     first_move = applied_all.select("person_id", F.col("seq").alias("_moved_at"))
     stored_key = (
         pending.where(F.col("_held"))

@@ -191,3 +191,33 @@ def check_person_refs(spark: SparkSession, root: str) -> DataFrame:
 
 def check_manager_refs(spark: SparkSession, root: str) -> DataFrame:
     return checks.manager_ref_violations(read_tables(spark, root))
+
+
+def management_chains(spark: SparkSession, root: str) -> DataFrame:
+    from rolebook.operators import hierarchy
+
+    return hierarchy.management_chains(read_tables(spark, root))
+
+
+def manager_cycles(spark: SparkSession, root: str) -> DataFrame:
+    from rolebook.operators import hierarchy
+
+    return hierarchy.manager_cycles(read_tables(spark, root))
+
+
+def transitive_reports(spark: SparkSession, root: str) -> DataFrame:
+    from rolebook.operators import hierarchy
+
+    return hierarchy.transitive_reports(read_tables(spark, root))
+
+
+def tier_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from rolebook.operators import learn
+
+    return learn.tier_classifier(read_tables(spark, root))
+
+
+def salary_estimator(spark: SparkSession, root: str) -> DataFrame:
+    from rolebook.operators import learn
+
+    return learn.salary_estimator(read_tables(spark, root))

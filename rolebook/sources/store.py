@@ -65,3 +65,16 @@ def counters_frame(spark: SparkSession, counters: dict[str, int]) -> DataFrame:
         [(name, int(value)) for name, value in counters.items()],
         "table_name string, last_key bigint",
     )
+
+
+def cut_lineage(df: DataFrame, job: str = "step") -> DataFrame:
+    """Write ``df`` to a new folder in the shared root and read it back.
+
+    Iterative jobs call this once per round.  The result is a plain file scan,
+    so neither the plan nor the lineage grows with the number of rounds, and a
+    lost executor re-reads a file instead of replaying earlier rounds.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
