@@ -170,14 +170,17 @@ def _settle_unique(checked: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def insert_signups(t: Tables, signups: DataFrame, kind: str, now: str = schema.DEFAULT_NOW) -> Outcome:
+def insert_signups(
+    t: Tables, signups: DataFrame, kind: str, now: str = schema.DEFAULT_NOW, issued: dict[str, int] | None = None
+) -> Outcome:
     """Insert the signups of one ``kind``; a customer or employee comes with a new
     person, and the pair is accepted or rejected together."""
     checked = signup_checks(t, signups, now).cache()
     mine = checked.where(F.col("kind") == kind)
-    last_p = _last(t.person, "person_id")
-    last_c = _last(t.customer, "customer_id")
-    last_e = _last(t.employee, "employee_id")
+    issued = issued or {}
+    last_p = _last(t.person, "person_id", issued.get("person", 0))
+    last_c = _last(t.customer, "customer_id", issued.get("customer_role", 0))
+    last_e = _last(t.employee, "employee_id", issued.get("employee_role", 0))
     base, top = key_span(mine)
     ok = F.col("status") == APPLIED
     keyed = mine.withColumns(
@@ -214,9 +217,10 @@ def insert_signups(t: Tables, signups: DataFrame, kind: str, now: str = schema.D
     return Outcome(outcomes, Tables(persons, customers, employees), counters)
 
 
-def _last(df: DataFrame, key: str) -> int:
+def _last(df: DataFrame, key: str, issued: int = 0) -> int:
+    """Highest key issued so far: the table's highest key or the stored counter."""
     value = df.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0
+    return max(int(value) if value is not None else 0, int(issued))
 
 
 # ---------------------------------------------------------------------------
@@ -270,10 +274,13 @@ def grant_checks(t: Tables, grants: DataFrame, now: str = schema.DEFAULT_NOW) ->
     )
 
 
-def add_roles(t: Tables, grants: DataFrame, now: str = schema.DEFAULT_NOW) -> Outcome:
+def add_roles(
+    t: Tables, grants: DataFrame, now: str = schema.DEFAULT_NOW, issued: dict[str, int] | None = None
+) -> Outcome:
     checked = grant_checks(t, grants, now).cache()
-    last_c = _last(t.customer, "customer_id")
-    last_e = _last(t.employee, "employee_id")
+    issued = issued or {}
+    last_c = _last(t.customer, "customer_id", issued.get("customer_role", 0))
+    last_e = _last(t.employee, "employee_id", issued.get("employee_role", 0))
     base, top = key_span(checked)
     ok = F.col("status") == APPLIED
     keyed = checked.withColumns(
@@ -289,7 +296,11 @@ def add_roles(t: Tables, grants: DataFrame, now: str = schema.DEFAULT_NOW) -> Ou
         "seq", "person_id", "role", "status", "rule",
         F.coalesce("customer_id", "employee_id").alias("role_key"),
     )
-    counters = {"person": _last(t.person, "person_id"), "customer_role": last_c + span, "employee_role": last_e + span}
+    counters = {
+        "person": _last(t.person, "person_id", issued.get("person", 0)),
+        "customer_role": last_c + span,
+        "employee_role": last_e + span,
+    }
     return Outcome(outcomes, Tables(t.person, customers, employees), counters)
 
 
@@ -516,7 +527,7 @@ def loyalty_sum_mismatch(t: Tables, adjustments: DataFrame, outcomes: DataFrame)
 # Removals and rekeys
 
 
-def delete_persons(t: Tables, removals: DataFrame) -> Outcome:
+def delete_persons(t: Tables, removals: DataFrame, issued: dict[str, int] | None = None) -> Outcome:
     """Remove persons with their role rows; clear the manager of their reports.
 
     A removal is ``not_found`` for an unknown person or one that a lower
@@ -559,10 +570,11 @@ def delete_persons(t: Tables, removals: DataFrame) -> Outcome:
         t.customer.join(first, "person_id", "left_anti"),
         employees,
     )
+    issued = issued or {}
     counters = {
-        "person": _last(t.person, "person_id"),
-        "customer_role": _last(t.customer, "customer_id"),
-        "employee_role": _last(t.employee, "employee_id"),
+        "person": _last(t.person, "person_id", issued.get("person", 0)),
+        "customer_role": _last(t.customer, "customer_id", issued.get("customer_role", 0)),
+        "employee_role": _last(t.employee, "employee_id", issued.get("employee_role", 0)),
     }
     return Outcome(outcomes, tables, counters)
 
@@ -649,7 +661,9 @@ def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
     return result.select("seq", "person_id", "new_person_id", status.alias("status"), rule.alias("rule"))
 
 
-def rekey_persons(t: Tables, rekeys: DataFrame, now: str = schema.DEFAULT_NOW) -> Outcome:
+def rekey_persons(
+    t: Tables, rekeys: DataFrame, now: str = schema.DEFAULT_NOW, issued: dict[str, int] | None = None
+) -> Outcome:
     """Move persons to new keys, carrying the key into both role tables."""
     outcomes = rekey_decisions(t, rekeys).cache()
     moves = outcomes.where(F.col("status") == APPLIED).select("person_id", "new_person_id")
@@ -666,11 +680,12 @@ def rekey_persons(t: Tables, rekeys: DataFrame, now: str = schema.DEFAULT_NOW) -
         ).select(*cols)
 
     top = moves.agg(F.max("new_person_id")).first()[0]
-    last_p = _last(t.person, "person_id")
+    issued = issued or {}
+    last_p = _last(t.person, "person_id", issued.get("person", 0))
     counters = {
         "person": max(last_p, int(top)) if top is not None else last_p,
-        "customer_role": _last(t.customer, "customer_id"),
-        "employee_role": _last(t.employee, "employee_id"),
+        "customer_role": _last(t.customer, "customer_id", issued.get("customer_role", 0)),
+        "employee_role": _last(t.employee, "employee_id", issued.get("employee_role", 0)),
     }
     return Outcome(
         outcomes,

@@ -221,3 +221,10 @@ def salary_estimator(spark: SparkSession, root: str) -> DataFrame:
     from rolebook.operators import learn
 
     return learn.salary_estimator(read_tables(spark, root))
+
+
+def duplicate_person_matcher(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of persons that share an email, name and phone, or name and address."""
+    from rolebook.operators import matching
+
+    return matching.duplicate_persons(read_tables(spark, root))
