@@ -49,12 +49,21 @@ def _restrict(df: DataFrame, column: str, keys: Keys) -> DataFrame:
     return df.where(F.col(column).isin(values))
 
 
-def customer_complete(t: Tables) -> DataFrame:
-    """Every customer row joined to every person row with its person_id."""
-    return t.person.join(t.customer, "person_id", "inner").select(*CUSTOMER_RECORD)
+def customer_complete(t: Tables, narrowed: bool = False) -> DataFrame:
+    """Every customer row joined to every person row with its person_id.
+
+    ``narrowed`` says the customer side was filtered to a few rows: persons are
+    then first reduced to those keys with a left-semi join, which Catalyst
+    pushes below the merge of exact copies, so a lookup never shuffles the
+    whole person table.
+    """
+    person = t.person
+    if narrowed:
+        person = person.join(t.customer.select("person_id"), "person_id", "left_semi")
+    return person.join(t.customer, "person_id", "inner").select(*CUSTOMER_RECORD)
 
 
-def employee_complete(t: Tables) -> DataFrame:
+def employee_complete(t: Tables, narrowed: bool = False) -> DataFrame:
     """Every employee row with its person and the name of its direct manager.
 
     The manager's name comes from two lookups: manager_id to the manager's
@@ -62,15 +71,23 @@ def employee_complete(t: Tables) -> DataFrame:
     so an employee without a (known) manager keeps a null manager_name.  One
     link is followed; the manager may belong to any department.
     """
+    bosses = t.employee
+    person = t.person
+    if narrowed:
+        wanted = t.employee.select(F.col("manager_id").alias("employee_id"))
+        bosses = t.employee.join(wanted, "employee_id", "left_semi")
+        person = t.person.join(
+            t.employee.select("person_id").unionByName(bosses.select("person_id")), "person_id", "left_semi"
+        )
     managers = (
-        t.employee.select(F.col("employee_id").alias("manager_id"), F.col("person_id").alias("_mgr_person"))
+        bosses.select(F.col("employee_id").alias("manager_id"), F.col("person_id").alias("_mgr_person"))
         .join(
-            t.person.select(F.col("person_id").alias("_mgr_person"), F.col("name").alias("manager_name")),
+            person.select(F.col("person_id").alias("_mgr_person"), F.col("name").alias("manager_name")),
             "_mgr_person",
         )
         .select("manager_id", "manager_name")
     )
-    staff = t.person.join(t.employee, "person_id", "inner")
+    staff = person.join(t.employee, "person_id", "inner")
     return staff.join(managers, "manager_id", "left").select(*EMPLOYEE_RECORD)
 
 
@@ -91,18 +108,25 @@ def person_by_id(t: Tables, ids: Keys = (1,)) -> DataFrame:
 def customer_by_id(t: Tables, ids: Keys = (1,)) -> DataFrame:
     """Customer records by customer key, nine columns (no timestamps)."""
     customers = _restrict(t.customer, "customer_id", ids)
-    return customer_complete(Tables(t.person, customers, t.employee)).select(*CUSTOMER_CONTACT)
+    return customer_complete(Tables(t.person, customers, t.employee), narrowed=True).select(*CUSTOMER_CONTACT)
 
 
 def employee_by_id(t: Tables, ids: Keys = (1,)) -> DataFrame:
     """Employee records by key; managers outside the key set still give their name."""
-    return _restrict(employee_complete(t), "employee_id", ids)
+    staff = _restrict(t.employee, "employee_id", ids)
+    wanted = staff.select(F.col("manager_id").alias("employee_id")).unionByName(staff.select("employee_id"))
+    return _restrict(
+        employee_complete(Tables(t.person, t.customer, t.employee.join(wanted, "employee_id", "left_semi")), narrowed=True),
+        "employee_id",
+        ids,
+    )
 
 
 def customer_by_email(t: Tables, emails: Keys) -> DataFrame:
     """Customer records whose email equals one of ``emails`` exactly."""
     persons = _restrict(t.person, "email", emails)
-    return customer_complete(Tables(persons, t.customer, t.employee))
+    customers = t.customer.join(persons.select("person_id"), "person_id", "left_semi")
+    return customer_complete(Tables(persons, customers, t.employee), narrowed=True)
 
 
 def persons_by_name(t: Tables, name: str | None, person_type: str | None = None) -> DataFrame:
@@ -118,15 +142,17 @@ def persons_by_name(t: Tables, name: str | None, person_type: str | None = None)
 def customers_by_tier(t: Tables, tier: str = "Gold") -> DataFrame:
     """Customer records of one exact tier, most points first (null points first)."""
     customers = t.customer.where(F.col("customer_tier") == F.lit(tier))
-    return customer_complete(Tables(t.person, customers, t.employee)).orderBy(
+    return customer_complete(Tables(t.person, customers, t.employee), narrowed=True).orderBy(
         F.desc_nulls_first("loyalty_points"), F.asc_nulls_last("email"), "customer_id"
     )
 
 
 def employees_by_department(t: Tables, department: str = "Engineering") -> DataFrame:
     """Employee records of one exact department, by name; managers from anywhere."""
+    staff = t.employee.where(F.col("department") == F.lit(department))
+    wanted = staff.select(F.col("manager_id").alias("employee_id")).unionByName(staff.select("employee_id"))
     return (
-        employee_complete(t)
+        employee_complete(Tables(t.person, t.customer, t.employee.join(wanted, "employee_id", "left_semi")), narrowed=True)
         .where(F.col("department") == F.lit(department))
         .orderBy(F.asc_nulls_last("name"), "employee_id")
     )
@@ -149,7 +175,7 @@ def high_value_customers(t: Tables, threshold: int = 1000) -> DataFrame:
     """Name, email, points and tier of customers with at least ``threshold`` points."""
     customers = t.customer.where(F.col("loyalty_points") >= F.lit(int(threshold)))
     return (
-        customer_complete(Tables(t.person, customers, t.employee))
+        customer_complete(Tables(t.person, customers, t.employee), narrowed=True)
         .select("name", "email", "loyalty_points", "customer_tier")
         .orderBy(F.desc("loyalty_points"), F.asc_nulls_last("email"), F.asc_nulls_last("name"))
     )
