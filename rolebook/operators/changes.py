@@ -470,16 +470,15 @@ def adjust_loyalty(t: Tables, adjustments: DataFrame) -> DataFrame:
     order dependence is the semantics: a change's fate depends on the balance
     left by every earlier change of the same customer.
     """
-    stored = t.customer.select("customer_id", F.col("loyalty_points").alias("stored_points")).dropDuplicates(
-        ["customer_id"]
-    )
-    changes = adjustments.select("seq", "customer_id", "points")
-    matched = changes.join(stored, "customer_id", "left_outer")
-    unknown = changes.join(stored, "customer_id", "left_anti").select(
+    stored = t.customer.select(
+        "customer_id", F.col("loyalty_points").alias("stored_points"), F.lit(True).alias("_known")
+    ).dropDuplicates(["customer_id"])
+    matched = adjustments.select("seq", "customer_id", "points").join(stored, "customer_id", "left").cache()
+    unknown = matched.where(F.col("_known").isNull()).select(
         "seq", "customer_id", F.lit(NOT_FOUND).alias("status"), F.lit(None).cast("int").alias("balance_after")
     )
     folded = (
-        matched.join(stored.select("customer_id"), "customer_id", "left_semi")
+        matched.where(F.col("_known")).drop("_known")
         .repartition("customer_id")
         .sortWithinPartitions("customer_id", "seq")
         .mapInPandas(folds.fold_balances, folds.FOLD_SCHEMA)
