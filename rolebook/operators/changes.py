@@ -178,9 +178,9 @@ def insert_signups(
     checked = signup_checks(t, signups, now).cache()
     mine = checked.where(F.col("kind") == kind)
     issued = issued or {}
-    last_p = _last(t.person, "person_id", issued.get("person", 0))
-    last_c = _last(t.customer, "customer_id", issued.get("customer_role", 0))
-    last_e = _last(t.employee, "employee_id", issued.get("employee_role", 0))
+    last_p = last_issued(t.person, "person_id", issued.get("person", 0))
+    last_c = last_issued(t.customer, "customer_id", issued.get("customer_role", 0))
+    last_e = last_issued(t.employee, "employee_id", issued.get("employee_role", 0))
     base, top = key_span(mine)
     ok = F.col("status") == APPLIED
     keyed = mine.withColumns(
@@ -217,7 +217,7 @@ def insert_signups(
     return Outcome(outcomes, Tables(persons, customers, employees), counters)
 
 
-def _last(df: DataFrame, key: str, issued: int = 0) -> int:
+def last_issued(df: DataFrame, key: str, issued: int = 0) -> int:
     """Highest key issued so far: the table's highest key or the stored counter."""
     value = df.agg(F.max(key)).first()[0]
     return max(int(value) if value is not None else 0, int(issued))
@@ -279,8 +279,8 @@ def add_roles(
 ) -> Outcome:
     checked = grant_checks(t, grants, now).cache()
     issued = issued or {}
-    last_c = _last(t.customer, "customer_id", issued.get("customer_role", 0))
-    last_e = _last(t.employee, "employee_id", issued.get("employee_role", 0))
+    last_c = last_issued(t.customer, "customer_id", issued.get("customer_role", 0))
+    last_e = last_issued(t.employee, "employee_id", issued.get("employee_role", 0))
     base, top = key_span(checked)
     ok = F.col("status") == APPLIED
     keyed = checked.withColumns(
@@ -297,7 +297,7 @@ def add_roles(
         F.coalesce("customer_id", "employee_id").alias("role_key"),
     )
     counters = {
-        "person": _last(t.person, "person_id", issued.get("person", 0)),
+        "person": last_issued(t.person, "person_id", issued.get("person", 0)),
         "customer_role": last_c + span,
         "employee_role": last_e + span,
     }
@@ -571,9 +571,9 @@ def delete_persons(t: Tables, removals: DataFrame, issued: dict[str, int] | None
     )
     issued = issued or {}
     counters = {
-        "person": _last(t.person, "person_id", issued.get("person", 0)),
-        "customer_role": _last(t.customer, "customer_id", issued.get("customer_role", 0)),
-        "employee_role": _last(t.employee, "employee_id", issued.get("employee_role", 0)),
+        "person": last_issued(t.person, "person_id", issued.get("person", 0)),
+        "customer_role": last_issued(t.customer, "customer_id", issued.get("customer_role", 0)),
+        "employee_role": last_issued(t.employee, "employee_id", issued.get("employee_role", 0)),
     }
     return Outcome(outcomes, tables, counters)
 
@@ -680,11 +680,11 @@ def rekey_persons(
 
     top = moves.agg(F.max("new_person_id")).first()[0]
     issued = issued or {}
-    last_p = _last(t.person, "person_id", issued.get("person", 0))
+    last_p = last_issued(t.person, "person_id", issued.get("person", 0))
     counters = {
         "person": max(last_p, int(top)) if top is not None else last_p,
-        "customer_role": _last(t.customer, "customer_id", issued.get("customer_role", 0)),
-        "employee_role": _last(t.employee, "employee_id", issued.get("employee_role", 0)),
+        "customer_role": last_issued(t.customer, "customer_id", issued.get("customer_role", 0)),
+        "employee_role": last_issued(t.employee, "employee_id", issued.get("employee_role", 0)),
     }
     return Outcome(
         outcomes,

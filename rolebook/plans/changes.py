@@ -10,6 +10,7 @@ The returned DataFrame is read back from the written files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rolebook import schema
 from rolebook.operators import changes
@@ -116,3 +117,65 @@ def rekey_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW,
     t = read_tables(spark, root)
     result = changes.rekey_persons(t, read_feed(spark, root, "person_rekeys"), now)
     return _save(spark, _store(spark, "rekey_persons", out), result, TABLE_NAMES)
+
+
+def stamp_modified(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW) -> DataFrame:
+    """Persons whose modification time the patch feed stamps: the stored and the
+    new ``last_modified`` of every person row with an applied patch."""
+    t = read_tables(spark, root)
+    changed, _, _ = changes.update_persons(t, read_feed(spark, root, "person_patches"), now)
+    before = t.person.select("person_id", "created_date", F.col("last_modified").alias("previous_modified"))
+    return changed.select("person_id", "created_date", "last_modified").join(
+        before, ["person_id", "created_date"], "left"
+    ).select("person_id", "previous_modified", "last_modified").distinct()
+
+
+def clear_managers(spark: SparkSession, root: str) -> DataFrame:
+    """Remaining employees whose manager is removed by the removal feed, with the
+    manager key that is cleared; they keep their rows and lose the manager."""
+    t = read_tables(spark, root)
+    result = changes.delete_persons(t, read_feed(spark, root, "person_removals"))
+    kept = result.tables.employee.select("employee_id", F.col("manager_id").alias("_now"))
+    return (
+        t.employee.where(F.col("manager_id").isNotNull())
+        .join(kept, "employee_id")
+        .where(F.col("_now").isNull())
+        .select("employee_id", "person_id", F.col("manager_id").alias("cleared_manager_id"))
+    )
+
+
+def assign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys issued to the accepted signups of the feed, all kinds in one batch:
+    ``seq, kind, person_id, role_key``; keys exceed every stored key and grow with seq."""
+    t = read_tables(spark, root)
+    checked = changes.signup_checks(t, read_feed(spark, root, "signups")).where(F.col("status") == changes.APPLIED)
+    base, _ = changes.key_span(checked)
+    last_p = changes.last_issued(t.person, "person_id")
+    last_c = changes.last_issued(t.customer, "customer_id")
+    last_e = changes.last_issued(t.employee, "employee_id")
+    return checked.select(
+        "seq", "kind",
+        changes.new_key(last_p, base).alias("person_id"),
+        F.when(F.col("kind") == "customer", changes.new_key(last_c, base))
+        .when(F.col("kind") == "employee", changes.new_key(last_e, base)).alias("role_key"),
+    )
+
+
+def apply_defaults(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW) -> DataFrame:
+    """Role values of every customer and employee signup after defaults: an
+    omitted optional column takes its default, a supplied null stays null."""
+    from rolebook.functions.rules import timestamp_ntz
+
+    feed = read_feed(spark, root, "signups").where(F.col("kind").isin("customer", "employee"))
+    filled = changes.with_role_defaults(feed, timestamp_ntz(now))
+    customer = F.col("kind") == "customer"
+    employee = F.col("kind") == "employee"
+    return filled.select(
+        "seq", "kind",
+        F.when(customer, F.col("loyalty_points")).alias("loyalty_points"),
+        F.when(customer, F.col("customer_tier")).alias("customer_tier"),
+        F.when(customer, F.col("registration_date")).alias("registration_date"),
+        F.when(employee, F.col("hire_date")).alias("hire_date"),
+        F.when(employee, F.col("position")).alias("position"),
+        F.when(employee, F.col("manager_id")).alias("manager_id"),
+    )
