@@ -223,6 +223,44 @@ def last_issued(df: DataFrame, key: str, issued: int = 0) -> int:
     return max(int(value) if value is not None else 0, int(issued))
 
 
+def insert_all_signups(
+    t: Tables, signups: DataFrame, now: str = schema.DEFAULT_NOW, issued: dict[str, int] | None = None
+) -> Outcome:
+    """Insert the signups of all three kinds in one pass: one judgement of the
+    whole feed, then persons, customers and employees appended together."""
+    checked = signup_checks(t, signups, now).cache()
+    issued = issued or {}
+    last_p = last_issued(t.person, "person_id", issued.get("person", 0))
+    last_c = last_issued(t.customer, "customer_id", issued.get("customer_role", 0))
+    last_e = last_issued(t.employee, "employee_id", issued.get("employee_role", 0))
+    base, top = key_span(checked)
+    ok = F.col("status") == APPLIED
+    keyed = checked.withColumns(
+        {
+            "person_id": F.when(ok, new_key(last_p, base)),
+            "customer_id": F.when(ok & (F.col("kind") == "customer"), new_key(last_c, base)),
+            "employee_id": F.when(ok & (F.col("kind") == "employee"), new_key(last_e, base)),
+        }
+    )
+    now_col = timestamp_ntz(now)
+    added = keyed.where(ok)
+    persons = t.person.unionByName(
+        added.select(
+            "person_id", "name", "address", "phone", "email", "person_type",
+            now_col.alias("created_date"), now_col.alias("last_modified"),
+        )
+    )
+    customers = t.customer.unionByName(added.where(F.col("kind") == "customer").select(*schema.CUSTOMER_COLUMNS))
+    employees = t.employee.unionByName(added.where(F.col("kind") == "employee").select(*schema.EMPLOYEE_COLUMNS))
+    span = top - base + 1 if top >= base else 0
+    counters = {"person": last_p + span, "customer_role": last_c + span, "employee_role": last_e + span}
+    outcomes = keyed.select(
+        "seq", "kind", "status", "rule",
+        F.col("person_id"), F.coalesce("customer_id", "employee_id").alias("role_key"),
+    )
+    return Outcome(outcomes, Tables(persons, customers, employees), counters)
+
+
 # ---------------------------------------------------------------------------
 # Roles for existing persons
 
@@ -603,10 +641,12 @@ def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
     spark = rekeys.sparkSession
     empty = spark.createDataFrame([], "seq long, person_id long, new_person_id long, rule string")
     applied_all = spark.createDataFrame([], "seq long, person_id long, new_person_id long")
-    while True:
-        open_ = cut_lineage(open_, "rekey")
-        if open_.isEmpty():
-            break
+    open_ = cut_lineage(open_, "rekey")
+    sizes = open_.agg(F.count(F.lit(1)), F.countDistinct("person_id"), F.countDistinct("new_person_id")).first()
+    if sizes[0] == sizes[1] == sizes[2]:
+        # No two requests share a person or a new key: every open request applies.
+        applied_all, open_ = open_, open_.where(F.lit(False))
+    while not open_.isEmpty():
         by_person = open_.groupBy("person_id").agg(F.min("seq").alias("seq"))
         by_key = open_.groupBy("new_person_id").agg(F.min("seq").alias("seq"))
         winners = open_.join(by_person, ["person_id", "seq"], "left_semi").join(by_key, ["new_person_id", "seq"], "left_semi")
@@ -624,8 +664,9 @@ def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
         )
         decided.append(cut_lineage(lost, "rekey"))
         applied_all = applied_all.unionByName(winners.select("seq", "person_id", "new_person_id"))
-        open_ = rest.where(F.col("_wseq_p").isNull() & F.col("_wseq_k").isNull()).select(
-            "seq", "person_id", "new_person_id"
+        open_ = cut_lineage(
+            rest.where(F.col("_wseq_p").isNull() & F.col("_wseq_k").isNull()).select("seq", "person_id", "new_person_id"),
+            "rekey",
         )
     applied_all = cut_lineage(applied_all, "rekey")
     first_move = applied_all.select("person_id", F.col("seq").alias("_moved_at"))

@@ -4,15 +4,20 @@ The feeds share one call order, ``seq``.  The seq range of all feeds is cut
 into ``batches`` equal slices; each slice is applied as one batch, its jobs in
 a fixed order (new persons, customers and employees, role grants, patches,
 loyalty changes, removals, rekeys), every job seeing the tables left by the
-previous one.  After each batch the three tables and the key counters are
-written under ``state/batch=<i>`` and a one-row report under
-``report/batch=<i>``; the report is written last and marks the batch as done.
-Run again with the same ``out`` folder, the job skips the batches already done
-and continues from the last saved state.
+previous one.  Each step's outcomes are written under
+``steps/batch=<i>/attempt=<id>``.  After each batch the three tables and the key counters are
+written to a new folder ``state/batch=<i>/attempt=<id>``, and then a one-row
+report naming that folder to ``report/batch=<i>/attempt=<id>``; a committed
+report marks the batch as done.  Run again with the same ``out`` folder, the
+job skips the batches already done and continues from the last saved state.
+An interrupted batch is simply redone in a fresh attempt folder, so nothing
+is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +30,7 @@ FEEDS = ("signups", "role_grants", "person_patches", "loyalty_adjustments", "per
 REPORT = (
     "batch int, seq_from bigint, seq_to bigint, signups_applied bigint, grants_applied bigint, "
     "patches_applied bigint, changes_applied bigint, removals_applied bigint, rekeys_applied bigint, "
-    "persons bigint, customers bigint, employees bigint"
+    "persons bigint, customers bigint, employees bigint, state string"
 )
 
 
@@ -35,14 +40,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _applied(outcomes: DataFrame) -> int:
-    return outcomes.where(F.col("status") == changes.APPLIED).count()
-
-
 def _cut(t: Tables) -> Tables:
     return Tables(cut_lineage(t.person, "log"), cut_lineage(t.customer, "log"), cut_lineage(t.employee, "log"))
 
 
+def _cut_some(*frames: DataFrame) -> list[DataFrame]:
+    return [cut_lineage(f, "log") for f in frames]
+
+
 def apply_change_log(
     spark: SparkSession, root: str, batches: int = 3, now: str = schema.DEFAULT_NOW, out: str | None = None
 ) -> DataFrame:
@@ -59,39 +64,48 @@ def apply_change_log(
 
     t = read_tables(spark, root)
     issued: dict[str, int] = {}
+    done = _done_reports(spark, store)
     start = 0
-    for b in range(batches):
-        if _exists(spark, store.path(f"report/batch={b}/_SUCCESS")):
-            start = b + 1
+    while start < batches and start in done:
+        start += 1
     if start:
-        state = f"state/batch={start - 1}"
+        state = done[start - 1]
         t = Tables(*(store.read(spark, f"{state}/{n}") for n in ("person", "customer_role", "employee_role")))
         issued = {r["table_name"]: r["last_key"] for r in store.read(spark, f"{state}/key_counters").collect()}
 
     for b in range(start, batches):
         s_from, s_to = lo + b * width, min(hi, lo + (b + 1) * width - 1)
         part = {n: f.where(F.col("seq").between(s_from, s_to)) for n, f in feeds.items()}
-        signups_applied = 0
-        for kind in ("person", "customer", "employee"):
-            r = changes.insert_signups(t, part["signups"], kind, now, issued)
-            signups_applied += _applied(r.outcomes)
-            t, issued = _cut(r.tables), r.counters
-        r = changes.add_roles(t, part["role_grants"], now, issued)
-        grants_applied = _applied(r.outcomes)
+        steps = Store(store.path(f"steps/batch={b}/attempt={uuid.uuid4().hex[:12]}"))
+        applied = {}
+
+        def outcome(name: str, df: DataFrame) -> None:
+            written = steps.write(spark, name, df)
+            applied[name] = written.where(F.col("status") == changes.APPLIED).count()
+
+        r = changes.insert_all_signups(t, part["signups"], now, issued)
+        outcome("signups", r.outcomes)
         t, issued = _cut(r.tables), r.counters
+        r = changes.add_roles(t, part["role_grants"], now, issued)
+        outcome("role_grants", r.outcomes)
+        t, issued = Tables(t.person, *_cut_some(r.tables.customer, r.tables.employee)), r.counters
         _, person, outcomes = changes.update_persons(t, part["person_patches"], now)
-        patches_applied = _applied(outcomes)
-        t = _cut(Tables(person, t.customer, t.employee))
-        loyalty = cut_lineage(changes.adjust_loyalty(t, part["loyalty_adjustments"]), "log")
-        changes_applied = _applied(loyalty)
-        t = _cut(Tables(t.person, changes.loyalty_balances(t, loyalty), t.employee))
+        outcome("person_patches", outcomes)
+        t = Tables(cut_lineage(person, "log"), t.customer, t.employee)
+        loyalty = steps.write(spark, "loyalty_adjustments", changes.adjust_loyalty(t, part["loyalty_adjustments"]))
+        applied["loyalty_adjustments"] = loyalty.where(F.col("status") == changes.APPLIED).count()
+        t = Tables(t.person, cut_lineage(changes.loyalty_balances(t, loyalty), "log"), t.employee)
         r = changes.delete_persons(t, part["person_removals"], issued)
-        removals_applied = _applied(r.outcomes)
+        outcome("person_removals", r.outcomes)
         t, issued = _cut(r.tables), r.counters
         r = changes.rekey_persons(t, part["person_rekeys"], now, issued)
-        rekeys_applied = _applied(r.outcomes)
+        outcome("person_rekeys", r.outcomes)
         t, issued = r.tables, r.counters
-        state = f"state/batch={b}"
+        signups_applied, grants_applied = applied["signups"], applied["role_grants"]
+        patches_applied, changes_applied = applied["person_patches"], applied["loyalty_adjustments"]
+        removals_applied, rekeys_applied = applied["person_removals"], applied["person_rekeys"]
+        attempt = uuid.uuid4().hex[:12]
+        state = f"state/batch={b}/attempt={attempt}"
         t = Tables(
             store.write(spark, f"{state}/person", t.person),
             store.write(spark, f"{state}/customer_role", t.customer),
@@ -100,7 +114,18 @@ def apply_change_log(
         store.write(spark, f"{state}/key_counters", counters_frame(spark, issued))
         row = (
             b, s_from, s_to, signups_applied, grants_applied, patches_applied, changes_applied,
-            removals_applied, rekeys_applied, t.person.count(), t.customer.count(), t.employee.count(),
+            removals_applied, rekeys_applied, t.person.count(), t.customer.count(), t.employee.count(), state,
         )
-        store.write(spark, f"report/batch={b}", spark.createDataFrame([row], REPORT))
-    return spark.read.schema(REPORT).parquet(store.path("report/batch=*"))
+        store.write(spark, f"report/batch={b}/attempt={attempt}", spark.createDataFrame([row], REPORT))
+    return _reports(spark, store).dropDuplicates(["batch"])
+
+
+def _reports(spark: SparkSession, store: Store) -> DataFrame:
+    if not _exists(spark, store.path("report")):
+        return spark.createDataFrame([], REPORT)
+    return spark.read.schema(REPORT).parquet(store.path("report/batch=*/attempt=*"))
+
+
+def _done_reports(spark: SparkSession, store: Store) -> dict[int, str]:
+    """Batch number to saved-state folder, for every batch with a committed report."""
+    return {r["batch"]: r["state"] for r in _reports(spark, store).select("batch", "state").collect()}

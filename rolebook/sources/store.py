@@ -2,9 +2,9 @@
 
 A job's output root defaults to a fresh folder below the session's
 ``spark.checkpoint.dir``, which on a cluster names shared storage that every
-executor can reach.  Tables are written with ``mode('overwrite')`` into folders
-the job itself created, so a re-run of the same step replaces its own partial
-output and nothing else.
+executor can reach.  Tables are written with ``errorifexists``: a job never
+replaces a folder it finds, so pointing a job at a folder that already holds
+data fails instead of deleting anything.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ class Store:
         Reading back cuts the lineage: later steps start from stored files, so a
         lost executor re-reads a file instead of recomputing the whole plan.
         """
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("errorifexists").parquet(self.path(name))
         return spark.read.parquet(self.path(name))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
@@ -76,5 +76,5 @@ def cut_lineage(df: DataFrame, job: str = "step") -> DataFrame:
     """
     spark = df.sparkSession
     path = job_dir(spark, job)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
