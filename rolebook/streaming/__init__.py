@@ -2,9 +2,11 @@
 
 Every stream reads a feed folder with a fixed schema and processes it with
 ``foreachBatch``.  A micro-batch first lands its rows under
-``landed/batch=<id>`` (overwriting that one folder, so a batch replayed after a
-restart replaces its own output), then recomputes the result only for the
-keys the batch touched and writes those rows under ``result/batch=<id>``.  The
+``landed/batch=<id>``, split into hash buckets of the key where the job
+re-reads history, then recomputes the result only for the keys the batch
+touched (reading back only the buckets it touched) and writes those rows under
+``result/batch=<id>``.  A batch replayed after a restart rewrites exactly its
+own two folders, which is what makes the replay idempotent.  The
 current result is, per key, the row from the highest batch.  The streaming
 checkpoint records which batches are committed, so a stopped query resumes at
 the next batch without losing or repeating a row.
