@@ -18,6 +18,8 @@ by link.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,20 +46,27 @@ def _resolve(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``resolved`` (node, top, depth) for every node whose chain ends,
     and ``looping`` (node, ptr) for the nodes whose chain enters a loop, with
-    ``ptr`` some node further along the chain.
+    ``ptr`` some node further along the chain.  A round in which no node
+    reaches its top proves that every node left is bound for a loop: depths
+    along a chain are consecutive, so a chain still being walked would finish
+    some node in every round.
     """
     roots = edges.where(F.col("parent").isNull()).select("node")
     root_flag = roots.select(F.col("node").alias("ptr"), F.lit(True).alias("_root"))
-    resolved = roots.select("node", F.col("node").alias("top"), F.lit(0).alias("depth"))
+    done_parts = [roots.select("node", F.col("node").alias("top"), F.lit(0).alias("depth"))]
     state = edges.where(F.col("parent").isNotNull()).select("node", F.col("parent").alias("ptr"), F.lit(1).alias("dist"))
     state = _cut(state.join(root_flag, "ptr", "left"))
     while True:
-        done = state.where(F.col("_root")).select("node", F.col("ptr").alias("top"), F.col("dist").alias("depth"))
+        newly, still_open = state.agg(
+            F.count(F.when(F.col("_root"), 1)), F.count(F.when(F.col("_root").isNull(), 1))
+        ).first()
+        done_parts.append(
+            state.where(F.col("_root")).select("node", F.col("ptr").alias("top"), F.col("dist").alias("depth"))
+        )
         open_ = state.where(F.col("_root").isNull()).select("node", "ptr", "dist")
-        newly = done.count()
-        resolved = _cut(resolved.unionByName(done))
-        if newly == 0 or open_.isEmpty():
-            return resolved, _cut(open_.select("node", "ptr"))
+        resolved = reduce(DataFrame.unionByName, done_parts)
+        if newly == 0 or still_open == 0:
+            return resolved, open_.select("node", "ptr")
         # Jump: the pointer's own pointer, from the open set or the resolved set.
         hop_open = open_.select(F.col("node").alias("ptr"), F.col("ptr").alias("_next"), F.col("dist").alias("_d"))
         hop_done = resolved.select(F.col("node").alias("ptr"), F.col("top").alias("_next"), F.col("depth").alias("_d"))

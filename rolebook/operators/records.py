@@ -63,22 +63,8 @@ def customer_complete(t: Tables, narrowed: bool = False) -> DataFrame:
     return person.join(t.customer, "person_id", "inner").select(*CUSTOMER_RECORD)
 
 
-def employee_complete(t: Tables, narrowed: bool = False) -> DataFrame:
-    """Every employee row with its person and the name of its direct manager.
-
-    The manager's name comes from two lookups: manager_id to the manager's
-    employee row, then that row's person_id to a person.  Both are outer joins,
-    so an employee without a (known) manager keeps a null manager_name.  One
-    link is followed; the manager may belong to any department.
-    """
-    bosses = t.employee
-    person = t.person
-    if narrowed:
-        wanted = t.employee.select(F.col("manager_id").alias("employee_id"))
-        bosses = t.employee.join(wanted, "employee_id", "left_semi")
-        person = t.person.join(
-            t.employee.select("person_id").unionByName(bosses.select("person_id")), "person_id", "left_semi"
-        )
+def _employee_records(person: DataFrame, staff: DataFrame, bosses: DataFrame) -> DataFrame:
+    """Records of ``staff`` with the name of the manager found among ``bosses``."""
     managers = (
         bosses.select(F.col("employee_id").alias("manager_id"), F.col("person_id").alias("_mgr_person"))
         .join(
@@ -87,8 +73,29 @@ def employee_complete(t: Tables, narrowed: bool = False) -> DataFrame:
         )
         .select("manager_id", "manager_name")
     )
-    staff = person.join(t.employee, "person_id", "inner")
-    return staff.join(managers, "manager_id", "left").select(*EMPLOYEE_RECORD)
+    return person.join(staff, "person_id", "inner").join(managers, "manager_id", "left").select(*EMPLOYEE_RECORD)
+
+
+def employee_complete(t: Tables) -> DataFrame:
+    """Every employee row with its person and the name of its direct manager.
+
+    The manager's name comes from two lookups: manager_id to the manager's
+    employee row, then that row's person_id to a person.  Both are outer joins,
+    so an employee without a (known) manager keeps a null manager_name.  One
+    link is followed; the manager may belong to any department.
+    """
+    return _employee_records(t.person, t.employee, t.employee)
+
+
+def _employee_lookup(t: Tables, staff: DataFrame) -> DataFrame:
+    """Records of a few selected employees: only their managers' rows and the
+    persons of both are read past the scan, via left-semi joins that Catalyst
+    pushes below the merge of exact copies."""
+    bosses = t.employee.join(staff.select(F.col("manager_id").alias("employee_id")), "employee_id", "left_semi")
+    person = t.person.join(
+        staff.select("person_id").unionByName(bosses.select("person_id")), "person_id", "left_semi"
+    )
+    return _employee_records(person, staff, bosses)
 
 
 def all_persons(t: Tables) -> DataFrame:
@@ -113,13 +120,7 @@ def customer_by_id(t: Tables, ids: Keys = (1,)) -> DataFrame:
 
 def employee_by_id(t: Tables, ids: Keys = (1,)) -> DataFrame:
     """Employee records by key; managers outside the key set still give their name."""
-    staff = _restrict(t.employee, "employee_id", ids)
-    wanted = staff.select(F.col("manager_id").alias("employee_id")).unionByName(staff.select("employee_id"))
-    return _restrict(
-        employee_complete(Tables(t.person, t.customer, t.employee.join(wanted, "employee_id", "left_semi")), narrowed=True),
-        "employee_id",
-        ids,
-    )
+    return _employee_lookup(t, _restrict(t.employee, "employee_id", ids))
 
 
 def customer_by_email(t: Tables, emails: Keys) -> DataFrame:
@@ -142,17 +143,15 @@ def persons_by_name(t: Tables, name: str | None, person_type: str | None = None)
 def customers_by_tier(t: Tables, tier: str = "Gold") -> DataFrame:
     """Customer records of one exact tier, most points first (null points first)."""
     customers = t.customer.where(F.col("customer_tier") == F.lit(tier))
-    return customer_complete(Tables(t.person, customers, t.employee), narrowed=True).orderBy(
+    return customer_complete(Tables(t.person, customers, t.employee)).orderBy(
         F.desc_nulls_first("loyalty_points"), F.asc_nulls_last("email"), "customer_id"
     )
 
 
 def employees_by_department(t: Tables, department: str = "Engineering") -> DataFrame:
     """Employee records of one exact department, by name; managers from anywhere."""
-    staff = t.employee.where(F.col("department") == F.lit(department))
-    wanted = staff.select(F.col("manager_id").alias("employee_id")).unionByName(staff.select("employee_id"))
     return (
-        employee_complete(Tables(t.person, t.customer, t.employee.join(wanted, "employee_id", "left_semi")), narrowed=True)
+        employee_complete(t)
         .where(F.col("department") == F.lit(department))
         .orderBy(F.asc_nulls_last("name"), "employee_id")
     )
@@ -175,7 +174,7 @@ def high_value_customers(t: Tables, threshold: int = 1000) -> DataFrame:
     """Name, email, points and tier of customers with at least ``threshold`` points."""
     customers = t.customer.where(F.col("loyalty_points") >= F.lit(int(threshold)))
     return (
-        customer_complete(Tables(t.person, customers, t.employee), narrowed=True)
+        customer_complete(Tables(t.person, customers, t.employee))
         .select("name", "email", "loyalty_points", "customer_tier")
         .orderBy(F.desc("loyalty_points"), F.asc_nulls_last("email"), F.asc_nulls_last("name"))
     )

@@ -38,10 +38,10 @@ def employee_by_id(spark: SparkSession, root: str, ids=(1,)) -> DataFrame:
 
 
 def customer_by_email(spark: SparkSession, root: str, emails=None) -> DataFrame:
-    """Customer records by email; by default, the emails of the legacy customer
-    table, i.e. which migrated customers are already present in the model."""
+    """Customer records by email; by default, the emails of the signups feed:
+    which new signups already belong to a stored customer."""
     if emails is None:
-        emails = read_table(spark, root, "legacy_customers").select("email")
+        emails = read_table(spark, root, "signups").select("email")
     return records.customer_by_email(read_tables(spark, root), emails)
 
 
