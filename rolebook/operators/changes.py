@@ -218,9 +218,15 @@ def insert_signups(
 
 
 def last_issued(df: DataFrame, key: str, issued: int = 0) -> int:
-    """Highest key issued so far: the table's highest key or the stored counter."""
+    """Highest key issued so far.
+
+    A positive ``issued`` is a key counter carried from earlier jobs, which is
+    never below any key in the table; otherwise the table's highest key.
+    """
+    if issued and issued > 0:
+        return int(issued)
     value = df.agg(F.max(key)).first()[0]
-    return max(int(value) if value is not None else 0, int(issued))
+    return int(value) if value is not None else 0
 
 
 def insert_all_signups(

@@ -49,7 +49,7 @@ def _cut_some(*frames: DataFrame) -> list[DataFrame]:
 
 
 def apply_change_log(
-    spark: SparkSession, root: str, batches: int = 3, now: str = schema.DEFAULT_NOW, out: str | None = None
+    spark: SparkSession, root: str, batches: int = 2, now: str = schema.DEFAULT_NOW, out: str | None = None
 ) -> DataFrame:
     """One report row per batch: its seq range, rows applied per feed, table sizes."""
     store = Store(out or job_dir(spark, "apply_change_log"))
@@ -63,7 +63,11 @@ def apply_change_log(
     width = -(-(hi - lo + 1) // batches)
 
     t = read_tables(spark, root)
-    issued: dict[str, int] = {}
+    issued = {
+        "person": changes.last_issued(t.person, "person_id"),
+        "customer_role": changes.last_issued(t.customer, "customer_id"),
+        "employee_role": changes.last_issued(t.employee, "employee_id"),
+    }
     done = _done_reports(spark, store)
     start = 0
     while start < batches and start in done:
