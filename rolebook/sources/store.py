@@ -53,12 +53,6 @@ class Store:
         return spark.read.parquet(self.path(name))
 
 
-def last_key(df: DataFrame, key: str) -> int:
-    """Highest value of ``key`` in ``df``, 0 when empty: one scalar to the driver."""
-    value = df.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0
-
-
 def counters_frame(spark: SparkSession, counters: dict[str, int]) -> DataFrame:
     """The key counters as a small table: one row per stored table."""
     return spark.createDataFrame(

@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rolebook.operators import changes
 from rolebook.sources.tables import read_feed, read_tables
