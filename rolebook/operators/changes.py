@@ -505,29 +505,42 @@ def update_persons(
 # ---------------------------------------------------------------------------
 # Loyalty point changes
 
-def adjust_loyalty(t: Tables, adjustments: DataFrame) -> DataFrame:
-    """One outcome per change: ``seq, customer_id, status, balance_after``.
-
-    Changes of unknown customers are ``not_found``.  The others are folded per
-    customer in ``seq`` order: each customer's changes are hash-partitioned
-    together and streamed in order through an Arrow batch function.  This
-    order dependence is the semantics: a change's fate depends on the balance
-    left by every earlier change of the same customer.
+def fold_loyalty(t: Tables, adjustments: DataFrame) -> DataFrame:
+    """``seq, customer_id, points, status, balance_after`` for every distinct change.
+
+    The stored customers are unioned in as marker rows carrying the stored
+    balance, and everything is regrouped once by customer and sorted marker
+    first, then by ``seq``.  One Arrow batch function then walks each
+    customer's rows in order.  This single shuffle replaces a dedupe, a lookup
+    join and a regroup, and no join is left that could split a customer's rows.
+    Repeated deliveries (equal ``seq``) are merged in the same pass, so the
+    feed may be passed with its copies.  The order dependence is the
+    semantics: a change's fate depends on the balance every earlier change of
+    the same customer left.
     """
-    stored = t.customer.select(
-        "customer_id", F.col("loyalty_points").alias("stored_points"), F.lit(True).alias("_known")
-    ).dropDuplicates(["customer_id"])
-    matched = adjustments.select("seq", "customer_id", "points").join(stored, "customer_id", "left").cache()
-    unknown = matched.where(F.col("_known").isNull()).select(
-        "seq", "customer_id", F.lit(NOT_FOUND).alias("status"), F.lit(None).cast("int").alias("balance_after")
-    )
-    folded = (
-        matched.where(F.col("_known")).drop("_known")
+    markers = t.customer.select(
+        F.lit(0).cast("long").alias("seq"), "customer_id", F.lit(0).alias("points"),
+        F.col("loyalty_points").alias("stored_points"), F.lit(True).alias("marker"),
+    )
+    changes = adjustments.select(
+        "seq", "customer_id", "points", F.lit(None).cast("int").alias("stored_points"), F.lit(False).alias("marker")
+    )
+    return (
+        markers.unionByName(changes)
         .repartition("customer_id")
-        .sortWithinPartitions("customer_id", "seq")
+        .sortWithinPartitions("customer_id", F.desc("marker"), "seq")
         .mapInPandas(folds.fold_balances, folds.FOLD_SCHEMA)
     )
-    return folded.unionByName(unknown)
+
+
+def adjust_loyalty(t: Tables, adjustments: DataFrame) -> DataFrame:
+    """One outcome per distinct change: ``seq, customer_id, status, balance_after``.
+
+    Changes of unknown customers are ``not_found``; the others are applied in
+    ``seq`` order per customer, a change that would leave 0..2147483647 being
+    refused and leaving the balance as it was.
+    """
+    return fold_loyalty(t, adjustments).select("seq", "customer_id", "status", "balance_after")
 
 
 def loyalty_balances(t: Tables, outcomes: DataFrame) -> DataFrame:
@@ -544,11 +557,13 @@ def loyalty_balances(t: Tables, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def loyalty_sum_mismatch(t: Tables, adjustments: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Customers whose ordered, range-checked balance differs from a plain sum."""
+def loyalty_sum_mismatch(t: Tables, folded: DataFrame) -> DataFrame:
+    """Customers whose ordered, range-checked balance differs from a plain sum.
+
+    ``folded`` is the output of ``fold_loyalty``, which carries each change's points.
+    """
     per = (
-        outcomes.where(F.col("status") != NOT_FOUND)
-        .join(adjustments.select("seq", "points"), "seq")
+        folded.where(F.col("status") != NOT_FOUND)
         .groupBy("customer_id")
         .agg(
             F.sum(F.col("points").cast("long")).alias("sum_points"),

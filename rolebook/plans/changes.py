@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rolebook import schema
 from rolebook.operators import changes
 from rolebook.sources.store import Store, counters_frame, job_dir
-from rolebook.sources.tables import read_feed, read_tables
+from rolebook.sources.tables import read_feed, read_table, read_tables
 
 TABLE_NAMES = ("person", "customer_role", "employee_role")
 
@@ -83,7 +83,8 @@ def adjust_loyalty(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Apply loyalty changes in call order; one outcome per change."""
     t = read_tables(spark, root)
     store = _store(spark, "adjust_loyalty", out)
-    outcomes = store.write(spark, "outcomes", changes.adjust_loyalty(t, read_feed(spark, root, "loyalty_adjustments")))
+    feed = read_table(spark, root, "loyalty_adjustments")
+    outcomes = store.write(spark, "outcomes", changes.adjust_loyalty(t, feed))
     store.write(spark, "customer_role", changes.loyalty_balances(t, outcomes))
     return outcomes
 
@@ -92,17 +93,18 @@ def loyalty_balances(spark: SparkSession, root: str, out: str | None = None) ->
     """The customer table after every loyalty change of the feed."""
     t = read_tables(spark, root)
     store = _store(spark, "loyalty_balances", out)
-    outcomes = store.write(spark, "outcomes", changes.adjust_loyalty(t, read_feed(spark, root, "loyalty_adjustments")))
+    feed = read_table(spark, root, "loyalty_adjustments")
+    outcomes = store.write(spark, "outcomes", changes.adjust_loyalty(t, feed))
     return store.write(spark, "customer_role", changes.loyalty_balances(t, outcomes))
 
 
 def loyalty_sum_mismatch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Customers whose ordered, range-checked balance differs from a plain sum."""
     t = read_tables(spark, root)
-    feed = read_feed(spark, root, "loyalty_adjustments")
+    feed = read_table(spark, root, "loyalty_adjustments")
     store = _store(spark, "loyalty_sum_mismatch", out)
-    outcomes = store.write(spark, "outcomes", changes.adjust_loyalty(t, feed))
-    return changes.loyalty_sum_mismatch(t, feed, outcomes)
+    folded = store.write(spark, "outcomes", changes.fold_loyalty(t, feed))
+    return changes.loyalty_sum_mismatch(t, folded)
 
 
 def delete_persons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

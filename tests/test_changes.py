@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from rolebook import schema
 from rolebook.operators import changes
 from rolebook.sources.tables import read_feed, read_tables
 from tests import models
@@ -74,3 +75,39 @@ def test_rekeys_match_model(spark, where):
     res = changes.rekey_persons(t, read_feed(spark, root, "person_rekeys"))
     got = {r["seq"]: (r["status"], r["rule"]) for r in res.outcomes.collect()}
     assert got == models.rekeys(root)
+
+
+def test_loyalty_fold_with_copies_and_tiny_batches(spark):
+    """Raw feed with repeated deliveries, Arrow batches of 7 rows: every
+    customer's balance is carried across batch boundaries."""
+    root = _root("odd")
+    t = read_tables(spark, root)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        raw = spark.read.schema(schema.LOYALTY_ADJUSTMENTS).parquet(os.path.join(root, "loyalty_adjustments.parquet"))
+        folded = changes.fold_loyalty(t, raw).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    want = models.loyalty(root)
+    assert {r["seq"]: (r["customer_id"], r["status"], r["balance_after"]) for r in folded} == want
+    assert len(folded) == len(want)
+    # The plain-sum check, from the same model.
+    stored = {c["customer_id"]: c["loyalty_points"] for c in models.distinct(models.rows(root, "customer_role"))}
+    points = {r["seq"]: r["points"] for r in models.feed(root, "loyalty_adjustments")}
+    per = {}
+    for seq, (k, status, bal) in sorted(want.items()):
+        if status == "not_found":
+            continue
+        s, _, refused = per.get(k, (0, None, 0))
+        per[k] = (s + points[seq], bal, refused + (status == "rejected"))
+    expect = {
+        k: (stored[k], s, final, refused)
+        for k, (s, final, refused) in per.items()
+        if stored[k] is not None and stored[k] + s != final
+    }
+    got = {
+        r["customer_id"]: (r["stored_points"], r["sum_points"], r["final_points"], r["refused"])
+        for r in changes.loyalty_sum_mismatch(t, changes.fold_loyalty(t, raw)).collect()
+    }
+    assert got == expect
