@@ -134,14 +134,20 @@ def manager_cycles(t: Tables) -> DataFrame:
 def transitive_reports(t: Tables) -> DataFrame:
     """Per employee: direct reports and all reports at any depth below it."""
     edges = _cut(links(t))
-    _, looping = _resolve(edges)
+    resolved, looping = _resolve(edges)
     cycles = _cut(_cycles(looping, edges))
     # Cut every loop open: loop members become tops of the trees hanging off them.
     cut_edges = _cut(
         edges.join(cycles.select(F.col("employee_id").alias("node"), F.lit(True).alias("_loop")), "node", "left")
         .select("node", F.when(F.col("_loop").isNull(), F.col("parent")).alias("parent"))
     )
-    below = _descendants(cut_edges)
+    # Depths in the opened forest: a chain that ends keeps its depth; nodes bound
+    # for a loop are resolved again within their own (small) subgraph, where
+    # loop members are the tops.
+    bound = cut_edges.join(looping.select("node"), "node", "left_semi")
+    tails, _ = _resolve(bound)
+    depth = resolved.select("node", "depth").unionByName(tails.select("node", "depth"))
+    below = _descendants(cut_edges, depth)
     direct = (
         edges.where(F.col("parent").isNotNull() & (F.col("parent") != F.col("node")))
         .groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("direct_reports"))
@@ -166,10 +172,9 @@ def transitive_reports(t: Tables) -> DataFrame:
     )
 
 
-def _descendants(forest: DataFrame) -> DataFrame:
-    """``node, below``: how many nodes have ``node`` as a proper ancestor, in a forest."""
-    resolved, _ = _resolve(forest)
-    depth = resolved.select("node", "depth")
+def _descendants(forest: DataFrame, depth: DataFrame) -> DataFrame:
+    """``node, below``: how many nodes have ``node`` as a proper ancestor, in a
+    forest whose nodes' link counts to their tops are given by ``depth``."""
     # Ancestor tables: level k maps a node to its 2**k-th ancestor.
     levels = [_cut(forest.where(F.col("parent").isNotNull()).select("node", F.col("parent").alias("anc")))]
     while True:
