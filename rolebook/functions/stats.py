@@ -1,20 +1,31 @@
-"""Exact order statistics per group, computed without holding a group in memory.
-
-Values are first counted per (group, value), which map-side combine shrinks
-before the shuffle.  One window pass, partitioned by group and sorted by value,
-then gives each distinct value the range of zero-based positions it occupies
-in the group's sorted list.  The window streams and spills like any sort, so a
-very large group costs time in one task but never an in-memory buffer of all
-its values.  A position ``k`` is then read off as the value whose range holds it.
+"""Exact order statistics per group, without sorting a whole group in one task.
+
+A value at zero-based position ``k`` of a group's sorted values is found in
+two passes:
+
+1. A mergeable quantile sketch (``percentile_approx``, map-side combined)
+   gives, per group, a bracket ``[low, high]`` of values around the wanted
+   fraction.  The sketch's rank error is at most ``n / accuracy``, and the
+   bracket is widened by three times that, so the exact answer lies inside.
+   Groups of at most ``3 * accuracy`` values use the whole group as bracket.
+2. Values below the bracket are only counted (a plain aggregate); values
+   inside it are counted per distinct value and ranked by one window per
+   group.  That window sees at most about ``6 n / accuracy`` rows (or the
+   whole of a small group), never a hot group's full list.
+
+The position's value is then read off the ranked bracket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rank accuracy of the bracketing sketch.
+ACCURACY = 10000
+
 
 def median_position_low(n: Column) -> Column:
     return F.floor((n - 1) / 2).cast("long")
@@ -29,53 +40,76 @@ def percent_position(n: Column, percent: int) -> Column:
     return F.floor((n * F.lit(percent)) / F.lit(100)).cast("long")
 
 
-def value_positions(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Distinct non-null values per group with their position range and group size.
-
-    Output columns: the group columns, ``value``, ``first_pos`` (inclusive),
-    ``end_pos`` (exclusive) and ``n`` (non-null values in the group).
-    """
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-    )
-    ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(*group)
-    return counted.select(
-        *group,
-        value,
-        (F.sum("_cnt").over(ordered) - F.col("_cnt")).alias("first_pos"),
-        F.sum("_cnt").over(ordered).alias("end_pos"),
-        F.sum("_cnt").over(whole).alias("n"),
+def _bracket_values(data: DataFrame, group: Sequence[str], fractions: dict[str, float], accuracy: int) -> DataFrame:
+    """Per group key ``_gk``: the group columns, ``n`` and, per named fraction,
+    the bracket ``_lo_<name>``, ``_hi_<name>``."""
+    wide = 3.0 / accuracy
+    probes = []
+    for f in fractions.values():
+        probes += [max(f - wide, 0.0), min(f + wide, 1.0)]
+    sketch = data.groupBy("_gk").agg(
+        *[F.first(g).alias(g) for g in group],
+        F.count("_v").alias("n"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+        F.percentile_approx("_v", probes, accuracy).alias("_q"),
     )
-
-
-def value_at(position: Column, value: str = "value") -> Column:
-    """Aggregate over ``value_positions`` rows: the value at ``position``."""
-    hit = (F.col("first_pos") <= position) & (position < F.col("end_pos"))
-    return F.max(F.when(hit, F.col(value)))
+    small = F.col("n") <= F.lit(3 * accuracy)
+    cols = ["_gk", *group, "n"]
+    for i, name in enumerate(fractions):
+        cols.append(F.when(small, F.col("_min")).otherwise(F.col("_q")[2 * i]).alias(f"_lo_{name}"))
+        cols.append(F.when(small, F.col("_max")).otherwise(F.col("_q")[2 * i + 1]).alias(f"_hi_{name}"))
+    return sketch.select(*cols)
 
 
 def exact_quantiles(
-    df: DataFrame, group: Sequence[str], value: str, positions: dict[str, "callable"]
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    positions: dict[str, tuple[float, Callable[[Column], Column]]],
+    accuracy: int = ACCURACY,
 ) -> DataFrame:
-    """Values at named positions per group; ``positions`` maps an output name to
-    a function of the group size ``n`` giving a zero-based position."""
-    ranked = value_positions(df, group, value)
-    n = F.col("n")
-    return ranked.groupBy(*group).agg(
-        *[value_at(fn(n), value).alias(name) for name, fn in positions.items()]
-    )
+    """Values at named positions per group (a null group key is a group).
 
-
-def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    ``positions`` maps an output name to ``(fraction, position)``, where
+    ``position`` is a function of the group size ``n`` giving a zero-based
+    position close to ``fraction * n`` (within one).  Groups without any
+    non-null value are absent.
+    """
+    # A non-null key per group, so that null group values join like any other.
+    data = df.where(F.col(value).isNotNull()).select(
+        F.to_json(F.struct(*group)).alias("_gk"), *group, F.col(value).alias("_v")
+    )
+    fractions = {name: frac for name, (frac, _) in positions.items()}
+    brackets = _bracket_values(data, group, fractions, accuracy)
+    rows = data.select("_gk", "_v").join(brackets.drop(*group), "_gk")
+    result = brackets.select("_gk", *group)
+    ordered = Window.partitionBy("_gk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for name, (_, position) in positions.items():
+        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+        below = rows.groupBy("_gk").agg(F.count(F.when(F.col("_v") < lo, 1)).alias("_below"), F.first("n").alias("n"))
+        inside = rows.where((F.col("_v") >= lo) & (F.col("_v") <= hi)).groupBy("_gk", "_v").agg(
+            F.count(F.lit(1)).alias("_cnt")
+        )
+        ranked = inside.join(below, "_gk").select(
+            "_gk", "_v", "n",
+            (F.col("_below") + F.sum("_cnt").over(ordered) - F.col("_cnt")).alias("_first"),
+            (F.col("_below") + F.sum("_cnt").over(ordered)).alias("_end"),
+        )
+        k = position(F.col("n"))
+        picked = ranked.groupBy("_gk").agg(
+            F.max(F.when((F.col("_first") <= k) & (k < F.col("_end")), F.col("_v"))).alias(name)
+        )
+        result = result.join(picked, "_gk", "left")
+    return result.drop("_gk")
+
+
+def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median", accuracy: int = ACCURACY) -> DataFrame:
     """The middle value per group, or the mean of the two middle values, as double."""
     q = exact_quantiles(
         df, group, value,
-        {"_lo": median_position_low, "_hi": median_position_high},
+        {"_lo": (0.5, median_position_low), "_hi": (0.5, median_position_high)},
+        accuracy,
     )
     return q.select(
         *group,

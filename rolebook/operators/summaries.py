@@ -130,9 +130,9 @@ def timing_summary(timings: DataFrame) -> DataFrame:
     order = stats.exact_quantiles(
         timings, ["name"], "value",
         {
-            "_lo": stats.median_position_low,
-            "_hi": stats.median_position_high,
-            "p95": lambda n: stats.percent_position(n, 95),
+            "_lo": (0.5, stats.median_position_low),
+            "_hi": (0.5, stats.median_position_high),
+            "p95": (0.95, lambda n: stats.percent_position(n, 95)),
         },
     ).select("name", ((F.col("_lo") + F.col("_hi")) / 2).alias("median"), "p95")
     return basic.join(order, "name").select(

@@ -97,3 +97,32 @@ def test_hot_customers_bounds(spark):
     got = {r["customer_id"]: r["changes"] for r in summaries.hot_customers(df.unionByName(df)).collect()}
     assert got == {1: 1000}
     assert df.where(F.col("customer_id") == 1).count() == 1000
+
+
+def test_exact_quantiles_on_large_groups(spark):
+    """Groups far above the sketch's exact range: brackets must still contain the
+    exact order statistics (a small accuracy makes the groups large for it)."""
+    import random
+
+    from rolebook.functions import stats
+
+    rnd = random.Random(7)
+    data = [("a", float(rnd.randint(0, 500))) for _ in range(20000)]
+    data += [("b", float(v)) for v in range(1, 5002)] + [(None, 3.0)] * 4 + [(None, 9.0)]
+    df = spark.createDataFrame(data, "g string, v double")
+    got = {
+        r["g"]: (r["lo"], r["hi"], r["p95"])
+        for r in stats.exact_quantiles(
+            df, ["g"], "v",
+            {
+                "lo": (0.5, stats.median_position_low),
+                "hi": (0.5, stats.median_position_high),
+                "p95": (0.95, lambda n: stats.percent_position(n, 95)),
+            },
+            accuracy=100,
+        ).collect()
+    }
+    for g in ("a", "b", None):
+        values = sorted(v for k, v in data if k == g)
+        n = len(values)
+        assert got[g] == (values[(n - 1) // 2], values[n // 2], values[(95 * n) // 100]), g
