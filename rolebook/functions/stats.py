@@ -13,6 +13,9 @@ two passes:
    group.  That window sees at most about ``6 n / accuracy`` rows (or the
    whole of a small group), never a hot group's full list.
 
+When no group holds more than ``3 * accuracy`` values (one scalar check),
+every group is small and is ranked whole in one pass.
+
 The position's value is then read off the ranked bracket.
 """
 
@@ -40,12 +43,12 @@ def percent_position(n: Column, percent: int) -> Column:
     return F.floor((n * F.lit(percent)) / F.lit(100)).cast("long")
 
 
-def _bracket_values(data: DataFrame, group: Sequence[str], fractions: dict[str, float], accuracy: int) -> DataFrame:
-    """Per group key ``_gk``: the group columns, ``n`` and, per named fraction,
-    the bracket ``_lo_<name>``, ``_hi_<name>``."""
+def _bracket_values(data: DataFrame, group: Sequence[str], fractions: list[float], accuracy: int) -> DataFrame:
+    """Per group key ``_gk``: the group columns, ``n`` and, per fraction index
+    ``i``, the bracket ``_lo_i``, ``_hi_i``."""
     wide = 3.0 / accuracy
     probes = []
-    for f in fractions.values():
+    for f in fractions:
         probes += [max(f - wide, 0.0), min(f + wide, 1.0)]
     sketch = data.groupBy("_gk").agg(
         *[F.first(g).alias(g) for g in group],
@@ -56,9 +59,9 @@ def _bracket_values(data: DataFrame, group: Sequence[str], fractions: dict[str,
     )
     small = F.col("n") <= F.lit(3 * accuracy)
     cols = ["_gk", *group, "n"]
-    for i, name in enumerate(fractions):
-        cols.append(F.when(small, F.col("_min")).otherwise(F.col("_q")[2 * i]).alias(f"_lo_{name}"))
-        cols.append(F.when(small, F.col("_max")).otherwise(F.col("_q")[2 * i + 1]).alias(f"_hi_{name}"))
+    for i in range(len(fractions)):
+        cols.append(F.when(small, F.col("_min")).otherwise(F.col("_q")[2 * i]).alias(f"_lo_{i}"))
+        cols.append(F.when(small, F.col("_max")).otherwise(F.col("_q")[2 * i + 1]).alias(f"_hi_{i}"))
     return sketch.select(*cols)
 
 
@@ -73,37 +76,72 @@ def exact_quantiles(
 
     ``positions`` maps an output name to ``(fraction, position)``, where
     ``position`` is a function of the group size ``n`` giving a zero-based
-    position close to ``fraction * n`` (within one).  Groups without any
-    non-null value are absent.
+    position close to ``fraction * n`` (within one).  Positions with the same
+    fraction share one bracket and one ranking.  Groups without any non-null
+    value are absent.
     """
     # A non-null key per group, so that null group values join like any other.
     data = df.where(F.col(value).isNotNull()).select(
         F.to_json(F.struct(*group)).alias("_gk"), *group, F.col(value).alias("_v")
     )
-    fractions = {name: frac for name, (frac, _) in positions.items()}
+    largest = data.groupBy("_gk").count().agg(F.max("count")).first()[0] or 0
+    if largest <= 3 * accuracy:
+        return _rank_whole_groups(data, group, positions)
+    fractions = sorted({frac for frac, _ in positions.values()})
     brackets = _bracket_values(data, group, fractions, accuracy)
     rows = data.select("_gk", "_v").join(brackets.drop(*group), "_gk")
     result = brackets.select("_gk", *group)
-    ordered = Window.partitionBy("_gk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for name, (_, position) in positions.items():
-        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-        below = rows.groupBy("_gk").agg(F.count(F.when(F.col("_v") < lo, 1)).alias("_below"), F.first("n").alias("n"))
-        inside = rows.where((F.col("_v") >= lo) & (F.col("_v") <= hi)).groupBy("_gk", "_v").agg(
-            F.count(F.lit(1)).alias("_cnt")
+    ordered = Window.partitionBy("_gk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for i, frac in enumerate(fractions):
+        lo, hi = F.col(f"_lo_{i}"), F.col(f"_hi_{i}")
+        # One aggregation: a count of the values below the bracket (value key
+        # null) and a count per distinct value inside it.
+        counted = (
+            rows.where(F.col("_v") <= hi)
+            .groupBy("_gk", F.when(F.col("_v") >= lo, F.col("_v")).alias("_in"))
+            .agg(F.count(F.lit(1)).alias("_cnt"), F.first("n").alias("n"))
         )
-        ranked = inside.join(below, "_gk").select(
-            "_gk", "_v", "n",
-            (F.col("_below") + F.sum("_cnt").over(ordered) - F.col("_cnt")).alias("_first"),
-            (F.col("_below") + F.sum("_cnt").over(ordered)).alias("_end"),
+        below = counted.where(F.col("_in").isNull()).select("_gk", F.col("_cnt").alias("_below"))
+        ranked = (
+            counted.where(F.col("_in").isNotNull())
+            .join(below, "_gk", "left")
+            .select(
+                "_gk", "_in", "n",
+                (F.coalesce("_below", F.lit(0)) + F.sum("_cnt").over(ordered.orderBy("_in")) - F.col("_cnt")).alias("_first"),
+                (F.coalesce("_below", F.lit(0)) + F.sum("_cnt").over(ordered.orderBy("_in"))).alias("_end"),
+            )
         )
-        k = position(F.col("n"))
-        picked = ranked.groupBy("_gk").agg(
-            F.max(F.when((F.col("_first") <= k) & (k < F.col("_end")), F.col("_v"))).alias(name)
-        )
-        result = result.join(picked, "_gk", "left")
+        picks = []
+        for name, (f, position) in positions.items():
+            if f != frac:
+                continue
+            k = position(F.col("n"))
+            picks.append(F.max(F.when((F.col("_first") <= k) & (k < F.col("_end")), F.col("_in"))).alias(name))
+        result = result.join(ranked.groupBy("_gk").agg(*picks), "_gk", "left")
     return result.drop("_gk")
 
 
+def _rank_whole_groups(
+    data: DataFrame, group: Sequence[str], positions: dict[str, tuple[float, Callable[[Column], Column]]]
+) -> DataFrame:
+    """The one-pass ranking, used when every group holds at most ``3 * accuracy``
+    values: counts per distinct value, ranked by one window per group."""
+    counted = data.groupBy("_gk", "_v").agg(F.count(F.lit(1)).alias("_cnt"), *[F.first(g).alias(g) for g in group])
+    upto = Window.partitionBy("_gk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("_gk")
+    ranked = counted.select(
+        "_gk", *group, "_v",
+        (F.sum("_cnt").over(upto) - F.col("_cnt")).alias("_first"),
+        F.sum("_cnt").over(upto).alias("_end"),
+        F.sum("_cnt").over(whole).alias("n"),
+    )
+    picks = []
+    for name, (_, position) in positions.items():
+        k = position(F.col("n"))
+        picks.append(F.max(F.when((F.col("_first") <= k) & (k < F.col("_end")), F.col("_v"))).alias(name))
+    return ranked.groupBy("_gk", *group).agg(*picks).drop("_gk")
+
+
 def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median", accuracy: int = ACCURACY) -> DataFrame:
     """The middle value per group, or the mean of the two middle values, as double."""
     q = exact_quantiles(
