@@ -17,6 +17,7 @@ computed per row with no shuffle and no global numbering.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -177,10 +178,8 @@ def insert_signups(
     person, and the pair is accepted or rejected together."""
     checked = signup_checks(t, signups, now).cache()
     mine = checked.where(F.col("kind") == kind)
-    issued = issued or {}
-    last_p = last_issued(t.person, "person_id", issued.get("person", 0))
-    last_c = last_issued(t.customer, "customer_id", issued.get("customer_role", 0))
-    last_e = last_issued(t.employee, "employee_id", issued.get("employee_role", 0))
+    issued = issued_keys(t, issued)
+    last_p, last_c, last_e = issued["person"], issued["customer_role"], issued["employee_role"]
     base, top = key_span(mine)
     ok = F.col("status") == APPLIED
     keyed = mine.withColumns(
@@ -217,16 +216,25 @@ def insert_signups(
     return Outcome(outcomes, Tables(persons, customers, employees), counters)
 
 
-def last_issued(df: DataFrame, key: str, issued: int = 0) -> int:
-    """Highest key issued so far.
-
-    A positive ``issued`` is a key counter carried from earlier jobs, which is
-    never below any key in the table; otherwise the table's highest key.
-    """
-    if issued and issued > 0:
-        return int(issued)
-    value = df.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0
+def issued_keys(t: Tables, issued: dict[str, int] | None = None) -> dict[str, int]:
+    """Highest key issued per table: carried counters where known, else the
+    tables' highest keys, all found in one job."""
+    issued = dict(issued or {})
+    missing = [
+        (name, df, key)
+        for name, df, key in (
+            ("person", t.person, "person_id"),
+            ("customer_role", t.customer, "customer_id"),
+            ("employee_role", t.employee, "employee_id"),
+        )
+        if not issued.get(name)
+    ]
+    if missing:
+        parts = [df.agg(F.lit(name).alias("t"), F.max(key).cast("long").alias("k")) for name, df, key in missing]
+        found = reduce(DataFrame.unionByName, parts).collect()
+        for r in found:
+            issued[r["t"]] = int(r["k"]) if r["k"] is not None else 0
+    return issued
 
 
 def insert_all_signups(
@@ -235,10 +243,8 @@ def insert_all_signups(
     """Insert the signups of all three kinds in one pass: one judgement of the
     whole feed, then persons, customers and employees appended together."""
     checked = signup_checks(t, signups, now).cache()
-    issued = issued or {}
-    last_p = last_issued(t.person, "person_id", issued.get("person", 0))
-    last_c = last_issued(t.customer, "customer_id", issued.get("customer_role", 0))
-    last_e = last_issued(t.employee, "employee_id", issued.get("employee_role", 0))
+    issued = issued_keys(t, issued)
+    last_p, last_c, last_e = issued["person"], issued["customer_role"], issued["employee_role"]
     base, top = key_span(checked)
     ok = F.col("status") == APPLIED
     keyed = checked.withColumns(
@@ -322,9 +328,8 @@ def add_roles(
     t: Tables, grants: DataFrame, now: str = schema.DEFAULT_NOW, issued: dict[str, int] | None = None
 ) -> Outcome:
     checked = grant_checks(t, grants, now).cache()
-    issued = issued or {}
-    last_c = last_issued(t.customer, "customer_id", issued.get("customer_role", 0))
-    last_e = last_issued(t.employee, "employee_id", issued.get("employee_role", 0))
+    issued = issued_keys(t, issued)
+    last_c, last_e = issued["customer_role"], issued["employee_role"]
     base, top = key_span(checked)
     ok = F.col("status") == APPLIED
     keyed = checked.withColumns(
@@ -340,11 +345,7 @@ def add_roles(
         "seq", "person_id", "role", "status", "rule",
         F.coalesce("customer_id", "employee_id").alias("role_key"),
     )
-    counters = {
-        "person": last_issued(t.person, "person_id", issued.get("person", 0)),
-        "customer_role": last_c + span,
-        "employee_role": last_e + span,
-    }
+    counters = {"person": issued["person"], "customer_role": last_c + span, "employee_role": last_e + span}
     return Outcome(outcomes, Tables(t.person, customers, employees), counters)
 
 
@@ -628,13 +629,7 @@ def delete_persons(t: Tables, removals: DataFrame, issued: dict[str, int] | None
         t.customer.join(first, "person_id", "left_anti"),
         employees,
     )
-    issued = issued or {}
-    counters = {
-        "person": last_issued(t.person, "person_id", issued.get("person", 0)),
-        "customer_role": last_issued(t.customer, "customer_id", issued.get("customer_role", 0)),
-        "employee_role": last_issued(t.employee, "employee_id", issued.get("employee_role", 0)),
-    }
-    return Outcome(outcomes, tables, counters)
+    return Outcome(outcomes, tables, issued_keys(t, issued))
 
 
 def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
@@ -741,13 +736,9 @@ def rekey_persons(
         ).select(*cols)
 
     top = moves.agg(F.max("new_person_id")).first()[0]
-    issued = issued or {}
-    last_p = last_issued(t.person, "person_id", issued.get("person", 0))
-    counters = {
-        "person": max(last_p, int(top)) if top is not None else last_p,
-        "customer_role": last_issued(t.customer, "customer_id", issued.get("customer_role", 0)),
-        "employee_role": last_issued(t.employee, "employee_id", issued.get("employee_role", 0)),
-    }
+    counters = issued_keys(t, issued)
+    if top is not None:
+        counters["person"] = max(counters["person"], int(top))
     return Outcome(
         outcomes,
         Tables(persons, carry(t.customer, schema.CUSTOMER_COLUMNS), carry(t.employee, schema.EMPLOYEE_COLUMNS)),

@@ -63,11 +63,7 @@ def apply_change_log(
     width = -(-(hi - lo + 1) // batches)
 
     t = read_tables(spark, root)
-    issued = {
-        "person": changes.last_issued(t.person, "person_id"),
-        "customer_role": changes.last_issued(t.customer, "customer_id"),
-        "employee_role": changes.last_issued(t.employee, "employee_id"),
-    }
+    issued = changes.issued_keys(t)
     done = _done_reports(spark, store)
     start = 0
     while start < batches and start in done:

@@ -152,9 +152,8 @@ def assign_keys(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
     checked = changes.signup_checks(t, read_feed(spark, root, "signups")).where(F.col("status") == changes.APPLIED)
     base, _ = changes.key_span(checked)
-    last_p = changes.last_issued(t.person, "person_id")
-    last_c = changes.last_issued(t.customer, "customer_id")
-    last_e = changes.last_issued(t.employee, "employee_id")
+    issued = changes.issued_keys(t)
+    last_p, last_c, last_e = issued["person"], issued["customer_role"], issued["employee_role"]
     return checked.select(
         "seq", "kind",
         changes.new_key(last_p, base).alias("person_id"),
