@@ -35,3 +35,25 @@ def test_lookup_filter_reaches_scan(spark, small):
 def test_projection_is_pruned(spark, small):
     plan = _plan(reads.departments(spark, small))
     assert "ReadSchema: struct<department:string>" in plan
+
+
+def test_loyalty_fold_is_one_shuffle_without_join(spark, small):
+    from rolebook.operators import changes
+    from rolebook.sources.tables import read_table, read_tables
+
+    t = read_tables(spark, small)
+    folded = changes.fold_loyalty(t, read_table(spark, small, "loyalty_adjustments"))
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    # One regroup by customer for the whole job; the only other exchange merges
+    # exact copies of the stored customers.
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("name", ["timing_summary", "department_salary_median", "check_unique", "all_contacts"])
+def test_windows_are_partitioned(spark, small, name):
+    plan = _plan(getattr(reads, name)(spark, small))
+    for line in plan.splitlines():
+        if "Window [" in line:
+            assert "], [" in line.split("Window [", 1)[1], line
