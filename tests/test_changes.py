@@ -111,3 +111,43 @@ def test_loyalty_fold_with_copies_and_tiny_batches(spark):
         for r in changes.loyalty_sum_mismatch(t, changes.fold_loyalty(t, raw)).collect()
     }
     assert got == expect
+
+
+def test_added_queries_match_models(spark):
+    """Defaults, key issuing, modification stamps and manager clearing, against
+    the row-at-a-time models of the jobs they are parts of."""
+    from rolebook.plans import changes as jobs
+
+    root = _root("sf0.01")
+    # Defaults: customer and employee signups, one row per seq.
+    want = {
+        r["seq"]: models.with_defaults(r) for r in models.feed(root, "signups") if r["kind"] in ("customer", "employee")
+    }
+    got = {r["seq"]: r for r in jobs.apply_defaults(spark, root).collect()}
+    assert set(got) == set(want)
+    for seq, w in want.items():
+        cols = ("loyalty_points", "customer_tier", "registration_date") if w["kind"] == "customer" else (
+            "hire_date", "position", "manager_id")
+        assert all(got[seq][c] == w[c] for c in cols), seq
+    # Keys: one per accepted signup, above every stored key, increasing with seq.
+    accepted = {s for s, (_, status, _) in models.signups(root).items() if status == "applied"}
+    keys = sorted((r["seq"], r["person_id"], r["role_key"]) for r in jobs.assign_keys(spark, root).collect())
+    assert {k[0] for k in keys} == accepted
+    top = max(p["person_id"] for p in models.rows(root, "person"))
+    assert all(k[1] > top for k in keys)
+    assert [k[1] for k in keys] == sorted(k[1] for k in keys) and len({k[1] for k in keys}) == len(keys)
+    # Stamps: exactly the persons with an applied patch, stamped with now.
+    judged = models.patches(root)
+    patched = {r["person_id"] for r in models.feed(root, "person_patches") if judged[r["seq"]][0] == "applied"}
+    stamps = jobs.stamp_modified(spark, root).collect()
+    assert {r["person_id"] for r in stamps} == patched
+    assert {r["last_modified"] for r in stamps} == {models.NOW}
+    # Cleared managers: remaining employees whose manager a removal takes away.
+    outcome = models.removals(root)
+    gone = {r["person_id"] for r in models.feed(root, "person_removals") if outcome[r["seq"]][0] == "applied"}
+    employees = models.distinct(models.rows(root, "employee_role"))
+    gone_ids = {e["employee_id"] for e in employees if e["person_id"] in gone}
+    want_cleared = {
+        e["employee_id"] for e in employees if e["person_id"] not in gone and e["manager_id"] in gone_ids
+    }
+    assert {r["employee_id"] for r in jobs.clear_managers(spark, root).collect()} == want_cleared
