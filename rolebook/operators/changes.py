@@ -744,3 +744,21 @@ def rekey_persons(
         Tables(persons, carry(t.customer, schema.CUSTOMER_COLUMNS), carry(t.employee, schema.EMPLOYEE_COLUMNS)),
         counters,
     )
+
+
+SIGNUP_DEFAULTS_SQL = """
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS r FROM signups) WHERE r = 1)
+SELECT seq, kind,
+       CASE WHEN kind = 'customer' THEN
+            CASE WHEN list_contains(supplied_columns, 'loyalty_points') THEN loyalty_points ELSE 0 END END AS loyalty_points,
+       CASE WHEN kind = 'customer' THEN
+            CASE WHEN list_contains(supplied_columns, 'customer_tier') THEN customer_tier ELSE 'Bronze' END END AS customer_tier,
+       CASE WHEN kind = 'customer' THEN
+            CASE WHEN list_contains(supplied_columns, 'registration_date') THEN registration_date
+                 ELSE DATE '2026-07-01' END END AS registration_date,
+       CASE WHEN kind = 'employee' THEN
+            CASE WHEN list_contains(supplied_columns, 'hire_date') THEN hire_date ELSE DATE '2026-07-01' END END AS hire_date,
+       CASE WHEN kind = 'employee' AND list_contains(supplied_columns, 'position') THEN position END AS position,
+       CASE WHEN kind = 'employee' AND list_contains(supplied_columns, 'manager_id') THEN manager_id END AS manager_id
+FROM s WHERE kind IN ('customer', 'employee')
+"""

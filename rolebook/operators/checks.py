@@ -277,3 +277,17 @@ VALIDATE_TABLES_SQL = "\nUNION\n".join(
         CHECK_HIRE_DATE_SQL, CHECK_TYPES_SQL, CHECK_PERSON_REFS_SQL, CHECK_MANAGER_REFS_SQL,
     )
 )
+
+LOAD_REPORT_SQL = f"""
+WITH v AS ({VALIDATE_TABLES_SQL}),
+counts AS (
+    SELECT 'person' AS table_name, (SELECT count(*) FROM person)::BIGINT AS rows_read,
+           (SELECT count(*) FROM {_P})::BIGINT AS distinct_rows
+    UNION ALL SELECT 'customer_role', (SELECT count(*) FROM customer_role), (SELECT count(*) FROM {_C})
+    UNION ALL SELECT 'employee_role', (SELECT count(*) FROM employee_role), (SELECT count(*) FROM {_E})
+)
+SELECT c.table_name, c.rows_read, c.distinct_rows,
+       (SELECT count(*) FROM v WHERE v.table_name = c.table_name)::BIGINT AS violations,
+       (SELECT count(*) FROM v) = 0 AS written
+FROM counts c
+"""

@@ -232,3 +232,13 @@ HIGH_VALUE_CUSTOMERS_SQL = f"""
 SELECT name, email, loyalty_points, customer_tier FROM ({CUSTOMER_COMPLETE_SQL})
 WHERE loyalty_points >= 1000 ORDER BY loyalty_points DESC, email NULLS LAST, name NULLS LAST
 """
+
+CUSTOMER_BY_SIGNUP_EMAIL_SQL = f"""
+SELECT * FROM ({CUSTOMER_COMPLETE_SQL}) WHERE email IN (SELECT email FROM signups WHERE email IS NOT NULL)
+"""
+
+VIEW_ROW_COUNTS_SQL = f"""
+SELECT 'customer_complete' AS view_name, count(*)::BIGINT AS row_count FROM ({CUSTOMER_COMPLETE_SQL})
+UNION ALL
+SELECT 'employee_complete', count(*)::BIGINT FROM ({EMPLOYEE_COMPLETE_SQL})
+"""
