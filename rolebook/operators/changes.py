@@ -762,3 +762,34 @@ SELECT seq, kind,
        CASE WHEN kind = 'employee' AND list_contains(supplied_columns, 'manager_id') THEN manager_id END AS manager_id
 FROM s WHERE kind IN ('customer', 'employee')
 """
+
+
+_REMOVALS = """
+r AS (SELECT seq, person_id FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM person_removals) WHERE rn = 1),
+first_removal AS (
+    SELECT person_id, min(seq) AS seq FROM r WHERE person_id IN (SELECT person_id FROM person) GROUP BY person_id
+),
+e AS (SELECT DISTINCT * FROM employee_role),
+remaining AS (SELECT * FROM e WHERE person_id NOT IN (SELECT person_id FROM first_removal))"""
+
+REMOVAL_OUTCOMES_SQL = f"""
+WITH {_REMOVALS},
+c AS (SELECT DISTINCT * FROM customer_role)
+SELECT r.seq, r.person_id,
+       CASE WHEN f.seq IS NOT NULL THEN 'applied' ELSE 'not_found' END AS status,
+       (CASE WHEN f.seq IS NOT NULL THEN (SELECT count(*) FROM c WHERE c.person_id = r.person_id) ELSE 0 END)::INT
+           AS customers_removed,
+       (CASE WHEN f.seq IS NOT NULL THEN (SELECT count(*) FROM e WHERE e.person_id = r.person_id) ELSE 0 END)::INT
+           AS employees_removed,
+       (CASE WHEN f.seq IS NOT NULL THEN (
+            SELECT count(*) FROM remaining m
+            WHERE m.manager_id IN (SELECT employee_id FROM e WHERE e.person_id = r.person_id)
+        ) ELSE 0 END)::INT AS reports_cleared
+FROM r LEFT JOIN first_removal f ON f.seq = r.seq
+"""
+
+CLEARED_MANAGERS_SQL = f"""
+WITH {_REMOVALS}
+SELECT employee_id, person_id, manager_id AS cleared_manager_id FROM remaining
+WHERE manager_id IN (SELECT employee_id FROM e WHERE person_id IN (SELECT person_id FROM first_removal))
+"""
