@@ -793,3 +793,88 @@ WITH {_REMOVALS}
 SELECT employee_id, person_id, manager_id AS cleared_manager_id FROM remaining
 WHERE manager_id IN (SELECT employee_id FROM e WHERE person_id IN (SELECT person_id FROM first_removal))
 """
+
+
+_SIGNUP_JUDGEMENT = """
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM signups) WHERE rn = 1),
+d AS (
+    SELECT *,
+        CASE WHEN list_contains(supplied_columns, 'loyalty_points') THEN loyalty_points ELSE 0 END AS f_points,
+        CASE WHEN list_contains(supplied_columns, 'customer_tier') THEN customer_tier ELSE 'Bronze' END AS f_tier,
+        CASE WHEN list_contains(supplied_columns, 'registration_date') THEN registration_date
+             ELSE DATE '2026-07-01' END AS f_registered,
+        CASE WHEN list_contains(supplied_columns, 'hire_date') THEN hire_date ELSE DATE '2026-07-01' END AS f_hired,
+        CASE WHEN list_contains(supplied_columns, 'position') THEN position END AS f_position,
+        CASE WHEN list_contains(supplied_columns, 'manager_id') THEN manager_id END AS f_manager
+    FROM s WHERE kind IN ('person', 'customer', 'employee')
+),
+l AS (
+    SELECT *, CASE
+        WHEN name IS NULL OR email IS NULL OR person_type IS NULL OR (kind = 'employee' AND department IS NULL)
+            THEN 'not_null'
+        WHEN person_type NOT IN ('Customer', 'Employee', 'Both')
+            OR (kind = 'customer' AND f_tier IS NOT NULL AND f_tier NOT IN ('Bronze', 'Silver', 'Gold', 'Platinum'))
+            THEN 'domain'
+        WHEN NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Z|a-z]{2,}') THEN 'email_format'
+        WHEN length(rtrim(name, ' ')) > 100 OR length(rtrim(address, ' ')) > 255 OR length(rtrim(phone, ' ')) > 20
+            OR length(rtrim(email, ' ')) > 100 OR length(rtrim(person_type, ' ')) > 20
+            OR (kind = 'employee' AND (length(rtrim(department, ' ')) > 50 OR length(rtrim(f_position, ' ')) > 100))
+            OR (kind = 'customer' AND length(rtrim(f_tier, ' ')) > 20)
+            THEN 'length'
+        WHEN (kind = 'customer' AND f_points < 0) OR (kind = 'employee' AND salary <= 0) THEN 'range'
+        WHEN kind = 'employee' AND f_hired > DATE '2026-07-01' THEN 'hire_date'
+        WHEN kind = 'employee' AND f_manager IS NOT NULL
+            AND f_manager NOT IN (SELECT employee_id FROM employee_role) THEN 'manager_ref'
+    END AS local_rule FROM d
+),
+w AS (SELECT email, min(seq) AS wseq FROM l WHERE local_rule IS NULL GROUP BY email),
+j AS (
+    SELECT l.*, CASE
+        WHEN local_rule IS NOT NULL THEN local_rule
+        WHEN l.seq <> w.wseq OR l.email IN (SELECT email FROM person WHERE email IS NOT NULL) THEN 'unique'
+    END AS rule
+    FROM l LEFT JOIN w ON l.email = w.email
+)"""
+
+SIGNUP_OUTCOMES_SQL = f"""
+WITH {_SIGNUP_JUDGEMENT}
+SELECT seq, kind, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status, rule FROM j
+"""
+
+NEW_PERSONS_SQL = f"""
+WITH {_SIGNUP_JUDGEMENT}
+SELECT seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status, rule,
+       CASE WHEN rule IS NULL THEN
+           (SELECT coalesce(max(person_id), 0) FROM person) + seq - (SELECT min(seq) FROM j WHERE kind = 'person') + 1
+       END AS person_id
+FROM j WHERE kind = 'person'
+"""
+
+NEW_CUSTOMERS_SQL = f"""
+WITH {_SIGNUP_JUDGEMENT}
+SELECT seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status, rule,
+       CASE WHEN rule IS NULL THEN
+           (SELECT coalesce(max(person_id), 0) FROM person) + seq - (SELECT min(seq) FROM j WHERE kind = 'customer') + 1
+       END AS person_id,
+       CASE WHEN rule IS NULL THEN
+           (SELECT coalesce(max(customer_id), 0) FROM customer_role) + seq - (SELECT min(seq) FROM j WHERE kind = 'customer') + 1
+       END AS customer_id,
+       CASE WHEN rule IS NULL THEN f_points END AS loyalty_points,
+       CASE WHEN rule IS NULL THEN f_tier END AS customer_tier,
+       CASE WHEN rule IS NULL THEN f_registered END AS registration_date
+FROM j WHERE kind = 'customer'
+"""
+
+NEW_EMPLOYEES_SQL = f"""
+WITH {_SIGNUP_JUDGEMENT}
+SELECT seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status, rule,
+       CASE WHEN rule IS NULL THEN
+           (SELECT coalesce(max(person_id), 0) FROM person) + seq - (SELECT min(seq) FROM j WHERE kind = 'employee') + 1
+       END AS person_id,
+       CASE WHEN rule IS NULL THEN
+           (SELECT coalesce(max(employee_id), 0) FROM employee_role) + seq - (SELECT min(seq) FROM j WHERE kind = 'employee') + 1
+       END AS employee_id,
+       CASE WHEN rule IS NULL THEN f_hired END AS hire_date,
+       CASE WHEN rule IS NULL THEN f_manager END AS manager_id
+FROM j WHERE kind = 'employee'
+"""
