@@ -878,3 +878,52 @@ SELECT seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status,
        CASE WHEN rule IS NULL THEN f_manager END AS manager_id
 FROM j WHERE kind = 'employee'
 """
+
+
+GRANT_OUTCOMES_SQL = """
+WITH g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM role_grants) WHERE rn = 1),
+d AS (
+    SELECT *,
+        CASE WHEN list_contains(supplied_columns, 'loyalty_points') THEN loyalty_points ELSE 0 END AS f_points,
+        CASE WHEN list_contains(supplied_columns, 'customer_tier') THEN customer_tier ELSE 'Bronze' END AS f_tier,
+        CASE WHEN list_contains(supplied_columns, 'hire_date') THEN hire_date ELSE DATE '2026-07-01' END AS f_hired,
+        CASE WHEN list_contains(supplied_columns, 'position') THEN position END AS f_position,
+        CASE WHEN list_contains(supplied_columns, 'manager_id') THEN manager_id END AS f_manager
+    FROM g
+),
+l AS (
+    SELECT *, CASE
+        WHEN person_id NOT IN (SELECT person_id FROM person) THEN 'person_ref'
+        WHEN role = 'employee' AND department IS NULL THEN 'not_null'
+        WHEN role NOT IN ('customer', 'employee')
+            OR (role = 'customer' AND f_tier IS NOT NULL AND f_tier NOT IN ('Bronze', 'Silver', 'Gold', 'Platinum'))
+            THEN 'domain'
+        WHEN (role = 'employee' AND (length(rtrim(department, ' ')) > 50 OR length(rtrim(f_position, ' ')) > 100))
+            OR (role = 'customer' AND length(rtrim(f_tier, ' ')) > 20) THEN 'length'
+        WHEN (role = 'customer' AND f_points < 0) OR (role = 'employee' AND salary <= 0) THEN 'range'
+        WHEN role = 'employee' AND f_hired > DATE '2026-07-01' THEN 'hire_date'
+        WHEN role = 'employee' AND f_manager IS NOT NULL
+            AND f_manager NOT IN (SELECT employee_id FROM employee_role) THEN 'manager_ref'
+    END AS local_rule FROM d
+),
+w AS (SELECT person_id, role, min(seq) AS wseq FROM l WHERE local_rule IS NULL GROUP BY person_id, role),
+holders AS (
+    SELECT DISTINCT person_id, 'customer' AS role FROM customer_role
+    UNION SELECT DISTINCT person_id, 'employee' AS role FROM employee_role
+),
+j AS (
+    SELECT l.*, CASE
+        WHEN local_rule IS NOT NULL THEN local_rule
+        WHEN l.seq <> w.wseq
+            OR EXISTS (SELECT 1 FROM holders h WHERE h.person_id = l.person_id AND h.role = l.role) THEN 'unique'
+    END AS rule
+    FROM l LEFT JOIN w ON l.person_id = w.person_id AND l.role = w.role
+)
+SELECT seq, person_id, role, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status, rule,
+       CASE WHEN rule IS NULL AND role = 'customer' THEN
+                (SELECT coalesce(max(customer_id), 0) FROM customer_role) + seq - (SELECT min(seq) FROM j) + 1
+            WHEN rule IS NULL AND role = 'employee' THEN
+                (SELECT coalesce(max(employee_id), 0) FROM employee_role) + seq - (SELECT min(seq) FROM j) + 1
+       END AS role_key
+FROM j
+"""
