@@ -374,7 +374,7 @@ def patch_checks(t: Tables, patches: DataFrame) -> DataFrame:
     joined = renamed.join(stored, "person_id", "left")
     merged = joined.withColumns({c: _merged(c) for c in schema.PATCHABLE})
     pr = dict(rules.person_row_rules())
-    bad_name = F.exists(F.col("set_columns"), lambda c: ~c.isin(*schema.PATCHABLE))
+    bad_name = F.exists(F.col("set_columns"), lambda c: ~F.coalesce(c.isin(*schema.PATCHABLE), F.lit(False)))
     local = rules.first_failure(
         [
             ("unknown_column", bad_name),
@@ -927,3 +927,63 @@ SELECT seq, person_id, role, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejecte
        END AS role_key
 FROM j
 """
+
+
+PATCH_OUTCOMES_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM person_patches) WHERE rn = 1),
+st AS (SELECT DISTINCT * FROM person),
+v AS (
+    SELECT p.seq, p.person_id, p.set_columns, p.email AS new_email, st.person_id IS NOT NULL AS found,
+        CASE WHEN list_contains(p.set_columns, 'name') THEN p.name ELSE st.name END AS m_name,
+        CASE WHEN list_contains(p.set_columns, 'address') THEN p.address ELSE st.address END AS m_address,
+        CASE WHEN list_contains(p.set_columns, 'phone') THEN p.phone ELSE st.phone END AS m_phone,
+        CASE WHEN list_contains(p.set_columns, 'email') THEN p.email ELSE st.email END AS m_email,
+        CASE WHEN list_contains(p.set_columns, 'person_type') THEN p.person_type ELSE st.person_type END AS m_type
+    FROM p LEFT JOIN st ON p.person_id = st.person_id
+),
+lv AS (
+    SELECT *, CASE
+        WHEN m_name IS NULL OR m_email IS NULL OR m_type IS NULL THEN 1
+        WHEN m_type NOT IN ('Customer', 'Employee', 'Both') THEN 2
+        WHEN NOT regexp_full_match(m_email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Z|a-z]{2,}') THEN 3
+        WHEN length(rtrim(m_name, ' ')) > 100 OR length(rtrim(m_address, ' ')) > 255
+            OR length(rtrim(m_phone, ' ')) > 20 OR length(rtrim(m_email, ' ')) > 100
+            OR length(rtrim(m_type, ' ')) > 20 THEN 4
+    END AS lrank,
+    EXISTS (SELECT 1 FROM st h WHERE h.email = v.m_email AND h.person_id <> v.person_id) AS held
+    FROM v
+),
+ps AS (
+    SELECT seq, any_value(person_id) AS person_id, any_value(set_columns) AS set_columns,
+           any_value(new_email) AS new_email, bool_or(found) AS found, min(lrank) AS lrank,
+           bool_or(held) AS held, list(m_email) AS emails
+    FROM lv GROUP BY seq
+),
+flags AS (
+    SELECT *, len(list_filter(set_columns, lambda x: x IS NULL OR x NOT IN ('name', 'address', 'phone', 'email', 'person_type'))) > 0
+        AS unknown_name
+    FROM ps
+),
+live AS (SELECT * FROM flags WHERE found AND NOT unknown_name AND len(set_columns) > 0 AND lrank IS NULL),
+setters AS (
+    SELECT seq, person_id, new_email AS email FROM live
+    WHERE list_contains(set_columns, 'email') AND new_email IS NOT NULL
+),
+claimed AS (
+    SELECT DISTINCT l.seq FROM live l JOIN setters s
+      ON list_contains(l.emails, s.email) AND s.person_id <> l.person_id AND s.seq < l.seq
+)
+SELECT f.seq, f.person_id,
+    CASE WHEN NOT f.found THEN 'not_found'
+         WHEN f.unknown_name THEN 'rejected'
+         WHEN len(f.set_columns) = 0 THEN 'no_op'
+         WHEN f.lrank IS NOT NULL OR f.held OR c.seq IS NOT NULL THEN 'rejected'
+         ELSE 'applied' END AS status,
+    CASE WHEN NOT f.found THEN NULL
+         WHEN f.unknown_name THEN 'unknown_column'
+         WHEN len(f.set_columns) = 0 THEN NULL
+         WHEN f.lrank = 1 THEN 'not_null' WHEN f.lrank = 2 THEN 'domain'
+         WHEN f.lrank = 3 THEN 'email_format' WHEN f.lrank = 4 THEN 'length'
+         WHEN f.held OR c.seq IS NOT NULL THEN 'unique' END AS rule
+FROM flags f LEFT JOIN claimed c ON f.seq = c.seq
+"""
