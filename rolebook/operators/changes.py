@@ -929,8 +929,8 @@ FROM j
 """
 
 
-PATCH_OUTCOMES_SQL = """
-WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM person_patches) WHERE rn = 1),
+_PATCH_JUDGEMENT = """
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM person_patches) WHERE rn = 1),
 st AS (SELECT DISTINCT * FROM person),
 v AS (
     SELECT p.seq, p.person_id, p.set_columns, p.email AS new_email, st.person_id IS NOT NULL AS found,
@@ -972,7 +972,8 @@ setters AS (
 claimed AS (
     SELECT DISTINCT l.seq FROM live l JOIN setters s
       ON list_contains(l.emails, s.email) AND s.person_id <> l.person_id AND s.seq < l.seq
-)
+),
+judged AS (
 SELECT f.seq, f.person_id,
     CASE WHEN NOT f.found THEN 'not_found'
          WHEN f.unknown_name THEN 'rejected'
@@ -986,4 +987,29 @@ SELECT f.seq, f.person_id,
          WHEN f.lrank = 3 THEN 'email_format' WHEN f.lrank = 4 THEN 'length'
          WHEN f.held OR c.seq IS NOT NULL THEN 'unique' END AS rule
 FROM flags f LEFT JOIN claimed c ON f.seq = c.seq
-"""
+)"""
+
+PATCH_OUTCOMES_SQL = f"WITH {_PATCH_JUDGEMENT} SELECT seq, person_id, status, rule FROM judged"
+
+
+def _patched_persons_sql(stamp: str) -> str:
+    picks = ",\n    ".join(
+        f"max(seq) FILTER (WHERE list_contains(set_columns, '{c}')) AS s_{c}, "
+        f"arg_max({{'v': {c}}}, seq) FILTER (WHERE list_contains(set_columns, '{c}')) AS v_{c}"
+        for c in schema.PATCHABLE
+    )
+    cols = ", ".join(
+        f"CASE WHEN s_{c} IS NOT NULL THEN v_{c}.v ELSE st.{c} END AS {c}" for c in schema.PATCHABLE
+    )
+    return f"""WITH {_PATCH_JUDGEMENT},
+ap AS (SELECT p.* FROM p JOIN judged j ON p.seq = j.seq WHERE j.status = 'applied'),
+agg AS (SELECT person_id, {picks}, max(received_at) AS last_arrival FROM ap GROUP BY person_id)
+SELECT st.person_id, {cols}, st.created_date, {stamp} AS last_modified
+FROM st JOIN agg ON st.person_id = agg.person_id"""
+
+
+# The person rows changed by the patch feed, stamped with the job's time.
+UPDATED_PERSONS_SQL = _patched_persons_sql("TIMESTAMP '2026-07-01 00:00:00'")
+
+# The same rows as a stream keeps them: stamped with the latest arrival time.
+STREAMED_PERSONS_SQL = _patched_persons_sql("agg.last_arrival")
