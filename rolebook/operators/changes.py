@@ -1013,3 +1013,60 @@ UPDATED_PERSONS_SQL = _patched_persons_sql("TIMESTAMP '2026-07-01 00:00:00'")
 
 # The same rows as a stream keeps them: stamped with the latest arrival time.
 STREAMED_PERSONS_SQL = _patched_persons_sql("agg.last_arrival")
+
+
+# The loyalty fold as a recursive walk, one change per customer per step.
+_LOYALTY_WALK = """
+a AS (
+    SELECT seq, customer_id, points
+    FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM loyalty_adjustments) WHERE rn = 1
+),
+c AS (SELECT DISTINCT * FROM customer_role),
+known AS (
+    SELECT a.seq, a.customer_id, a.points, row_number() OVER (PARTITION BY a.customer_id ORDER BY a.seq) AS i
+    FROM a JOIN c ON a.customer_id = c.customer_id
+),
+walk(customer_id, i, seq, points, bal, status, is_null) AS (
+    SELECT customer_id, 0::BIGINT, NULL::BIGINT, 0, loyalty_points::BIGINT, NULL::VARCHAR, loyalty_points IS NULL FROM c
+    UNION ALL
+    SELECT k.customer_id, k.i, k.seq, k.points,
+        CASE WHEN w.is_null THEN NULL
+             WHEN w.bal + k.points BETWEEN 0 AND 2147483647 THEN w.bal + k.points ELSE w.bal END,
+        CASE WHEN w.is_null OR w.bal + k.points BETWEEN 0 AND 2147483647 THEN 'applied' ELSE 'rejected' END,
+        w.is_null
+    FROM walk w JOIN known k ON k.customer_id = w.customer_id AND k.i = w.i + 1
+)"""
+
+LOYALTY_OUTCOMES_SQL = f"""
+WITH RECURSIVE {_LOYALTY_WALK}
+SELECT seq, customer_id, status, bal::INT AS balance_after FROM walk WHERE i > 0
+UNION ALL
+SELECT seq, customer_id, 'not_found', NULL FROM a WHERE customer_id NOT IN (SELECT customer_id FROM c)
+"""
+
+LOYALTY_BALANCES_SQL = f"""
+WITH RECURSIVE {_LOYALTY_WALK},
+steps AS MATERIALIZED (SELECT customer_id, i, bal FROM walk WHERE i > 0),
+last AS (SELECT customer_id, max(i) AS i FROM known GROUP BY customer_id),
+final AS (SELECT s.customer_id, s.bal AS b FROM steps s JOIN last l ON s.customer_id = l.customer_id AND s.i = l.i)
+SELECT c.customer_id, c.person_id,
+       CASE WHEN f.customer_id IS NOT NULL THEN f.b::INT ELSE c.loyalty_points END AS loyalty_points,
+       c.registration_date, c.customer_tier
+FROM c LEFT JOIN final f ON c.customer_id = f.customer_id
+"""
+
+LOYALTY_MISMATCH_SQL = f"""
+WITH RECURSIVE {_LOYALTY_WALK},
+steps AS MATERIALIZED (SELECT customer_id, i, points, bal, status FROM walk WHERE i > 0),
+last AS (SELECT customer_id, max(i) AS i FROM known GROUP BY customer_id),
+per AS (
+    SELECT s.customer_id, sum(s.points)::BIGINT AS sum_points,
+           max(CASE WHEN s.i = l.i THEN s.bal END) AS final_points,
+           count(*) FILTER (WHERE s.status = 'rejected')::BIGINT AS refused
+    FROM steps s JOIN last l ON s.customer_id = l.customer_id GROUP BY s.customer_id
+)
+SELECT c.customer_id, c.loyalty_points AS stored_points, per.sum_points, per.final_points::INT AS final_points,
+       per.refused
+FROM c JOIN per ON c.customer_id = per.customer_id
+WHERE c.loyalty_points IS NOT NULL AND c.loyalty_points + per.sum_points <> per.final_points
+"""
