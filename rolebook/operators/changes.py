@@ -1070,3 +1070,35 @@ SELECT c.customer_id, c.loyalty_points AS stored_points, per.sum_points, per.fin
 FROM c JOIN per ON c.customer_id = per.customer_id
 WHERE c.loyalty_points IS NOT NULL AND c.loyalty_points + per.sum_points <> per.final_points
 """
+
+
+# Rekey requests settled one at a time in seq order, carrying the persons
+# already moved and the keys already taken.
+REKEY_OUTCOMES_SQL = """
+WITH RECURSIVE
+r AS (
+    SELECT seq, person_id, new_person_id, row_number() OVER (ORDER BY seq) AS i
+    FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM person_rekeys) WHERE rn = 1
+),
+walk(i, seq, person_id, new_person_id, verdict, moved, taken) AS (
+    SELECT 0::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::VARCHAR, []::BIGINT[], []::BIGINT[]
+    UNION ALL
+    SELECT x.i, x.seq, x.person_id, x.new_person_id, x.verdict,
+           CASE WHEN x.verdict = 'applied' THEN list_append(x.moved, x.person_id) ELSE x.moved END,
+           CASE WHEN x.verdict = 'applied' THEN list_append(x.taken, x.new_person_id) ELSE x.taken END
+    FROM (
+        SELECT r.i, r.seq, r.person_id, r.new_person_id, w.moved, w.taken,
+            CASE WHEN r.person_id NOT IN (SELECT person_id FROM person) THEN 'not_found'
+                 WHEN r.new_person_id IS NULL THEN 'not_null'
+                 WHEN list_contains(w.moved, r.person_id) THEN 'conflict'
+                 WHEN r.new_person_id IN (SELECT person_id FROM person) OR list_contains(w.taken, r.new_person_id)
+                     THEN 'unique'
+                 ELSE 'applied' END AS verdict
+        FROM walk w JOIN r ON r.i = w.i + 1
+    ) x
+)
+SELECT seq, person_id, new_person_id,
+       CASE WHEN verdict IN ('not_found', 'applied') THEN verdict ELSE 'rejected' END AS status,
+       CASE WHEN verdict NOT IN ('not_found', 'applied') THEN verdict END AS rule
+FROM walk WHERE i > 0
+"""
