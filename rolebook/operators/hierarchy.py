@@ -214,3 +214,47 @@ def _descendants(forest: DataFrame, depth: DataFrame) -> DataFrame:
     return counts[0].select(F.col("cur").alias("node"), F.col("n").alias("below")) if levels else (
         forest.select("node", F.lit(0).alias("below"))
     )
+
+
+# Every employee's walk up its manager links, one link per step, stopping at a
+# top or at the first employee already on the path.
+_WALK = """
+e AS (SELECT DISTINCT employee_id, manager_id FROM employee_role),
+links AS (
+    SELECT employee_id AS node,
+           CASE WHEN manager_id IN (SELECT employee_id FROM e) THEN manager_id END AS parent
+    FROM e
+),
+walk(start, cur, depth, path, looped) AS (
+    SELECT node, node, 0, [node], false FROM links
+    UNION ALL
+    SELECT w.start, l.parent, w.depth + 1, list_append(w.path, l.parent), list_contains(w.path, l.parent)
+    FROM walk w JOIN links l ON l.node = w.cur
+    WHERE l.parent IS NOT NULL AND NOT w.looped
+)"""
+
+MANAGEMENT_CHAINS_SQL = f"""
+WITH RECURSIVE {_WALK}
+SELECT start AS employee_id,
+       CASE WHEN bool_or(looped) THEN NULL ELSE arg_max(cur, depth) END AS top_employee_id,
+       (CASE WHEN bool_or(looped) THEN NULL ELSE max(depth) END)::INT AS depth,
+       bool_or(looped) AS reaches_cycle
+FROM walk GROUP BY start
+"""
+
+MANAGER_CYCLES_SQL = f"""
+WITH RECURSIVE {_WALK}
+SELECT start AS employee_id, depth::INT AS cycle_length, list_min(path) AS cycle_min_id
+FROM walk WHERE looped AND cur = start
+"""
+
+TRANSITIVE_REPORTS_SQL = f"""
+WITH RECURSIVE {_WALK},
+below AS (SELECT cur AS node, count(DISTINCT start) AS n FROM walk WHERE depth >= 1 AND cur <> start GROUP BY cur),
+direct AS (
+    SELECT manager_id AS node, count(*) AS n FROM e
+    WHERE manager_id IS NOT NULL AND manager_id <> employee_id GROUP BY manager_id
+)
+SELECT l.node AS employee_id, coalesce(d.n, 0)::BIGINT AS direct_reports, coalesce(b.n, 0)::BIGINT AS all_reports
+FROM links l LEFT JOIN direct d ON l.node = d.node LEFT JOIN below b ON l.node = b.node
+"""
