@@ -1102,3 +1102,9 @@ SELECT seq, person_id, new_person_id,
        CASE WHEN verdict NOT IN ('not_found', 'applied') THEN verdict END AS rule
 FROM walk WHERE i > 0
 """
+
+MODIFICATION_STAMPS_SQL = f"""
+WITH {_PATCH_JUDGEMENT}
+SELECT DISTINCT person_id, last_modified AS previous_modified, TIMESTAMP '2026-07-01 00:00:00' AS last_modified
+FROM st WHERE person_id IN (SELECT person_id FROM judged WHERE status = 'applied')
+"""

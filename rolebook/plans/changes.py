@@ -123,13 +123,17 @@ def rekey_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW,
 
 def stamp_modified(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW) -> DataFrame:
     """Persons whose modification time the patch feed stamps: the stored and the
-    new ``last_modified`` of every person row with an applied patch."""
+    new ``last_modified`` of every stored row of a person with an applied patch."""
+    from rolebook.functions.rules import timestamp_ntz
+
     t = read_tables(spark, root)
-    changed, _, _ = changes.update_persons(t, read_feed(spark, root, "person_patches"), now)
-    before = t.person.select("person_id", "created_date", F.col("last_modified").alias("previous_modified"))
-    return changed.select("person_id", "created_date", "last_modified").join(
-        before, ["person_id", "created_date"], "left"
-    ).select("person_id", "previous_modified", "last_modified").distinct()
+    judged = changes.patch_checks(t, read_feed(spark, root, "person_patches"))
+    patched = judged.where(F.col("status") == changes.APPLIED).select("person_id").distinct()
+    return (
+        t.person.join(patched, "person_id", "left_semi")
+        .select("person_id", F.col("last_modified").alias("previous_modified"), timestamp_ntz(now).alias("last_modified"))
+        .distinct()
+    )
 
 
 def clear_managers(spark: SparkSession, root: str) -> DataFrame:
