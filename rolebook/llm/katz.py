@@ -39,12 +39,26 @@ _BLOCK = "block long, doc_ids array<long>, trains binary, lengths binary, tokens
 
 
 def _packed(x: np.ndarray) -> bytes:
-    return len(x).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(x).tobytes(), codec="zstd", asbytes=True)
+    """The length and the compressed values, all first bytes before all second bytes and so on."""
+    planes = np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1).T
+    return len(x).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, kind) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind) if size else np.zeros(0, kind)
+def _unpacked(data: bytes, kind, width: int = 1) -> np.ndarray:
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize * width
+    if not n:
+        return np.zeros((0, width) if width > 1 else 0, kind)
+    planes = np.frombuffer(pa.decompress(data[8:], n * size, codec="zstd", asbytes=True), np.uint8)
+    values = np.ascontiguousarray(planes.reshape(size, n).T).view(kind)
+    return values if width > 1 else values[:, 0]
+
+
+def _packed_sorted(x: np.ndarray) -> bytes:
+    return _packed(np.diff(x, prepend=U64(0)))
+
+
+def _unpacked_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, U64), dtype=U64)
 
 
 def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +70,7 @@ def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         words, tokens = np.unique(np.concatenate(parts), return_inverse=True)
         lengths = np.array([len(p) for p in parts], np.int32)
         made = Block(np.array(trains, bool), lengths, tokens.astype(np.int32), words)
-        row = [number, ids, _packed(made.trains), _packed(lengths), _packed(made.tokens), _packed(words), len(words) + len(made.pairs)]
+        row = [number, ids, _packed(made.trains), _packed(lengths), _packed(made.tokens), _packed_sorted(words), len(words) + len(made.pairs)]
         kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], ["block", "doc_ids", "trains", "lengths", "tokens", "words", "n_grams"])
 
@@ -88,7 +102,7 @@ class Block:
 
     @classmethod
     def read(cls, row: dict) -> Block:
-        return cls(_unpacked(row["trains"], bool), _unpacked(row["lengths"], np.int32), _unpacked(row["tokens"], np.int32), _unpacked(row["words"], U64))
+        return cls(_unpacked(row["trains"], bool), _unpacked(row["lengths"], np.int32), _unpacked(row["tokens"], np.int32), _unpacked_sorted(row["words"]))
 
     def keys(self) -> np.ndarray:
         """Table keys of all words, then of all pairs.  Word keys are even, pair keys odd."""
@@ -104,19 +118,22 @@ class Block:
         return np.concatenate([np.bincount(self.tokens, learned, len(self.words)), np.bincount(self.pair_of, learned, len(self.pairs))])
 
 
-def _exchange(asked: DataFrame, bits: int, finish: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, list | None]], name: str) -> DataFrame:
-    """Add up the values of each ``key`` over all blocks and answer every block.
+def _exchange(asked: DataFrame, bits: int, width: int, finish: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, list | None]], name: str) -> DataFrame:
+    """Add up the ``width`` values of each key over all blocks and answer every block.
 
     The table is cut into ``2^bits`` parts by the keys' first bits.  An answer holds, for
     one block and part, a number per key asked for, in key order.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(b.column(1).to_numpy(), b.column(2).to_numpy(), np.stack([c.to_numpy() for c in b.columns[3:]], 1)) for b in batches if len(b)]
+        held = []
+        for batch in batches:
+            for block, keys, values in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                keys = _unpacked_sorted(keys)
+                held.append((keys, np.full(len(keys), block), _unpacked(values, np.float64, width).reshape(len(keys), width)))
         if not held:
             return
         key, block, values = (np.concatenate(x) for x in zip(*held))
-        key = key.view(U64)
         held.clear()
         order = np.lexsort((block, key))
         key, block, values = key[order], block[order], values[order]
@@ -140,18 +157,22 @@ def _answer(block, part, totals, stats) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip((block, part, totals, stats), kinds)], ["block", "part", "totals", "stats"])
 
 
-def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """Rows ``part, key, block`` and a column for each value, in batches."""
-    part = (keys >> U64(64 - bits)).astype(np.int32) if bits else np.zeros(len(keys), np.int32)
-    names = ["part", "key", "block", *(f"v{i}" for i in range(values.shape[1]))]
-    for i in range(0, len(keys), 100_000):
-        at = slice(i, i + 100_000)
-        k = keys[at]
-        columns = [pa.array(part[at]), pa.array(k.view(np.int64)), pa.array(np.full(len(k), block)), *(pa.array(v[at]) for v in values.T)]
-        yield pa.RecordBatch.from_arrays(columns, names)
+def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
+    """A row per part of the table: the block's keys in it, in order, and their values."""
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=U64) << U64(64 - bits)) if bits else []
+    parts = [(i, k, v) for i, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts))) if len(k)]
+    columns = [
+        pa.array([i for i, _, _ in parts], pa.int32()),
+        pa.array([block] * len(parts), pa.int64()),
+        pa.array([_packed_sorted(k) for _, k, _ in parts], pa.binary()),
+        pa.array([_packed(v) for _, _, v in parts], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["part", "block", "keys", "values"])
 
 
-_ASKED = "part int, key long, block long, v0 double"
+_ASKED = "part int, block long, keys binary, values binary"
 
 
 def _count(key: np.ndarray, sums: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, list]:
@@ -195,10 +216,7 @@ def _with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame
 
 def _read(answers: list[dict], keys: np.ndarray, kind, width: int = 1) -> np.ndarray:
     """A block's answers, in the order of its own keys."""
-    sizes = [int.from_bytes(a["totals"][:8], "little") for a in answers]
-    found = np.concatenate([
-        np.frombuffer(pa.decompress(a["totals"][8:], n * width * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind).reshape(n, width) for a, n in zip(answers, sizes)
-    ])
+    found = np.concatenate([_unpacked(a["totals"], kind, width).reshape(-1, width) for a in answers])
     out = np.empty_like(found)
     out[np.argsort(keys, kind="stable")] = found
     return out
@@ -219,13 +237,13 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = Block.read(row)
-            yield from _ask(row["block"], block.keys(), block.counts()[:, None], bits)
+            yield _ask(row["block"], block.keys(), block.counts()[:, None], bits)
 
-    counted = _exchange(blocks.mapInArrow(ask_counts, _ASKED), bits, _count, "gram-counts")
+    counted = _exchange(blocks.mapInArrow(ask_counts, _ASKED), bits, 1, _count, "gram-counts")
     stats = counted.where("stats IS NOT NULL").select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
     tokens, types, *of_count = [v for _, v in sorted(map(tuple, stats))] or [0.0] * (TRUSTED + 3)
     factors = discounts(of_count)
-    known = stored(_with_answers(blocks, counted, "counts"), "counted-blocks")
+    known = _with_answers(blocks, counted, "counts")
 
     def single(counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (tokens + 0.5 * (types + 1))
@@ -238,9 +256,9 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
             own = np.maximum(pair, 0)  # each pair counts for its first block alone
             parts = (own, own * factors[np.minimum(own, TRUSTED + 1)], single(word)[block.second] * (own > 0))
             sums = np.stack([np.bincount(block.first, p, len(block.words) + 1) for p in parts], 1)
-            yield from _ask(row["block"], block.histories(), sums, bits)
+            yield _ask(row["block"], block.histories(), sums, bits)
 
-    weighed = _exchange(known.mapInArrow(ask_weights, f"{_ASKED}, v1 double, v2 double"), bits, _weigh, "backoff-weights")
+    weighed = _exchange(known.mapInArrow(ask_weights, _ASKED), bits, 3, _weigh, "backoff-weights")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
