@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from rolebook.llm.arrays import LOWER, U64, mix, texts, word_hashes
 from rolebook.llm.steps import stored
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_500_000
 #: Counts above this are taken as they are, without a discount.
 TRUSTED = 5
 END, BEGIN = U64(0xE4D), U64(0xBE61)
@@ -287,3 +287,4 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(len(batch)):
             yield batch.slice(i, 1).to_pylist()[0]
+            pa.default_memory_pool().release_unused()
