@@ -9,11 +9,12 @@ band share a bucket.  With 25 bands of 4 registers, a pair at similarity 0.8 sha
 none with a probability of 2 in a million.
 
 Texts with equal shingle counts are one class from the start and are represented
-by one document.  Within a bucket representatives are compared with a few centres
-instead of with each other.  As long as a bucket's documents are not all
-in one component, more centres are chosen from outside its main component, four
-times as many each round, until every pair has been compared or connected.  No
-bucket is capped and no comparison is skipped.
+by one document.  Within a bucket all representatives are compared with the first.
+Those that this leaves outside the bucket's largest component are then compared with
+every document of the bucket, a block of them at a time, so each pair of a bucket
+is either compared or already connected.  No bucket is capped.  Similarity is the number of
+shared shingles over all shingles of both, each as often as it occurs; it never exceeds
+the probability Jaccard similarity, so banding loses no more than stated.
 
 Texts without words are copies of each other.  Rows that share an id are one document
 with several texts.  A document with a null id is given a class but represents one
@@ -26,11 +27,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from rolebook.llm.arrays import U64, mix, shingles, stretch_hashes, texts
 from rolebook.llm.components import joined_components
@@ -38,6 +37,8 @@ from rolebook.llm.steps import stored
 
 BANDS, ROWS = 25, 4
 REGISTERS = BANDS * ROWS
+#: Documents that are compared with another one at once.
+BLOCK = 256
 
 
 def signature(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -48,43 +49,44 @@ def signature(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
     arrival = 0
     while len(elements):
         # As many arrivals at once as may fill the registers, whatever the number of elements.
-        ahead = 1 + 300 // len(elements)
+        ahead = 1 + 800 // len(elements)
         turns = mix(np.arange(arrival, arrival + ahead, dtype=U64) + U64(0x1234567))
         random = mix(elements[:, None] ^ turns)
         waits = -np.log(((random >> U64(11)).astype(np.float64) + 0.5) / 2.0**53) / weights[:, None]
         times = clock[:, None] + np.cumsum(waits, 1)
-        into = (mix(random + U64(0x51ED27)) % U64(REGISTERS)).astype(np.int64)
+        into = ((mix(random + U64(0x51ED27)) >> U64(32)) * U64(REGISTERS) >> U64(32)).astype(np.int64)
         row, turn = np.nonzero(times < first[into])
         t = times[row, turn]
-        last_is_first = np.argsort(-t, kind="stable")
-        row, turn, t = row[last_is_first], turn[last_is_first], t[last_is_first]
         register = into[row, turn]
-        first[register], winner[register] = t, elements[row]
+        np.minimum.at(first, register, t)
+        won = t == first[register]
+        winner[register[won]] = elements[row[won]]
         active = times[:, -1] < first.max()
         elements, weights, clock = elements[active], weights[active], times[active, -1]
         arrival += ahead
     return winner
 
 
-def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
-    """Similarity of two shingle lists, repeats counting as weight.
+class Block:
+    """Shingle lists arranged for comparing all of them with another list at once."""
 
-    The sum, over shared elements i, of 1 / sum over all j of max(x_j / x_i, y_j / y_i).
-    """
-    if not len(x) or not len(y):
-        return float(len(x) == len(y))
-    both, at = np.unique(np.concatenate([x, y]), return_inverse=True)
-    a = np.bincount(at[: len(x)], minlength=len(both)).astype(float)
-    b = np.bincount(at[len(x) :], minlength=len(both)).astype(float)
-    # By the ratio b/a, elements up to i's ratio count with a, those above it with b.
-    with np.errstate(divide="ignore"):
-        ratio = b / a
-    order = np.argsort(ratio, kind="stable")
-    ratio, a, b = ratio[order], a[order], b[order]
-    shared = (a > 0) & (b > 0)
-    upto = np.searchsorted(ratio, ratio[shared], "right")
-    below, above = np.concatenate([[0], np.cumsum(a)])[upto], b.sum() - np.concatenate([[0], np.cumsum(b)])[upto]
-    return float((1 / (below / a[shared] + above / b[shared])).sum())
+    def __init__(self, ids: list[int], packed: list[bytes]):
+        lists = [np.unique(np.frombuffer(p, np.uint32), return_counts=True) for p in packed]
+        self.ids = np.array(ids, np.int64)
+        self.totals = np.array([c.sum() for _, c in lists])
+        shingle = np.concatenate([s for s, _ in lists])
+        order = np.argsort(shingle, kind="stable")
+        self.shingle, self.count = shingle[order], np.concatenate([c for _, c in lists])[order]
+        self.owner = np.repeat(np.arange(len(lists)), [len(s) for s, _ in lists])[order]
+
+    def similar(self, packed: bytes, threshold: float) -> np.ndarray:
+        """Ids of the lists that are at least ``threshold`` similar to this one."""
+        own, count = np.unique(np.frombuffer(packed, np.uint32), return_counts=True)
+        start, end = np.searchsorted(self.shingle, own), np.searchsorted(self.shingle, own, "right")
+        n = end - start
+        at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        shared = np.bincount(self.owner[at], np.minimum(self.count[at], np.repeat(count, n)), len(self.ids))
+        return self.ids[shared >= threshold * (self.totals + count.sum() - shared) - 1e-9]
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -119,9 +121,23 @@ def _sorted_shingles(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(pack, "doc_id long, shingles binary")
 
 
-@F.pandas_udf(DoubleType())
-def _similarity(x: pd.Series, y: pd.Series) -> pd.Series:
-    return pd.Series([probability_jaccard(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) for a, b in zip(x, y)], dtype=float)
+def _linked(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` among rows of a document ``node, shingles`` and a block of others."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, block = None, None
+        for batch in batches:
+            found = []
+            for i in range(len(batch)):
+                if (this := batch.column(2)[i].as_py()) != name:
+                    others = batch.column(3)[i].values
+                    name, block = this, Block(others.field(0).to_pylist(), others.field(1).to_pylist())
+                node = batch.column(0)[i].as_py()
+                found += [(node, int(b)) for b in block.similar(batch.column(1)[i].as_py(), threshold) if b != node]
+            a, b = zip(*found) if found else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return pairs.select("node", "shingles", "name", "others").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,32 +152,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
     packed = stored(_sorted_shingles(base.join(candidates, "doc_id"), words), "shingles")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        a, b = (packed.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-        return pairs.join(b, "b").join(a, "a").where(_similarity("sa", "sb") >= threshold).select("a", "b")
-
+    # Every representative against the first of each of its buckets.
+    centres = packed.select(F.col("doc_id").alias("name"), F.array(F.struct("doc_id", "shingles")).alias("others"))
+    pairs = members.where("node != centre").select("node", F.col("centre").alias("name")).distinct()
+    near_centre = pairs.join(centres, "name").join(packed.withColumnRenamed("doc_id", "node"), "node")
     components = copies.where("node IS NOT NULL").select("node", F.col("node").alias("component")).distinct()
-    pairs = members.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(verified(pairs), "verified")
-    components = joined_components(components, links)
-    members = members.select("bucket", "node", (F.col("node") == F.col("centre")).alias("tried"))
-    centres = 4
-    while True:
-        placed = members.join(components, "node")
-        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.count_if(~F.col("tried")).alias("open"))
-        # Everything outside the largest part of a bucket has to have been a centre.
-        state = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("open").alias("all_open"), F.max_by("open", F.struct("n", "component")).alias("main_open"))
-        left = state.select("bucket", "main", (F.col("all_open") - F.col("main_open")).alias("left")).where("left > 0")
-        members = stored(placed.join(left, "bucket"), "open-buckets")
-        if members.isEmpty():
-            break
-        may = ~F.col("tried") & (F.col("component") != F.col("main"))
-        turn = F.pmod(F.xxhash64("node", "bucket", F.lit(centres)), F.ceil(F.col("left") / centres)) == 0
-        chosen = members.where(may & turn).select("bucket", F.col("node").alias("b"), F.col("component").alias("cb"))
-        pairs = stored(members.join(chosen, "bucket").where("component != cb").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), "pairs")
-        components = joined_components(components, stored(verified(pairs), "verified"))
-        members = members.select("bucket", "node", (F.col("tried") | (may & turn)).alias("tried"))
-        centres *= 4
+    components = joined_components(components, stored(_linked(near_centre, threshold), "near-centres"))
+
+    # What lies outside the largest component of a bucket, against the whole bucket.
+    placed = stored(members.join(components, "node").select("bucket", "node", "component"), "placed")
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
+    split = stored(placed.join(split, "bucket"), "split-buckets")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("outside") / BLOCK)).alias("part")
+    others = split.where("component != main").select("bucket", part, "node").join(packed, F.col("node") == F.col("doc_id"))
+    blocks = others.groupBy("bucket", "part").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("others"))
+    blocks = blocks.select("bucket", F.xxhash64("bucket", "part").alias("name"), "others")
+    within = split.select("bucket", "node").join(packed, F.col("node") == F.col("doc_id")).join(blocks, "bucket")
+    components = joined_components(components, stored(_linked(within, threshold), "near-others"))
 
     names = components.join(components.groupBy("component").agg(F.min("node").alias("class_id")), "component").select("node", "class_id")
     classes = stored(copies.select("k1", "k2", "node").join(names, "node", "left").select("k1", "k2", "class_id"), "classes")

@@ -77,9 +77,8 @@ def shingles(text, size=5) -> Counter:
     return Counter(tuple(w[p : p + size]) for p in range(len(w) - size + 1))
 
 
-def probability_jaccard(x: Counter, y: Counter) -> float:
-    everything = set(x) | set(y)
-    return sum(1 / sum(max(x[j] / x[i], y[j] / y[i]) for j in everything) for i in set(x) & set(y))
+def similarity(x: Counter, y: Counter) -> float:
+    return sum((x & y).values()) / sum((x | y).values())
 
 
 def near_duplicate_classes(docs, threshold=0.8):
@@ -94,7 +93,7 @@ def near_duplicate_classes(docs, threshold=0.8):
     for a in range(len(known)):
         for b in range(a):
             x, y = known[a][1], known[b][1]
-            if x == y or len(x & y) > 0.5 * min(len(x), len(y)) and probability_jaccard(x, y) >= threshold:
+            if x == y or x and y and similarity(x, y) >= threshold:
                 parent[root(a)] = root(b)
     names = {}
     for a, (i, _) in enumerate(known):
