@@ -91,6 +91,8 @@ class ItemIndex:
             for size in np.unique(self.size[np.minimum(self.words, self.size) == n]):
                 m = int(size) - n + 1
                 need = int(np.ceil(2 * m * self.threshold / (1 + self.threshold) - 1e-9))
+                if need > before[-1]:
+                    continue
                 last = max(0, len(shingles) - m)
                 # The first of them lies at most m - need shingles into the window.
                 starts = np.unique(np.clip((at[:, None] - np.arange(m - need + 1)).ravel(), 0, last))
