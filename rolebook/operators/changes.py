@@ -176,7 +176,7 @@ def insert_signups(
 ) -> Outcome:
     """Insert the signups of one ``kind``; a customer or employee comes with a new
     person, and the pair is accepted or rejected together."""
-    checked = signup_checks(t, signups, now).cache()
+    checked = cut_lineage(signup_checks(t, signups, now), "judged")
     mine = checked.where(F.col("kind") == kind)
     issued = issued_keys(t, issued)
     last_p, last_c, last_e = issued["person"], issued["customer_role"], issued["employee_role"]
@@ -242,7 +242,7 @@ def insert_all_signups(
 ) -> Outcome:
     """Insert the signups of all three kinds in one pass: one judgement of the
     whole feed, then persons, customers and employees appended together."""
-    checked = signup_checks(t, signups, now).cache()
+    checked = cut_lineage(signup_checks(t, signups, now), "judged")
     issued = issued_keys(t, issued)
     last_p, last_c, last_e = issued["person"], issued["customer_role"], issued["employee_role"]
     base, top = key_span(checked)
@@ -327,7 +327,7 @@ def grant_checks(t: Tables, grants: DataFrame, now: str = schema.DEFAULT_NOW) ->
 def add_roles(
     t: Tables, grants: DataFrame, now: str = schema.DEFAULT_NOW, issued: dict[str, int] | None = None
 ) -> Outcome:
-    checked = grant_checks(t, grants, now).cache()
+    checked = cut_lineage(grant_checks(t, grants, now), "judged")
     issued = issued_keys(t, issued)
     last_c, last_e = issued["customer_role"], issued["employee_role"]
     base, top = key_span(checked)
@@ -488,7 +488,7 @@ def update_persons(
     naming it; ``last_modified`` becomes ``now`` (or, for a stream, the latest
     arrival time among the person's applied patches) even if nothing changed.
     """
-    judged = patch_checks(t, patches).cache()
+    judged = cut_lineage(patch_checks(t, patches), "judged")
     applied = judged.where(F.col("status") == APPLIED)
     stamp = F.col("received_at") if stamp_with_arrival else timestamp_ntz(now)
     changes = patched_columns(applied, stamp).withColumn("_patched", F.lit(True))
@@ -655,7 +655,6 @@ def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
     open_ = pending.where(F.col("_held").isNull()).select("seq", "person_id", "new_person_id")
     decided = []
     spark = rekeys.sparkSession
-    empty = spark.createDataFrame([], "seq long, person_id long, new_person_id long, rule string")
     applied_all = spark.createDataFrame([], "seq long, person_id long, new_person_id long")
     open_ = cut_lineage(open_, "rekey")
     sizes = open_.agg(F.count(F.lit(1)), F.countDistinct("person_id"), F.countDistinct("new_person_id")).first()
@@ -675,8 +674,7 @@ def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
             .join(w_key, "new_person_id", "left")
         )
         lost = rest.where(F.col("_wseq_p").isNotNull() | F.col("_wseq_k").isNotNull()).select(
-            "seq", "person_id", "new_person_id",
-            F.when(F.col("_wseq_p").isNotNull(), F.lit("conflict")).otherwise(F.lit("unique")).alias("rule"),
+            "seq", "person_id", "new_person_id"
         )
         decided.append(cut_lineage(lost, "rekey"))
         applied_all = applied_all.unionByName(winners.select("seq", "person_id", "new_person_id"))
@@ -686,18 +684,14 @@ def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
         )
     applied_all = cut_lineage(applied_all, "rekey")
     first_move = applied_all.select("person_id", F.col("seq").alias("_moved_at"))
-    stored_key = (
-        pending.where(F.col("_held"))
-        .join(first_move, "person_id", "left")
-        .select(
-            "seq", "person_id", "new_person_id",
-            F.when(F.col("_moved_at") < F.col("seq"), F.lit("conflict")).otherwise(F.lit("unique")).alias("rule"),
-        )
-    )
-    rejected = empty
+    # Why a request lost is known only now: a later round may have applied an
+    # earlier move of the same person.
+    lost_all = pending.where(F.col("_held")).select("seq", "person_id", "new_person_id")
     for part in decided:
-        rejected = rejected.unionByName(part)
-    rejected = rejected.unionByName(stored_key)
+        lost_all = lost_all.unionByName(part)
+    rejected = lost_all.join(first_move, "person_id", "left").select(
+        "seq", F.when(F.col("_moved_at") < F.col("seq"), F.lit("conflict")).otherwise(F.lit("unique")).alias("rule")
+    )
     result = (
         base.select("seq", "person_id", "new_person_id", "_known")
         .join(rejected.select("seq", "rule"), "seq", "left")
@@ -721,7 +715,7 @@ def rekey_persons(
     t: Tables, rekeys: DataFrame, now: str = schema.DEFAULT_NOW, issued: dict[str, int] | None = None
 ) -> Outcome:
     """Move persons to new keys, carrying the key into both role tables."""
-    outcomes = rekey_decisions(t, rekeys).cache()
+    outcomes = cut_lineage(rekey_decisions(t, rekeys), "judged")
     moves = outcomes.where(F.col("status") == APPLIED).select("person_id", "new_person_id")
     now_col = timestamp_ntz(now)
     persons = t.person.join(moves, "person_id", "left").select(

@@ -7,6 +7,9 @@ Counts are taken from the written files, so they describe what was stored.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,8 +84,14 @@ def load_clean_rows(spark: SparkSession, root: str, now: str = schema.DEFAULT_NO
 
 
 def materialize_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store full customer and employee records as wide tables, rewritten in full."""
-    store = Store(out or job_dir(spark, "materialize_views"))
+    """Store full customer and employee records as wide tables, rewritten in full.
+
+    Each run writes a version of its own below ``out`` and then names it in the
+    ``versions`` table, so readers see the last complete refresh (``stored_view``).
+    """
+    out = out or job_dir(spark, "materialize_views")
+    version = uuid.uuid4().hex
+    store = Store(f"{out}/{version}")
     t = read_tables(spark, root)
     rows = []
     for name, view in (
@@ -90,9 +99,17 @@ def materialize_views(spark: SparkSession, root: str, out: str | None = None) ->
         ("employee_complete", records.employee_complete(t)),
     ):
         rows.append((name, store.write(spark, name, view).count()))
+    entry = spark.createDataFrame([(version, time.time_ns())], "version string, written bigint")
+    entry.write.mode("append").parquet(f"{out}/versions")
     return spark.createDataFrame(rows, "view_name string, row_count bigint")
 
 
+def stored_view(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A stored wide table as of its last complete refresh."""
+    last = spark.read.parquet(f"{out}/versions").agg(F.max_by("version", "written")).first()[0]
+    return spark.read.parquet(f"{out}/{last}/{name}")
+
+
 def _legacy(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "legacy_customers"), read_table(spark, root, "legacy_employees")
 

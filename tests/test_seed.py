@@ -12,32 +12,33 @@ from rolebook import schema
 from rolebook.operators import records, roles, summaries
 from rolebook.sources.tables import Tables
 
+# Made-up people.
 NAMES = [
-    "John Smith", "Emily Johnson", "Michael Brown", "Sarah Davis", "David Wilson",
-    "Jennifer Martinez", "Robert Anderson", "Lisa Taylor", "James Thomas", "Mary Garcia",
+    "Orla Fenn", "Bram Okoye", "Tilde Quist", "Ruben Sato", "Anouk Vale",
+    "Imre Novak", "Sefa Lindqvist", "Noor Haddad", "Kofi Brandt", "Pia Moreau",
 ]
-TYPES = ["Customer", "Employee", "Both", "Customer", "Employee", "Customer", "Employee", "Both", "Customer", "Employee"]
+TYPES = ["Employee", "Customer", "Both", "Employee", "Customer", "Customer", "Employee", "Both", "Employee", "Customer"]
 T0 = dt.datetime(2024, 1, 1)
 
 
 @pytest.fixture(scope="module")
 def seed(spark):
     persons = [
-        (i + 1, n, f"{i + 1} Main St", f"555-01{i + 1:02d}", n.lower().replace(" ", ".") + "@email.com", TYPES[i], T0, T0)
+        (i + 1, n, f"Lane {i + 1}", f"0700-{i + 1:03d}", n.lower().replace(" ", ".") + "@mail.example", TYPES[i], T0, T0)
         for i, n in enumerate(NAMES)
     ]
+    since, hired = dt.date(2024, 2, 3), dt.date(2019, 5, 6)
     customers = [
-        (1, 1, 1500, dt.date(2024, 1, 1), "Gold"), (2, 3, 2500, dt.date(2024, 1, 1), "Platinum"),
-        (3, 4, 800, dt.date(2024, 1, 1), "Silver"), (4, 6, 450, dt.date(2024, 1, 1), "Bronze"),
-        (5, 8, 3200, dt.date(2024, 1, 1), "Platinum"), (6, 9, 1200, dt.date(2024, 1, 1), "Gold"),
+        (1, 2, 640, since, "Silver"), (2, 3, 2210, since, "Platinum"), (3, 5, 1310, since, "Gold"),
+        (4, 6, 90, since, "Bronze"), (5, 8, 1875, since, "Gold"), (6, 10, 3050, since, "Platinum"),
     ]
     employees = [
-        (1, 2, Decimal("75000.00"), "Engineering", dt.date(2020, 1, 1), "Engineer", None),
-        (2, 3, Decimal("95000.00"), "Sales", dt.date(2020, 1, 1), "Lead", None),
-        (3, 5, Decimal("68000.00"), "Engineering", dt.date(2020, 1, 1), "Engineer", None),
-        (4, 7, Decimal("82000.00"), "Marketing", dt.date(2020, 1, 1), "Analyst", None),
-        (5, 8, Decimal("110000.00"), "Engineering", dt.date(2020, 1, 1), "Lead", None),
-        (6, 10, Decimal("72000.00"), "HR", dt.date(2020, 1, 1), "Partner", None),
+        (1, 1, Decimal("51200.00"), "Finance", hired, "Clerk", None),
+        (2, 3, Decimal("88400.00"), "Support", hired, "Head", None),
+        (3, 4, Decimal("47300.00"), "Finance", hired, "Clerk", None),
+        (4, 7, Decimal("60900.00"), "Legal", hired, "Counsel", None),
+        (5, 8, Decimal("97700.00"), "Finance", hired, "Head", None),
+        (6, 9, Decimal("58800.00"), "Design", hired, "Artist", None),
     ]
     return Tables.of(
         spark.createDataFrame(persons, schema.PERSON),
@@ -51,42 +52,42 @@ def ids(df, col="person_id"):
 
 
 def test_sorted_reads(seed):
-    assert ids(records.all_persons(seed)) == [5, 2, 9, 6, 1, 8, 10, 3, 7, 4]
-    assert ids(records.all_customers(seed)) == [9, 6, 1, 8, 3, 4]
-    assert ids(records.customers_by_tier(seed, "Gold")) == [1, 9]
-    assert ids(records.employees_by_department(seed, "Engineering")) == [5, 2, 8]
+    assert ids(records.all_persons(seed)) == [5, 2, 6, 9, 8, 1, 10, 4, 7, 3]
+    assert ids(records.all_customers(seed)) == [5, 2, 6, 8, 10, 3]
+    assert ids(records.customers_by_tier(seed, "Gold")) == [8, 5]
+    assert ids(records.employees_by_department(seed, "Finance")) == [8, 1, 4]
     assert [r["name"] for r in records.high_value_customers(seed, 1000).collect()] == [
-        "Lisa Taylor", "Michael Brown", "John Smith", "James Thomas"
+        "Pia Moreau", "Tilde Quist", "Noor Haddad", "Anouk Vale"
     ]
 
 
 def test_lookups(seed):
     row = records.customer_by_id(seed, [5]).collect()
-    assert [(r["person_id"], r["loyalty_points"], r["customer_tier"]) for r in row] == [(8, 3200, "Platinum")]
+    assert [(r["person_id"], r["loyalty_points"], r["customer_tier"]) for r in row] == [(8, 1875, "Gold")]
     assert len(records.customer_by_id(seed, [5]).columns) == 9
     row = records.employee_by_id(seed, [3]).collect()
-    assert [(r["person_id"], r["manager_name"]) for r in row] == [(5, None)]
+    assert [(r["person_id"], r["manager_name"]) for r in row] == [(4, None)]
     assert records.person_by_id(seed, [None, 999]).count() == 0
-    assert ids(records.customer_by_email(seed, ["lisa.taylor@email.com", "LISA.TAYLOR@email.com"])) == [8]
+    assert ids(records.customer_by_email(seed, ["noor.haddad@mail.example", "NOOR.HADDAD@mail.example"])) == [8]
 
 
 def test_statistics(seed):
     rows = summaries.department_statistics(seed).collect()
-    assert [r["department"] for r in rows] == ["Sales", "Engineering", "Marketing", "HR"]
-    eng = rows[1]
-    assert (eng["employee_count"], round(eng["avg_salary"], 6)) == (3, 84333.333333)
-    assert (eng["min_salary"], eng["max_salary"], eng["total_salary"]) == (
-        Decimal("68000.00"), Decimal("110000.00"), Decimal("253000.00")
+    assert [r["department"] for r in rows] == ["Support", "Finance", "Legal", "Design"]
+    finance = rows[1]
+    assert (finance["employee_count"], round(finance["avg_salary"], 6)) == (3, 65400)
+    assert (finance["min_salary"], finance["max_salary"], finance["total_salary"]) == (
+        Decimal("47300.00"), Decimal("97700.00"), Decimal("196200.00")
     )
-    assert [r["department"] for r in summaries.departments(seed).collect()] == ["Engineering", "HR", "Marketing", "Sales"]
+    assert [r["department"] for r in summaries.departments(seed).collect()] == ["Design", "Finance", "Legal", "Support"]
 
 
 def test_sets(seed):
     contacts = roles.all_contacts(seed).collect()
     assert len(contacts) == 12
     assert sorted(ids(roles.both_roles(seed))) == [3, 8]
-    assert sorted(ids(roles.customers_only(seed))) == [1, 4, 6, 9]
-    assert sorted(ids(roles.employees_only(seed))) == [2, 5, 7, 10]
+    assert sorted(ids(roles.customers_only(seed))) == [2, 5, 6, 10]
+    assert sorted(ids(roles.employees_only(seed))) == [1, 4, 7, 9]
     assert sorted(ids(roles.unique_contacts(seed))) == list(range(1, 11))
     assert roles.persons_without_role(seed).count() == 0
 
@@ -112,20 +113,20 @@ def test_selection_edges(spark, seed):
 def test_manager_name_from_other_department(spark, seed):
     emp = seed.employee.where("employee_id != 3").unionByName(
         spark.createDataFrame(
-            [(3, 5, Decimal("68000.00"), "Engineering", dt.date(2020, 1, 1), "Engineer", 4),
-             (7, 6, Decimal("1.00"), "Engineering", None, None, 7)],
+            [(3, 5, Decimal("47300.00"), "Finance", None, "Clerk", 4),
+             (7, 6, Decimal("1.00"), "Finance", None, None, 7)],
             schema.EMPLOYEE,
         )
     )
     t = Tables.of(seed.person, seed.customer, emp)
-    names = {r["employee_id"]: r["manager_name"] for r in records.employees_by_department(t, "Engineering").collect()}
-    assert names[3] == "Robert Anderson"
-    assert names[7] == "Jennifer Martinez"
+    names = {r["employee_id"]: r["manager_name"] for r in records.employees_by_department(t, "Finance").collect()}
+    assert names[3] == "Sefa Lindqvist"
+    assert names[7] == "Imre Novak"
 
 
 def test_department_without_salary_comes_first(spark, seed):
     emp = seed.employee.unionByName(
-        spark.createDataFrame([(9, 1, None, "Interns", None, None, None)], schema.EMPLOYEE)
+        spark.createDataFrame([(9, 2, None, "Interns", None, None, None)], schema.EMPLOYEE)
     )
     rows = summaries.department_statistics(Tables.of(seed.person, seed.customer, emp)).collect()
     assert rows[0]["department"] == "Interns" and rows[0]["employee_count"] == 1
