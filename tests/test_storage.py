@@ -70,7 +70,7 @@ def test_views_hold_the_query_rows(spark):
         "customer_complete": records.customer_complete(t).count(),
         "employee_complete": records.employee_complete(t).count(),
     }
-    stored = spark.read.parquet(f"{out}/customer_complete")
+    stored = storage.stored_view(spark, out, "customer_complete")
     assert stored.exceptAll(records.customer_complete(t)).count() == 0
 
 
