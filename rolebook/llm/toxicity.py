@@ -30,7 +30,8 @@ from rolebook.llm.features import BITS, Rows, sample_rows, word_buckets
 
 #: Most toxic and most unlabelled documents that a model is fitted on.
 MAX_TOXIC, MAX_UNLABELLED = 4_000, 12_000
-#: A word is used if toxic documents hold it this many times as often as others.
+#: A word is used if toxic documents hold it this many times as often as all do, or 0.6 of
+#: the most that is possible where toxic text is common.
 LIFT = 6
 
 
@@ -59,7 +60,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     # Only words that toxic text favours can tell it from other text; a word in
     # one toxic document alone says nothing about others.
     seen, usual = (np.bincount(x.column, minlength=1 << BITS) for x in (p, u))
-    columns = np.flatnonzero((seen >= 2) & (seen / p.n > LIFT * usual / u.n))
+    columns = np.flatnonzero((seen >= 2) & (seen / p.n > min(LIFT, 0.6 / prior) * usual / u.n))
     p.only(columns)
     u.only(columns)
     size = len(columns)
