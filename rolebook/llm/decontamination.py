@@ -82,7 +82,8 @@ class ItemIndex:
             shingles = window_hashes(words, n)
             hit = self.flags[n][(shingles >> U64(44)).astype(np.int64)]
             at = np.flatnonzero(hit)
-            hit[at] = np.isin(shingles[at], known)
+            place = np.minimum(np.searchsorted(known, shingles[at]), len(known) - 1)
+            hit[at] = known[place] == shingles[at]
             at = np.flatnonzero(hit)
             if not len(at):
                 continue
