@@ -1,33 +1,21 @@
 """Exact order statistics per group, without sorting a whole group in one task.
 
-A value at zero-based position ``k`` of a group's sorted values is found in
-two passes:
-
-1. A mergeable quantile sketch (``percentile_approx``, map-side combined)
-   gives, per group, a bracket ``[low, high]`` of values around the wanted
-   fraction.  The sketch's rank error is at most ``n / accuracy``, and the
-   bracket is widened by three times that, so the exact answer lies inside.
-   Groups of at most ``3 * accuracy`` values use the whole group as bracket.
-2. Values below the bracket are only counted (a plain aggregate); values
-   inside it are counted per distinct value and ranked by one window per
-   group.  That window sees at most about ``6 n / accuracy`` rows (or the
-   whole of a small group), never a hot group's full list.
-
-When no group holds more than ``3 * accuracy`` values (one scalar check),
-every group is small and is ranked whole in one pass.
-
-The position's value is then read off the ranked bracket.
+Equal values of a group are counted together.  The counts are dealt to tasks by
+range of ``(group, value)``, so a large group spreads over many tasks in order of
+its values, and are written once.  The total of each task's share of a group then
+tells which share holds a wanted position, and only those shares are ranked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rank accuracy of the bracketing sketch.
-ACCURACY = 10000
+from rolebook.sources.store import cut_lineage
 
 
 def median_position_low(n: Column) -> Column:
@@ -43,112 +31,47 @@ def percent_position(n: Column, percent: int) -> Column:
     return F.floor((n * F.lit(percent)) / F.lit(100)).cast("long")
 
 
-def _bracket_values(data: DataFrame, group: Sequence[str], fractions: list[float], accuracy: int) -> DataFrame:
-    """Per group key ``_gk``: the group columns, ``n`` and, per fraction index
-    ``i``, the bracket ``_lo_i``, ``_hi_i``."""
-    wide = 3.0 / accuracy
-    probes = []
-    for f in fractions:
-        probes += [max(f - wide, 0.0), min(f + wide, 1.0)]
-    sketch = data.groupBy("_gk").agg(
-        *[F.first(g).alias(g) for g in group],
-        F.count("_v").alias("n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", probes, accuracy).alias("_q"),
-    )
-    small = F.col("n") <= F.lit(3 * accuracy)
-    cols = ["_gk", *group, "n"]
-    for i in range(len(fractions)):
-        cols.append(F.when(small, F.col("_min")).otherwise(F.col("_q")[2 * i]).alias(f"_lo_{i}"))
-        cols.append(F.when(small, F.col("_max")).otherwise(F.col("_q")[2 * i + 1]).alias(f"_hi_{i}"))
-    return sketch.select(*cols)
-
-
 def exact_quantiles(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    positions: dict[str, tuple[float, Callable[[Column], Column]]],
-    accuracy: int = ACCURACY,
+    df: DataFrame, group: Sequence[str], value: str, positions: dict[str, Callable[[Column], Column]]
 ) -> DataFrame:
     """Values at named positions per group (a null group key is a group).
 
-    ``positions`` maps an output name to ``(fraction, position)``, where
-    ``position`` is a function of the group size ``n`` giving a zero-based
-    position close to ``fraction * n`` (within one).  Positions with the same
-    fraction share one bracket and one ranking.  Groups without any non-null
+    ``positions`` maps an output name to a function of the group size that gives
+    a zero-based position among the sorted values.  Groups without any non-null
     value are absent.
     """
-    # A non-null key per group, so that null group values join like any other.
-    data = df.where(F.col(value).isNotNull()).select(
-        F.to_json(F.struct(*group)).alias("_gk"), *group, F.col(value).alias("_v")
+    counted = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*group, F.col(value).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    largest = data.groupBy("_gk").count().agg(F.max("count")).first()[0] or 0
-    if largest <= 3 * accuracy:
-        return _rank_whole_groups(data, group, positions)
-    fractions = sorted({frac for frac, _ in positions.values()})
-    brackets = _bracket_values(data, group, fractions, accuracy)
-    rows = data.select("_gk", "_v").join(brackets.drop(*group), "_gk")
-    result = brackets.select("_gk", *group)
-    ordered = Window.partitionBy("_gk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for i, frac in enumerate(fractions):
-        lo, hi = F.col(f"_lo_{i}"), F.col(f"_hi_{i}")
-        # One aggregation: a count of the values below the bracket (value key
-        # null) and a count per distinct value inside it.
-        counted = (
-            rows.where(F.col("_v") <= hi)
-            .groupBy("_gk", F.when(F.col("_v") >= lo, F.col("_v")).alias("_in"))
-            .agg(F.count(F.lit(1)).alias("_cnt"), F.first("n").alias("n"))
-        )
-        below = counted.where(F.col("_in").isNull()).select("_gk", F.col("_cnt").alias("_below"))
-        ranked = (
-            counted.where(F.col("_in").isNotNull())
-            .join(below, "_gk", "left")
-            .select(
-                "_gk", "_in", "n",
-                (F.coalesce("_below", F.lit(0)) + F.sum("_cnt").over(ordered.orderBy("_in")) - F.col("_cnt")).alias("_first"),
-                (F.coalesce("_below", F.lit(0)) + F.sum("_cnt").over(ordered.orderBy("_in"))).alias("_end"),
-            )
-        )
-        picks = []
-        for name, (f, position) in positions.items():
-            if f != frac:
-                continue
-            k = position(F.col("n"))
-            picks.append(F.max(F.when((F.col("_first") <= k) & (k < F.col("_end")), F.col("_in"))).alias(name))
-        result = result.join(ranked.groupBy("_gk").agg(*picks), "_gk", "left")
-    return result.drop("_gk")
-
-
-def _rank_whole_groups(
-    data: DataFrame, group: Sequence[str], positions: dict[str, tuple[float, Callable[[Column], Column]]]
-) -> DataFrame:
-    """The one-pass ranking, used when every group holds at most ``3 * accuracy``
-    values: counts per distinct value, ranked by one window per group."""
-    counted = data.groupBy("_gk", "_v").agg(F.count(F.lit(1)).alias("_cnt"), *[F.first(g).alias(g) for g in group])
-    upto = Window.partitionBy("_gk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("_gk")
-    ranked = counted.select(
-        "_gk", *group, "_v",
-        (F.sum("_cnt").over(upto) - F.col("_cnt")).alias("_first"),
-        F.sum("_cnt").over(upto).alias("_end"),
-        F.sum("_cnt").over(whole).alias("n"),
+    dealt = cut_lineage(counted.repartitionByRange(*group, "_v").withColumn("_task", F.spark_partition_id()), "ranges")
+
+    by_task = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = (
+        dealt.groupBy(*group, "_task").agg(F.sum("_cnt").alias("_size"))
+        .withColumn("_upto", F.sum("_size").over(by_task))
+        .withColumn("_n", F.sum("_size").over(Window.partitionBy(*group)))
+        .withColumn("_before", F.col("_upto") - F.col("_size"))
     )
-    picks = []
-    for name, (_, position) in positions.items():
-        k = position(F.col("n"))
-        picks.append(F.max(F.when((F.col("_first") <= k) & (k < F.col("_end")), F.col("_v"))).alias(name))
-    return ranked.groupBy("_gk", *group).agg(*picks).drop("_gk")
-
-
-def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median", accuracy: int = ACCURACY) -> DataFrame:
+    wanted = {name: position(F.col("_n")) for name, position in positions.items()}
+    holding = shares.where(reduce(or_, [(F.col("_before") <= k) & (k < F.col("_upto")) for k in wanted.values()]))
+
+    keys = [*group, "_task"]
+    holding = holding.select(*[F.col(c).alias(f"_of_{c}") for c in keys], "_before", "_n")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys])
+    by_value = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = dealt.join(holding, same).withColumn("_end", F.col("_before") + F.sum("_cnt").over(by_value))
+    found = [
+        F.max(F.when((F.col("_end") - F.col("_cnt") <= k) & (k < F.col("_end")), F.col("_v"))).alias(name)
+        for name, k in wanted.items()
+    ]
+    return ranked.groupBy(*group).agg(*found)
+
+
+def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """The middle value per group, or the mean of the two middle values, as double."""
-    q = exact_quantiles(
-        df, group, value,
-        {"_lo": (0.5, median_position_low), "_hi": (0.5, median_position_high)},
-        accuracy,
-    )
+    q = exact_quantiles(df, group, value, {"_lo": median_position_low, "_hi": median_position_high})
     return q.select(
         *group,
         ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out),

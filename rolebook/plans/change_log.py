@@ -1,15 +1,18 @@
 """Apply all six change feeds to the stored tables as a sequence of batches.
 
-The feeds share one call order, ``seq``.  The seq range of all feeds is cut
-into ``batches`` equal slices; each slice is applied as one batch, its jobs in
+The feeds share one call order, ``seq``.  The seq range of all rows that wait to
+be applied is cut into equal slices; each slice is applied as one batch, its jobs in
 a fixed order (new persons, customers and employees, role grants, patches,
 loyalty changes, removals, rekeys), every job seeing the tables left by the
 previous one.  Each step's outcomes are written under
 ``steps/batch=<i>/attempt=<id>``.  After each batch the three tables and the key counters are
-written to a new folder ``state/batch=<i>/attempt=<id>``, and then a one-row
+written to a new folder ``state/batch=<i>/attempt=<id>``, with the ``seq`` of every feed row
+the batch took, and then a one-row
 report naming that folder to ``report/batch=<i>/attempt=<id>``; a committed
 report marks the batch as done.  Run again with the same ``out`` folder, the
-job skips the batches already done and continues from the last saved state.
+job continues from the last saved state with the feed rows that no finished batch
+took, whether they are new or of a lower ``seq`` but arrived late.  A late row is
+judged against the tables as they are when it is applied.
 An interrupted batch is simply redone in a fresh attempt folder, so nothing
 is ever overwritten or removed.
 """
@@ -17,6 +20,7 @@ is ever overwritten or removed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,30 +55,37 @@ def _cut_some(*frames: DataFrame) -> list[DataFrame]:
 def apply_change_log(
     spark: SparkSession, root: str, batches: int = 2, now: str = schema.DEFAULT_NOW, out: str | None = None
 ) -> DataFrame:
-    """One report row per batch: its seq range, rows applied per feed, table sizes."""
+    """One report row per batch: its seq range, rows applied per feed, table sizes.
+
+    A first run makes ``batches`` batches, a resumed one those still missing, and
+    at least one if any feed row waits.
+    """
     store = Store(out or job_dir(spark, "apply_change_log"))
+    done = _done_reports(spark, store)
     feeds = {n: read_feed(spark, root, n) for n in FEEDS}
+    if done:
+        taken = spark.read.parquet(*[store.path(f"{state}/taken") for state in done.values()])
+        feeds = {n: f.join(taken.where(F.col("feed") == n).select("seq"), "seq", "left_anti") for n, f in feeds.items()}
     spans = [f.agg(F.min("seq"), F.max("seq")).first() for f in feeds.values()]
     lows = [s[0] for s in spans if s[0] is not None]
     highs = [s[1] for s in spans if s[1] is not None]
     if not lows:
-        return spark.createDataFrame([], REPORT)
+        return _reports(spark, store).dropDuplicates(["batch"])
     lo, hi = min(lows), max(highs)
-    width = -(-(hi - lo + 1) // batches)
+    start = max(done, default=-1) + 1
+    slices = max(1, batches - start)
+    width = -(-(hi - lo + 1) // slices)
 
     t = read_tables(spark, root)
     issued = changes.issued_keys(t)
-    done = _done_reports(spark, store)
-    start = 0
-    while start < batches and start in done:
-        start += 1
     if start:
         state = done[start - 1]
         t = Tables(*(store.read(spark, f"{state}/{n}") for n in ("person", "customer_role", "employee_role")))
         issued = {r["table_name"]: r["last_key"] for r in store.read(spark, f"{state}/key_counters").collect()}
 
-    for b in range(start, batches):
-        s_from, s_to = lo + b * width, min(hi, lo + (b + 1) * width - 1)
+    for b in range(start, start + slices):
+        s_from = lo + (b - start) * width
+        s_to = min(hi, s_from + width - 1)
         part = {n: f.where(F.col("seq").between(s_from, s_to)) for n, f in feeds.items()}
         steps = Store(store.path(f"steps/batch={b}/attempt={uuid.uuid4().hex[:12]}"))
         applied = {}
@@ -112,6 +123,7 @@ def apply_change_log(
             store.write(spark, f"{state}/employee_role", t.employee),
         )
         store.write(spark, f"{state}/key_counters", counters_frame(spark, issued))
+        store.write(spark, f"{state}/taken", reduce(DataFrame.unionByName, [f.select(F.lit(n).alias("feed"), "seq") for n, f in part.items()]))
         row = (
             b, s_from, s_to, signups_applied, grants_applied, patches_applied, changes_applied,
             removals_applied, rekeys_applied, t.person.count(), t.customer.count(), t.employee.count(), state,

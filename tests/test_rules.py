@@ -100,8 +100,7 @@ def test_hot_customers_bounds(spark):
 
 
 def test_exact_quantiles_on_large_groups(spark):
-    """Groups far above the sketch's exact range: brackets must still contain the
-    exact order statistics (a small accuracy makes the groups large for it)."""
+    """Groups that spread over several tasks, with many equal values, and a null group."""
     import random
 
     from rolebook.functions import stats
@@ -115,11 +114,10 @@ def test_exact_quantiles_on_large_groups(spark):
         for r in stats.exact_quantiles(
             df, ["g"], "v",
             {
-                "lo": (0.5, stats.median_position_low),
-                "hi": (0.5, stats.median_position_high),
-                "p95": (0.95, lambda n: stats.percent_position(n, 95)),
+                "lo": stats.median_position_low,
+                "hi": stats.median_position_high,
+                "p95": lambda n: stats.percent_position(n, 95),
             },
-            accuracy=100,
         ).collect()
     }
     for g in ("a", "b", None):
