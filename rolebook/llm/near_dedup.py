@@ -78,15 +78,25 @@ class Block:
         order = np.argsort(shingle, kind="stable")
         self.shingle, self.count = shingle[order], np.concatenate([c for _, c in lists])[order]
         self.owner = np.repeat(np.arange(len(lists)), [len(s) for s, _ in lists])[order]
+        #: Lists that links reported so far connect have the same number.
+        self.part = np.arange(len(lists))
+
+    def links(self, node: int, packed: bytes, threshold: float) -> np.ndarray:
+        """Ids of similar lists, one for each part that is not yet connected with ``node``."""
+        near = self.similar(packed, threshold)
+        own = np.unique(self.part[self.ids == node])
+        parts, first = np.unique(self.part[near], return_index=True)
+        self.part[np.isin(self.part, np.concatenate([own, parts]))] = min([*own, *parts], default=0)
+        return self.ids[near[first[~np.isin(parts, own)]]]
 
     def similar(self, packed: bytes, threshold: float) -> np.ndarray:
-        """Ids of the lists that are at least ``threshold`` similar to this one."""
+        """Positions of the lists that are at least ``threshold`` similar to this one."""
         own, count = np.unique(np.frombuffer(packed, np.uint32), return_counts=True)
         start, end = np.searchsorted(self.shingle, own), np.searchsorted(self.shingle, own, "right")
         n = end - start
         at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
         shared = np.bincount(self.owner[at], np.minimum(self.count[at], np.repeat(count, n)), len(self.ids))
-        return self.ids[shared >= threshold * (self.totals + count.sum() - shared) - 1e-9]
+        return np.flatnonzero(shared >= threshold * (self.totals + count.sum() - shared) - 1e-9)
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -122,7 +132,11 @@ def _sorted_shingles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a, b`` among rows of a document ``node, shingles`` and a block of others."""
+    """Links ``a, b`` that connect each document ``node, shingles`` with the similar ones of a block.
+
+    While rows of one block follow each other, what its links connect already is not
+    linked again.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, block = None, None
@@ -133,7 +147,7 @@ def _linked(pairs: DataFrame, threshold: float) -> DataFrame:
                     others = batch.column(3)[i].values
                     name, block = this, Block(others.field(0).to_pylist(), others.field(1).to_pylist())
                 node = batch.column(0)[i].as_py()
-                found += [(node, int(b)) for b in block.similar(batch.column(1)[i].as_py(), threshold) if b != node]
+                found += [(node, int(b)) for b in block.links(node, batch.column(1)[i].as_py(), threshold)]
             a, b = zip(*found) if found else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
