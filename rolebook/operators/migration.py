@@ -20,6 +20,8 @@ from rolebook.functions.rules import timestamp_ntz
 from rolebook.sources.tables import Tables
 
 CONTACT = ("name", "address", "phone")
+CUSTOMER_TEXT = (*CONTACT, "email", "customer_tier")
+EMPLOYEE_TEXT = (*CONTACT, "email", "department", "position")
 
 
 @dataclass(frozen=True)
@@ -105,6 +107,54 @@ def migration_conflicts(customers: DataFrame, employees: DataFrame) -> DataFrame
     return _conflicts(pairs)
 
 
+def shared_attributes(customers: DataFrame, employees: DataFrame) -> DataFrame:
+    """How many values each text column of one flat table shares with each of the other.
+
+    Every value is grouped once, with the columns it occurs in; values compare exactly.
+    """
+    sides = {"c": (customers, CUSTOMER_TEXT), "e": (employees, EMPLOYEE_TEXT)}
+    values = [
+        df.select(F.explode(F.array(*[F.struct(F.lit(f"{side}_{c}").alias("place"), F.col(c).alias("value")) for c in columns])).alias("x")).select("x.*")
+        for side, (df, columns) in sides.items()
+    ]
+    places = [f"{side}_{c}" for side, (_, columns) in sides.items() for c in columns]
+    held = values[0].unionByName(values[1]).where(F.col("value").isNotNull()).groupBy("value").agg(
+        *[F.bool_or(F.col("place") == p).alias(p) for p in places]
+    )
+    pairs = [(c, e) for c in CUSTOMER_TEXT for e in EMPLOYEE_TEXT]
+    counts = held.agg(
+        *[F.count_if(F.col(p)).alias(p) for p in places],
+        *[F.count_if(F.col(f"c_{c}") & F.col(f"e_{e}")).alias(f"{c}_{e}") for c, e in pairs],
+    )
+    rows = [
+        F.struct(
+            F.lit(c).alias("customer_column"), F.lit(e).alias("employee_column"), F.col(f"c_{c}").alias("customer_values"),
+            F.col(f"e_{e}").alias("employee_values"), F.col(f"{c}_{e}").alias("common_values"),
+        )
+        for c, e in pairs
+    ]
+    smaller = F.least("customer_values", "employee_values")
+    return counts.select(F.inline(F.array(*rows))).withColumn("overlap", F.when(smaller > 0, F.col("common_values") / smaller))
+
+
+def supertype_savings(customers: DataFrame, employees: DataFrame) -> DataFrame:
+    """Contact values and bytes in the accepted flat rows, and in the person rows made of them."""
+    pairs, *_ = _matched(customers, employees)
+    pairs = pairs.withColumns({f"{side}_email": F.when(F.col(key).isNotNull(), F.col("email")) for side, key in (("c", "customer_id"), ("e", "employee_id"))})
+    sums = []
+    for x in (*CONTACT, "email"):
+        c, e = F.col(f"c_{x}"), F.col(f"e_{x}")
+        size = [F.coalesce(F.sum(F.octet_length(v)), F.lit(0)) for v in (c, e, F.coalesce(c, e))]
+        sums.append(
+            F.struct(
+                F.lit(x).alias("column_name"), (F.count(c) + F.count(e)).alias("flat_values"), F.count(F.coalesce(c, e)).alias("model_values"),
+                (size[0] + size[1]).alias("flat_bytes"), size[2].alias("model_bytes"),
+            )
+        )
+    rows = pairs.agg(F.array(*sums).alias("rows")).select(F.inline("rows"))
+    return rows.withColumn("saved_share", F.when(F.col("flat_bytes") > 0, 1 - F.col("model_bytes") / F.col("flat_bytes")))
+
+
 def migration_roundtrip(customers: DataFrame, employees: DataFrame, migrated: Migration) -> DataFrame:
     """Contact values of accepted legacy rows that the migrated model does not give back.
 
@@ -180,3 +230,25 @@ SELECT source, legacy_id, column_name, original_value, rebuilt_value FROM (
     UNION ALL SELECT 'employee', employee_id, 'phone', e_phone, coalesce(c_phone, e_phone) FROM pairs WHERE employee_id IS NOT NULL
 ) WHERE original_value IS DISTINCT FROM rebuilt_value
 """
+
+SHARED_ATTRIBUTES_SQL = " UNION ALL ".join(
+    f"""
+SELECT *, CASE WHEN least(customer_values, employee_values) > 0 THEN common_values / least(customer_values, employee_values) END AS overlap
+FROM (SELECT '{c}' AS customer_column, '{e}' AS employee_column,
+    (SELECT count(DISTINCT {c}) FROM legacy_customers) AS customer_values,
+    (SELECT count(DISTINCT {e}) FROM legacy_employees) AS employee_values,
+    (SELECT count(DISTINCT {c}) FROM legacy_customers WHERE {c} IN (SELECT {e} FROM legacy_employees)) AS common_values)"""
+    for c in CUSTOMER_TEXT
+    for e in EMPLOYEE_TEXT
+)
+
+SUPERTYPE_SAVINGS_SQL = f"""
+WITH {_ACCEPT.format(t='legacy_customers')}, {_ACCEPT.format(t='legacy_employees')},
+flat AS (SELECT {', '.join(CONTACT)}, email FROM legacy_customers_ok UNION ALL SELECT {', '.join(CONTACT)}, email FROM legacy_employees_ok),
+model AS ({EXTRACT_SUPERTYPE_SQL})
+SELECT *, CASE WHEN flat_bytes > 0 THEN 1 - model_bytes / flat_bytes END AS saved_share FROM (""" + " UNION ALL ".join(
+    f"""
+SELECT '{x}' AS column_name, (SELECT count({x}) FROM flat) AS flat_values, (SELECT count({x}) FROM model) AS model_values,
+    (SELECT coalesce(sum(strlen({x})), 0)::BIGINT FROM flat) AS flat_bytes, (SELECT coalesce(sum(strlen({x})), 0)::BIGINT FROM model) AS model_bytes"""
+    for x in (*CONTACT, "email")
+) + ")\n"

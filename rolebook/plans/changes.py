@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolebook import schema
-from rolebook.operators import changes
-from rolebook.sources.store import Store, counters_frame, job_dir
+from rolebook.operators import changes, loyalty, versions
+from rolebook.sources.store import Store, counters_frame, cut_lineage, job_dir
 from rolebook.sources.tables import read_feed, read_table, read_tables
 
 TABLE_NAMES = ("person", "customer_role", "employee_role")
@@ -107,6 +107,25 @@ def loyalty_sum_mismatch(spark: SparkSession, root: str, out: str | None = None)
     return changes.loyalty_sum_mismatch(t, folded)
 
 
+def tier_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose stored tier is not the one that their balance after all changes earns."""
+    return loyalty.tier_drift(loyalty_balances(spark, root))
+
+
+def loyalty_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and month: points earned and redeemed, refused changes, closing balance."""
+    t = read_tables(spark, root)
+    feed = read_table(spark, root, "loyalty_adjustments")
+    return loyalty.monthly_statements(t, cut_lineage(changes.fold_loyalty(t, feed), "statements"), feed)
+
+
+def person_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the persons that the patch feed changes, with the patches between them."""
+    t = read_tables(spark, root)
+    judged = changes.patch_checks(t, read_feed(spark, root, "person_patches"))
+    return versions.person_versions(t, cut_lineage(judged, "judged"))
+
+
 def delete_persons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Remove persons with their role rows and clear their reports' manager."""
     t = read_tables(spark, root)

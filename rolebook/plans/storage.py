@@ -132,3 +132,13 @@ def migration_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def migration_roundtrip(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW) -> DataFrame:
     customers, employees = _legacy(spark, root)
     return migration.migration_roundtrip(customers, employees, migration.extract_supertype(customers, employees, now))
+
+
+def shared_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Which attributes the two flat tables have in common, by the values they hold."""
+    return migration.shared_attributes(*_legacy(spark, root))
+
+
+def supertype_savings(spark: SparkSession, root: str) -> DataFrame:
+    """How much contact data the shared person table saves against the flat tables."""
+    return migration.supertype_savings(*_legacy(spark, root))
