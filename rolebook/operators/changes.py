@@ -10,8 +10,8 @@ Scale notes.  Conflicts inside a batch ("a lower-seq row already took this
 email") are settled by aggregating first (the lowest passing ``seq`` per
 value, map-side combined) and then joining on the pair ``(value, seq)``,
 which is unique, so no hot value funnels its rows into one task.  New keys
-are ``last_key + (seq - first_seq + 1)``: distinct, increasing with ``seq``,
-computed per row with no shuffle and no global numbering.
+count up by one from the last key issued, in ``seq`` order; rows are numbered
+range by range (``functions.numbering``), so no task sees them all.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rolebook import schema
 from rolebook.functions import folds, rules
+from rolebook.functions.numbering import numbered
 from rolebook.functions.rules import timestamp_ntz
 from rolebook.operators.records import PERSON_ROW
 from rolebook.sources.store import cut_lineage
@@ -41,17 +42,6 @@ class Outcome:
     counters: dict[str, int]
 
 
-def new_key(last: int, base: int) -> Column:
-    """Key of a new row: above ``last``, distinct and increasing with ``seq``."""
-    return F.lit(int(last)) + (F.col("seq") - F.lit(int(base)) + F.lit(1))
-
-
-def key_span(batch: DataFrame) -> tuple[int, int]:
-    """Lowest and highest ``seq`` of a batch (0, -1 when empty)."""
-    lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
-    return (int(lo), int(hi)) if lo is not None else (0, -1)
-
-
 # ---------------------------------------------------------------------------
 # Role values with defaults
 
@@ -180,14 +170,9 @@ def insert_signups(
     mine = checked.where(F.col("kind") == kind)
     issued = issued_keys(t, issued)
     last_p, last_c, last_e = issued["person"], issued["customer_role"], issued["employee_role"]
-    base, top = key_span(mine)
     ok = F.col("status") == APPLIED
-    keyed = mine.withColumns(
-        {
-            "person_id": F.when(ok, new_key(last_p, base)),
-            "customer_id": F.when(ok & (F.lit(kind) == "customer"), new_key(last_c, base)),
-            "employee_id": F.when(ok & (F.lit(kind) == "employee"), new_key(last_e, base)),
-        }
+    keyed = numbered(mine, {"_n": ok}).withColumns(
+        {"person_id": last_p + F.col("_n"), "customer_id": last_c + F.col("_n"), "employee_id": last_e + F.col("_n")}
     )
     now_col = timestamp_ntz(now)
     added = keyed.where(ok)
@@ -198,15 +183,15 @@ def insert_signups(
         )
     )
     customers, employees = t.customer, t.employee
-    span = top - base + 1 if top >= base else 0
-    counters = {"person": last_p + span, "customer_role": last_c, "employee_role": last_e}
+    new = mine.where(ok).count()
+    counters = {"person": last_p + new, "customer_role": last_c, "employee_role": last_e}
     if kind == "customer":
         customers = customers.unionByName(added.select(*schema.CUSTOMER_COLUMNS))
-        counters["customer_role"] = last_c + span
+        counters["customer_role"] = last_c + new
         cols = ["person_id", "customer_id", "loyalty_points", "customer_tier", "registration_date"]
     elif kind == "employee":
         employees = employees.unionByName(added.select(*schema.EMPLOYEE_COLUMNS))
-        counters["employee_role"] = last_e + span
+        counters["employee_role"] = last_e + new
         cols = ["person_id", "employee_id", "hire_date", "manager_id"]
     else:
         cols = ["person_id"]
@@ -237,6 +222,20 @@ def issued_keys(t: Tables, issued: dict[str, int] | None = None) -> dict[str, in
     return issued
 
 
+def with_signup_keys(checked: DataFrame, issued: dict[str, int]) -> DataFrame:
+    """Judged signups of all kinds with the keys issued to the accepted ones."""
+    ok = F.col("status") == APPLIED
+    groups = {"person_id": ok, "customer_id": ok & (F.col("kind") == "customer"), "employee_id": ok & (F.col("kind") == "employee")}
+    last = dict(zip(groups, (issued["person"], issued["customer_role"], issued["employee_role"])))
+    return numbered(checked, groups).withColumns({key: F.col(key) + last[key] for key in groups})
+
+
+def _counted_up(issued: dict[str, int], added: DataFrame, groups: dict[str, Column]) -> dict[str, int]:
+    """The last key of each table after one more for every added row of its group."""
+    new = added.agg(*[F.count_if(rows).alias(name) for name, rows in groups.items()]).first()
+    return issued | {name: issued[name] + new[name] for name in groups}
+
+
 def insert_all_signups(
     t: Tables, signups: DataFrame, now: str = schema.DEFAULT_NOW, issued: dict[str, int] | None = None
 ) -> Outcome:
@@ -244,16 +243,8 @@ def insert_all_signups(
     whole feed, then persons, customers and employees appended together."""
     checked = cut_lineage(signup_checks(t, signups, now), "judged")
     issued = issued_keys(t, issued)
-    last_p, last_c, last_e = issued["person"], issued["customer_role"], issued["employee_role"]
-    base, top = key_span(checked)
+    keyed = with_signup_keys(checked, issued)
     ok = F.col("status") == APPLIED
-    keyed = checked.withColumns(
-        {
-            "person_id": F.when(ok, new_key(last_p, base)),
-            "customer_id": F.when(ok & (F.col("kind") == "customer"), new_key(last_c, base)),
-            "employee_id": F.when(ok & (F.col("kind") == "employee"), new_key(last_e, base)),
-        }
-    )
     now_col = timestamp_ntz(now)
     added = keyed.where(ok)
     persons = t.person.unionByName(
@@ -264,8 +255,7 @@ def insert_all_signups(
     )
     customers = t.customer.unionByName(added.where(F.col("kind") == "customer").select(*schema.CUSTOMER_COLUMNS))
     employees = t.employee.unionByName(added.where(F.col("kind") == "employee").select(*schema.EMPLOYEE_COLUMNS))
-    span = top - base + 1 if top >= base else 0
-    counters = {"person": last_p + span, "customer_role": last_c + span, "employee_role": last_e + span}
+    counters = _counted_up(issued, added, {"person": F.lit(True), "customer_role": F.col("kind") == "customer", "employee_role": F.col("kind") == "employee"})
     outcomes = keyed.select(
         "seq", "kind", "status", "rule",
         F.col("person_id"), F.coalesce("customer_id", "employee_id").alias("role_key"),
@@ -329,23 +319,18 @@ def add_roles(
 ) -> Outcome:
     checked = cut_lineage(grant_checks(t, grants, now), "judged")
     issued = issued_keys(t, issued)
-    last_c, last_e = issued["customer_role"], issued["employee_role"]
-    base, top = key_span(checked)
     ok = F.col("status") == APPLIED
-    keyed = checked.withColumns(
-        {
-            "customer_id": F.when(ok & (F.col("role") == "customer"), new_key(last_c, base)),
-            "employee_id": F.when(ok & (F.col("role") == "employee"), new_key(last_e, base)),
-        }
+    groups = {"customer_id": ok & (F.col("role") == "customer"), "employee_id": ok & (F.col("role") == "employee")}
+    keyed = numbered(checked, groups).withColumns(
+        {"customer_id": F.col("customer_id") + issued["customer_role"], "employee_id": F.col("employee_id") + issued["employee_role"]}
     )
     customers = t.customer.unionByName(keyed.where(F.col("customer_id").isNotNull()).select(*schema.CUSTOMER_COLUMNS))
     employees = t.employee.unionByName(keyed.where(F.col("employee_id").isNotNull()).select(*schema.EMPLOYEE_COLUMNS))
-    span = top - base + 1 if top >= base else 0
     outcomes = keyed.select(
         "seq", "person_id", "role", "status", "rule",
         F.coalesce("customer_id", "employee_id").alias("role_key"),
     )
-    counters = {"person": issued["person"], "customer_role": last_c + span, "employee_role": last_e + span}
+    counters = _counted_up(issued, checked.where(ok), {"customer_role": F.col("role") == "customer", "employee_role": F.col("role") == "employee"})
     return Outcome(outcomes, Tables(t.person, customers, employees), counters)
 
 
@@ -839,7 +824,7 @@ NEW_PERSONS_SQL = f"""
 WITH {_SIGNUP_JUDGEMENT}
 SELECT seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status, rule,
        CASE WHEN rule IS NULL THEN
-           (SELECT coalesce(max(person_id), 0) FROM person) + seq - (SELECT min(seq) FROM j WHERE kind = 'person') + 1
+           (SELECT coalesce(max(person_id), 0) FROM person) + count(*) FILTER (WHERE rule IS NULL) OVER (ORDER BY seq)
        END AS person_id
 FROM j WHERE kind = 'person'
 """
@@ -848,10 +833,10 @@ NEW_CUSTOMERS_SQL = f"""
 WITH {_SIGNUP_JUDGEMENT}
 SELECT seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status, rule,
        CASE WHEN rule IS NULL THEN
-           (SELECT coalesce(max(person_id), 0) FROM person) + seq - (SELECT min(seq) FROM j WHERE kind = 'customer') + 1
+           (SELECT coalesce(max(person_id), 0) FROM person) + count(*) FILTER (WHERE rule IS NULL) OVER (ORDER BY seq)
        END AS person_id,
        CASE WHEN rule IS NULL THEN
-           (SELECT coalesce(max(customer_id), 0) FROM customer_role) + seq - (SELECT min(seq) FROM j WHERE kind = 'customer') + 1
+           (SELECT coalesce(max(customer_id), 0) FROM customer_role) + count(*) FILTER (WHERE rule IS NULL) OVER (ORDER BY seq)
        END AS customer_id,
        CASE WHEN rule IS NULL THEN f_points END AS loyalty_points,
        CASE WHEN rule IS NULL THEN f_tier END AS customer_tier,
@@ -863,10 +848,10 @@ NEW_EMPLOYEES_SQL = f"""
 WITH {_SIGNUP_JUDGEMENT}
 SELECT seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status, rule,
        CASE WHEN rule IS NULL THEN
-           (SELECT coalesce(max(person_id), 0) FROM person) + seq - (SELECT min(seq) FROM j WHERE kind = 'employee') + 1
+           (SELECT coalesce(max(person_id), 0) FROM person) + count(*) FILTER (WHERE rule IS NULL) OVER (ORDER BY seq)
        END AS person_id,
        CASE WHEN rule IS NULL THEN
-           (SELECT coalesce(max(employee_id), 0) FROM employee_role) + seq - (SELECT min(seq) FROM j WHERE kind = 'employee') + 1
+           (SELECT coalesce(max(employee_id), 0) FROM employee_role) + count(*) FILTER (WHERE rule IS NULL) OVER (ORDER BY seq)
        END AS employee_id,
        CASE WHEN rule IS NULL THEN f_hired END AS hire_date,
        CASE WHEN rule IS NULL THEN f_manager END AS manager_id
@@ -915,9 +900,9 @@ j AS (
 )
 SELECT seq, person_id, role, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS status, rule,
        CASE WHEN rule IS NULL AND role = 'customer' THEN
-                (SELECT coalesce(max(customer_id), 0) FROM customer_role) + seq - (SELECT min(seq) FROM j) + 1
+                (SELECT coalesce(max(customer_id), 0) FROM customer_role) + count(*) FILTER (WHERE rule IS NULL AND role = 'customer') OVER (ORDER BY seq)
             WHEN rule IS NULL AND role = 'employee' THEN
-                (SELECT coalesce(max(employee_id), 0) FROM employee_role) + seq - (SELECT min(seq) FROM j) + 1
+                (SELECT coalesce(max(employee_id), 0) FROM employee_role) + count(*) FILTER (WHERE rule IS NULL AND role = 'employee') OVER (ORDER BY seq)
        END AS role_key
 FROM j
 """

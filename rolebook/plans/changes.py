@@ -2,20 +2,24 @@
 
 Each job reads the stored tables and one feed under ``root``, settles every
 feed row, and writes under ``out`` (by default a new folder below the shared
-``spark.checkpoint.dir``): ``outcomes``, the tables it changed, and
-``key_counters`` where keys were issued.  Unchanged tables are not copied.
+``spark.checkpoint.dir``): ``outcomes``, the tables it changed, the last key issued
+in each table (``key_counters``) and where each table now lies (``current``).
+Unchanged tables are not copied.  Name that folder as ``after`` in the next job, and it
+starts from these tables and keys instead of those under ``root``.
 The returned DataFrame is read back from the written files.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolebook import schema
 from rolebook.operators import changes, loyalty, versions
 from rolebook.sources.store import Store, counters_frame, cut_lineage, job_dir
-from rolebook.sources.tables import read_feed, read_table, read_tables
+from rolebook.sources.tables import Tables, read_feed, read_table, read_tables, table_path
 
 TABLE_NAMES = ("person", "customer_role", "employee_role")
 
@@ -24,41 +28,67 @@ def _store(spark: SparkSession, job: str, out: str | None) -> Store:
     return Store(out or job_dir(spark, job))
 
 
-def _save(spark: SparkSession, store: Store, result: changes.Outcome, written: tuple[str, ...]) -> DataFrame:
+@dataclass(frozen=True)
+class State:
+    """The stored tables, where they lie, and the last keys issued where these are known."""
+
+    tables: Tables
+    paths: dict[str, str]
+    issued: dict[str, int] | None = None
+
+
+def current_state(spark: SparkSession, root: str, after: str | None = None) -> State:
+    """The tables under ``root``, or as the job that wrote to ``after`` left them."""
+    if after is None:
+        return State(read_tables(spark, root), {n: table_path(root, n) for n in TABLE_NAMES})
+    store = Store(after)
+    paths = dict(store.read(spark, "current").select("table_name", "path").collect())
+    issued = dict(store.read(spark, "key_counters").select("table_name", "last_key").collect())
+    frames = [spark.read.schema(schema.SCHEMAS[n]).parquet(paths[n]) for n in TABLE_NAMES]
+    return State(Tables.of(*frames), paths, issued)
+
+
+def _save_state(spark: SparkSession, store: Store, before: State, written: dict[str, DataFrame], counters: dict[str, int]) -> None:
+    for name, df in written.items():
+        store.write(spark, name, df)
+    store.write(spark, "key_counters", counters_frame(spark, counters))
+    paths = before.paths | {name: store.path(name) for name in written}
+    store.write(spark, "current", spark.createDataFrame(list(paths.items()), "table_name string, path string"))
+
+
+def _save(spark: SparkSession, store: Store, before: State, result: changes.Outcome, written: tuple[str, ...]) -> DataFrame:
     outcomes = store.write(spark, "outcomes", result.outcomes)
     frames = dict(zip(TABLE_NAMES, (result.tables.person, result.tables.customer, result.tables.employee)))
-    for name in written:
-        store.write(spark, name, frames[name])
-    store.write(spark, "key_counters", counters_frame(spark, result.counters))
+    _save_state(spark, store, before, {name: frames[name] for name in written}, result.counters)
     return outcomes
 
 
-def _insert(spark, root, kind, written, now, out):
-    t = read_tables(spark, root)
-    result = changes.insert_signups(t, read_feed(spark, root, "signups"), kind, now)
-    return _save(spark, _store(spark, f"insert_{kind}", out), result, written)
+def _insert(spark, root, kind, written, now, out, after):
+    state = current_state(spark, root, after)
+    result = changes.insert_signups(state.tables, read_feed(spark, root, "signups"), kind, now, state.issued)
+    return _save(spark, _store(spark, f"insert_{kind}", out), state, result, written)
 
 
-def insert_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None) -> DataFrame:
+def insert_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Add the person signups; outcome per row: seq, status, rule, person_id."""
-    return _insert(spark, root, "person", ("person",), now, out)
+    return _insert(spark, root, "person", ("person",), now, out, after)
 
 
-def insert_customers(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None) -> DataFrame:
+def insert_customers(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Add the customer signups, each with a new person, accepted as a pair."""
-    return _insert(spark, root, "customer", ("person", "customer_role"), now, out)
+    return _insert(spark, root, "customer", ("person", "customer_role"), now, out, after)
 
 
-def insert_employees(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None) -> DataFrame:
+def insert_employees(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Add the employee signups, each with a new person, accepted as a pair."""
-    return _insert(spark, root, "employee", ("person", "employee_role"), now, out)
+    return _insert(spark, root, "employee", ("person", "employee_role"), now, out, after)
 
 
-def add_roles(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None) -> DataFrame:
+def add_roles(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Give existing persons a customer or employee role from the grants feed."""
-    t = read_tables(spark, root)
-    result = changes.add_roles(t, read_feed(spark, root, "role_grants"), now)
-    return _save(spark, _store(spark, "add_roles", out), result, ("customer_role", "employee_role"))
+    state = current_state(spark, root, after)
+    result = changes.add_roles(state.tables, read_feed(spark, root, "role_grants"), now, state.issued)
+    return _save(spark, _store(spark, "add_roles", out), state, result, ("customer_role", "employee_role"))
 
 
 def patch_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -69,23 +99,24 @@ def patch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def update_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None) -> DataFrame:
+def update_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Apply the patch feed; returns the changed person rows after the batch."""
-    t = read_tables(spark, root)
-    changed, table, outcomes = changes.update_persons(t, read_feed(spark, root, "person_patches"), now)
+    state = current_state(spark, root, after)
+    changed, table, outcomes = changes.update_persons(state.tables, read_feed(spark, root, "person_patches"), now)
     store = _store(spark, "update_persons", out)
     store.write(spark, "outcomes", outcomes)
-    store.write(spark, "person", table)
+    _save_state(spark, store, state, {"person": table}, changes.issued_keys(state.tables, state.issued))
     return store.write(spark, "changed", changed)
 
 
-def adjust_loyalty(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def adjust_loyalty(spark: SparkSession, root: str, out: str | None = None, after: str | None = None) -> DataFrame:
     """Apply loyalty changes in call order; one outcome per change."""
-    t = read_tables(spark, root)
+    state = current_state(spark, root, after)
+    t = state.tables
     store = _store(spark, "adjust_loyalty", out)
     feed = read_table(spark, root, "loyalty_adjustments")
     outcomes = store.write(spark, "outcomes", changes.adjust_loyalty(t, feed))
-    store.write(spark, "customer_role", changes.loyalty_balances(t, outcomes))
+    _save_state(spark, store, state, {"customer_role": changes.loyalty_balances(t, outcomes)}, changes.issued_keys(t, state.issued))
     return outcomes
 
 
@@ -126,18 +157,18 @@ def person_history(spark: SparkSession, root: str) -> DataFrame:
     return versions.person_versions(t, cut_lineage(judged, "judged"))
 
 
-def delete_persons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def delete_persons(spark: SparkSession, root: str, out: str | None = None, after: str | None = None) -> DataFrame:
     """Remove persons with their role rows and clear their reports' manager."""
-    t = read_tables(spark, root)
-    result = changes.delete_persons(t, read_feed(spark, root, "person_removals"))
-    return _save(spark, _store(spark, "delete_persons", out), result, TABLE_NAMES)
+    state = current_state(spark, root, after)
+    result = changes.delete_persons(state.tables, read_feed(spark, root, "person_removals"), state.issued)
+    return _save(spark, _store(spark, "delete_persons", out), state, result, TABLE_NAMES)
 
 
-def rekey_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None) -> DataFrame:
+def rekey_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Move persons to new keys, carrying them into both role tables."""
-    t = read_tables(spark, root)
-    result = changes.rekey_persons(t, read_feed(spark, root, "person_rekeys"), now)
-    return _save(spark, _store(spark, "rekey_persons", out), result, TABLE_NAMES)
+    state = current_state(spark, root, after)
+    result = changes.rekey_persons(state.tables, read_feed(spark, root, "person_rekeys"), now, state.issued)
+    return _save(spark, _store(spark, "rekey_persons", out), state, result, TABLE_NAMES)
 
 
 def stamp_modified(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW) -> DataFrame:
@@ -173,16 +204,9 @@ def assign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys issued to the accepted signups of the feed, all kinds in one batch:
     ``seq, kind, person_id, role_key``; keys exceed every stored key and grow with seq."""
     t = read_tables(spark, root)
-    checked = changes.signup_checks(t, read_feed(spark, root, "signups")).where(F.col("status") == changes.APPLIED)
-    base, _ = changes.key_span(checked)
-    issued = changes.issued_keys(t)
-    last_p, last_c, last_e = issued["person"], issued["customer_role"], issued["employee_role"]
-    return checked.select(
-        "seq", "kind",
-        changes.new_key(last_p, base).alias("person_id"),
-        F.when(F.col("kind") == "customer", changes.new_key(last_c, base))
-        .when(F.col("kind") == "employee", changes.new_key(last_e, base)).alias("role_key"),
-    )
+    judged = cut_lineage(changes.signup_checks(t, read_feed(spark, root, "signups")), "judged")
+    keyed = changes.with_signup_keys(judged, changes.issued_keys(t)).where(F.col("status") == changes.APPLIED)
+    return keyed.select("seq", "kind", "person_id", F.coalesce("customer_id", "employee_id").alias("role_key"))
 
 
 def apply_defaults(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW) -> DataFrame:

@@ -89,10 +89,14 @@ def materialize_views(spark: SparkSession, root: str, out: str | None = None) ->
     Each run writes a version of its own below ``out`` and then names it in the
     ``versions`` table, so readers see the last complete refresh (``stored_view``).
     """
-    out = out or job_dir(spark, "materialize_views")
+    rows = store_views(spark, read_tables(spark, root), out or job_dir(spark, "materialize_views"))
+    return spark.createDataFrame(rows, "view_name string, row_count bigint")
+
+
+def store_views(spark: SparkSession, t: Tables, out: str) -> list[tuple[str, int]]:
+    """Write a version of both wide tables below ``out`` and make it the current one."""
     version = uuid.uuid4().hex
     store = Store(f"{out}/{version}")
-    t = read_tables(spark, root)
     rows = []
     for name, view in (
         ("customer_complete", records.customer_complete(t)),
@@ -101,7 +105,7 @@ def materialize_views(spark: SparkSession, root: str, out: str | None = None) ->
         rows.append((name, store.write(spark, name, view).count()))
     entry = spark.createDataFrame([(version, time.time_ns())], "version string, written bigint")
     entry.write.mode("append").parquet(f"{out}/versions")
-    return spark.createDataFrame(rows, "view_name string, row_count bigint")
+    return rows
 
 
 def stored_view(spark: SparkSession, out: str, name: str) -> DataFrame:
