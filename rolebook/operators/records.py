@@ -88,7 +88,7 @@ def employee_complete(t: Tables) -> DataFrame:
 
 
 def _employee_lookup(t: Tables, staff: DataFrame) -> DataFrame:
-    """Records of a few selected employees: only their managers' rows and the
+    """Records of selected employees: only their managers' rows and the
     persons of both are read past the scan, via left-semi joins that Catalyst
     pushes below the merge of exact copies."""
     bosses = t.employee.join(staff.select(F.col("manager_id").alias("employee_id")), "employee_id", "left_semi")
@@ -151,8 +151,7 @@ def customers_by_tier(t: Tables, tier: str = "Gold") -> DataFrame:
 def employees_by_department(t: Tables, department: str = "Engineering") -> DataFrame:
     """Employee records of one exact department, by name; managers from anywhere."""
     return (
-        employee_complete(t)
-        .where(F.col("department") == F.lit(department))
+        _employee_lookup(t, t.employee.where(F.col("department") == F.lit(department)))
         .orderBy(F.asc_nulls_last("name"), "employee_id")
     )
 
@@ -164,8 +163,7 @@ def employees_by_salary_range(
     lo = F.lit(Decimal(low)).cast("decimal(10,2)")
     hi = F.lit(Decimal(high)).cast("decimal(10,2)")
     return (
-        employee_complete(t)
-        .where(F.col("salary").between(lo, hi))
+        _employee_lookup(t, t.employee.where(F.col("salary").between(lo, hi)))
         .orderBy("salary", "employee_id")
     )
 
