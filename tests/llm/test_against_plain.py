@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,41 @@ def test_token_counts(corpus):
         assert all(count(t[:i]) > 40 for i in range(r.fit_chars + 1, min(len(t), r.fit_chars + 30) + 1))
 
 
+def test_token_counts_of_a_long_text_without_spaces(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    rng = random.Random(6)
+    text = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(100_000))  # made up, not real prose
+
+    def count(chars):
+        return len(tokenizer.encode(text[:chars], add_special_tokens=False).ids)
+
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = token_counts.count_tokens(docs, path, 512).first()
+    assert (got.n_bytes, got.n_tokens, got.over_limit) == (300_000, count(100_000), True)
+    assert got.fit_chars == max(i for i in range(600) if count(i) <= 512)
+    stored = token_counts.prefix_counts(docs, path).first().prefix_tokens
+    assert len(stored) == 100_001
+    assert all(stored[i] == count(i) for i in [*range(300), 5_000, 99_999, 100_000])
+
+
+def test_token_counts_of_every_prefix():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, counter = Tokenizer.from_file(path), token_counts.PrefixCounter(path)
+    rng = random.Random(8)
+    parts = ["'re", "'ll", "'", "s", "a", "the", "ing", " ", "  ", "\n", "\u3000", "é", "漢", "\u088f", "<|endoftext|>", "<|", "end", "12", "--", "😀"]
+    for _ in range(300):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        want = [len(tokenizer.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
+        assert counter.at_prefixes(text).tolist() == want
+        ((_, counts),) = counter.at_words([text])
+        assert counts[-1] == want[-1]
+
+
 def test_katz_scores(corpus):
     docs, rows = corpus
     model = plain.Katz([t for i, t in rows if not plain.held_out(i, 5)], katz.discounts, katz.TRUSTED)
