@@ -88,15 +88,16 @@ class ItemIndex:
             if not len(at):
                 continue
             before = np.concatenate([[0], np.cumsum(hit)])
-            # Similarity s of two windows of m shingles needs 2ms / (1 + s) shared ones.
+            # Similarity s of windows of a and m shingles needs (a + m)s / (1 + s) shared ones.
             for size in np.unique(self.size[np.minimum(self.words, self.size) == n]):
                 m = int(size) - n + 1
-                need = int(np.ceil(2 * m * self.threshold / (1 + self.threshold) - 1e-9))
+                length = min(m, len(shingles))  # a text shorter than the item is one window
+                need = int(np.ceil((length + m) * self.threshold / (1 + self.threshold) - 1e-9))
                 if need > before[-1]:
                     continue
                 last = max(0, len(shingles) - m)
-                # The first of them lies at most m - need shingles into the window.
-                starts = np.unique(np.clip((at[:, None] - np.arange(m - need + 1)).ravel(), 0, last))
+                # The first of them lies at most length - need shingles into the window.
+                starts = np.unique(np.clip((at[:, None] - np.arange(length - need + 1)).ravel(), 0, last))
                 ends = np.minimum(starts + m, len(shingles))
                 for start, end in zip(starts[before[ends] - before[starts] >= need], ends[before[ends] - before[starts] >= need]):
                     window = shingles[start:end]

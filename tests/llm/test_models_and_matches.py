@@ -30,6 +30,15 @@ def test_benchmark_passages(spark):
     assert sorted(r.doc_id for r in decontamination.without_passages(docs, items).collect()) == [3, 4, 5]
 
 
+def test_texts_that_are_a_cut_off_item(spark):
+    item = _prose(random.Random(4), WORDS, 59).split()
+    docs = spark.createDataFrame([(n, " ".join(item[:n])) for n in (40, 47, 48, 50, 59)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.similarity for r in decontamination.find_passages(docs, items).collect()}
+    assert found == pytest.approx({48: 44 / 55, 50: 46 / 55, 59: 1})
+    assert sorted(r.doc_id for r in decontamination.without_passages(docs, items).collect()) == [40, 47]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults stand for toxic words.
     rng = random.Random(2)
