@@ -191,7 +191,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
 
 
 def one_of_each(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, whose id names their class."""
-    classes = near_duplicates(docs, words, threshold, id_column, text)
-    dropped = stored(classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__dropped")).distinct(), "near-copies")
-    return docs.join(dropped, F.col(id_column).cast("long").eqNullSafe(F.col("__dropped")), "left_anti")
+    """One row of each class, all columns: the one with the smallest id.
+
+    Every row is a document of its own here, also if its id is null or repeated.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
+    classes = near_duplicates(rows, words, threshold, "__row", text)
+    ids = rows.select(F.col("__row").alias("doc_id"), F.col(id_column).cast("long").alias("id"))
+    smallest = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc_id"))
+    kept = stored(classes.join(ids, "doc_id").groupBy("class_id").agg(smallest.alias("first")).select(F.col("first.doc_id").alias("__row")), "kept-rows")
+    return rows.join(kept, "__row", "left_semi").drop("__row")

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rolebook.llm import decontamination, mixing, revisits, toxicity
+from rolebook.llm import decontamination, mixing, near_dedup, revisits, toxicity
 
 
 def _prose(rng, words, n):
@@ -39,6 +39,15 @@ def test_texts_that_are_a_cut_off_item(spark):
     assert sorted(r.doc_id for r in decontamination.without_passages(docs, items).collect()) == [40, 47]
 
 
+def test_one_of_each_with_null_and_repeated_ids(spark):
+    rng = random.Random(5)
+    a, b, c, d, e = (_prose(rng, WORDS, 100) for _ in range(5))
+    rows = [(1, a), (None, f" {a}"), (None, b), (None, f"{b} more"), (2, c), (3, f"{c} more"), (3, d), (3, e), (3, e)]
+    kept = near_dedup.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 5
+    assert {(r.doc_id, r.text.removesuffix(" more")) for r in kept} == {(1, a), (None, b), (2, c), (3, d), (3, e)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults stand for toxic words.
     rng = random.Random(2)
