@@ -2,9 +2,13 @@
 
 Persons are linked through normalized match keys: the email without case and
 outer spaces; the name (case, spacing and outer spaces ignored) with the
-phone's last ten digits; and the name with the normalized address.  Persons
+whole phone number; and the name with the normalized address.  Persons
 sharing any key belong to one group, and groups are closed transitively.
 
+Phone numbers are compared without the prefix that dials abroad (00, 011 or +), a
+trunk 0, and the leading 1 of North American numbers.  Other country codes count, so
+a number written without its country equals only North American and other such ones.
+
 No pair of persons is ever listed.  Groups are found by min-label
 propagation over the graph of persons and keys: each round, every key takes
 the smallest label among its persons and every person the smallest label
@@ -26,11 +30,15 @@ def _norm_text(c: str) -> Column:
     return F.lower(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
 
 
+#: What may be dialled before a number, or left out, without reaching another phone.
+_DIALLED_BEFORE = r"^(?:00(?=[0-9]{8})|011(?=[0-9]{10}))?(?:[01](?=[0-9]{10}))?"
+
+
 def match_keys(person: DataFrame) -> DataFrame:
     """``person_id, kind, key`` for every match key of every person row."""
     name = _norm_text("name")
-    digits = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
-    phone = F.when(F.length(digits) >= 7, F.substring(digits, -10, 10))
+    digits = F.regexp_replace(F.col("phone"), r"\(0\)|[^0-9]", "")
+    phone = F.when(F.length(digits) >= 7, F.regexp_replace(digits, _DIALLED_BEFORE, ""))
     address = _norm_text("address")
     email = F.lower(F.trim(F.col("email")))
     keys = F.array(

@@ -50,6 +50,17 @@ def test_hierarchy_matches_walks(spark):
     assert {r[0]: tuple(r[1:]) for r in hierarchy.transitive_reports(t).collect()} == want
 
 
+def test_phone_numbers_are_compared_whole(spark):
+    phones = ["+1 207 946 0958", "(207) 946-0958", "1-207-946-0958", "+44 20 7946 0958", "+44 (0)20 7946 0958", "0044 20 7946 0958", "011 44 20 7946 0958", "946-0958"]
+    rows = [(i, "Ann Example", None, None, p) for i, p in enumerate(phones)]
+    person = spark.createDataFrame(rows, "person_id long, name string, address string, email string, phone string")
+    keys = {r.person_id: r.key for r in matching.match_keys(person).collect()}
+    groups = {}
+    for i, key in sorted(keys.items()):
+        groups.setdefault(key, []).append(i)
+    assert list(groups.values()) == [[0, 1, 2], [3, 4, 5, 6], [7]]
+
+
 def test_matcher_groups_equal_union_find(spark):
     root = data_dir("sf0.01")
     t = read_tables(spark, root)
