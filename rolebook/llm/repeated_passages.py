@@ -1,15 +1,13 @@
 """Removing passages of words that an earlier document already has.
 
-Every window of ``size`` words is an edge of a De Bruijn graph: it leads from its
-first words to its last.  Most of the graph is unbranched: where one document
-repeats another, they run through the same edges for a long way.  Such paths are
-handled as a whole:
+Where one document repeats another, they share windows of ``size`` words for a long
+way.  Such runs of windows are handled as a whole, grouped by the smallest hash in them:
 
 1. Each document is cut into stretches: runs of windows whose smallest hash of
    ``ANCHOR`` words is the same.  Equal windows have equal anchors wherever they are,
    so all places a window occurs in lie in stretches of one anchor.
 2. Grouping by anchor finds the anchors of several documents.  If all their
-   stretches read the same, the path is unbranched, and every document but the first
+   stretches read the same, the anchor is unbranched, and every document but the first
    loses the stretch.
 3. Where the stretches of an anchor differ, at the ends of a copied passage, their
    source text is read again at the stored coordinates and the windows are compared
