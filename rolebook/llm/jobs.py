@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables, each over its whole table.
 
 Every job takes ``(spark, root)``, where ``root`` holds ``documents.parquet`` and, where
-needed, ``labels.parquet`` and ``benchmark.parquet``.  Texts are returned as digests, so
+needed, ``labels.parquet``, ``benchmark.parquet`` or ``embeddings.parquet``.  Texts are returned as digests, so
 results stay small; the operators themselves return the texts.
 """
 
@@ -12,19 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolebook.llm import decontamination, exact_dedup, katz, line_dedup, mixing, near_dedup, repeated_passages, token_counts, toxicity
+from rolebook.llm import centroids, decontamination, exact_dedup, katz, line_dedup, mixing, near_dedup, quality, repeated_passages, token_counts, toxicity
+from rolebook.llm.steps import stored
 
-#: Documents with this score or more are called toxic.
-TOXIC_FROM = 0.7
+#: Documents with this score or more are called toxic, or good.
+TOXIC_FROM, GOOD_FROM = 0.7, 0.7
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def held_out(doc_id: str, parts: int) -> Column:
+def held_out(doc_id: str, parts: int, part: int = 1) -> Column:
     """Whether a document is kept from training: one part in ``parts``, by a checksum of its id."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == 1, F.lit(False))
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +83,18 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
         return exact_dedup.mark_copies(_table(spark, root, "documents"), index)
     finally:
         index.close()
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding among 8, and how far it lies from the centroid."""
+    points = centroids.whole_vectors(_table(spark, root, "embeddings"), size=64, scale=1024)
+    found = centroids.cluster(points, clusters=8, rounds=10, seed=3)
+    return found.withColumn("centroid_sha256", centroids.centroid_digest(F.col("centroid"))).drop("centroid")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, and whether it was held out from training."""
+    described = stored(quality.text_statistics(_table(spark, root, "documents")), "text-statistics")
+    model = quality.train(described, _table(spark, root, "labels").where(~held_out("doc_id", 4, 2)))
+    scored = quality.scored(described, model)
+    return scored.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
