@@ -350,13 +350,18 @@ def patch_checks(t: Tables, patches: DataFrame) -> DataFrame:
     A patch is checked against the stored row with its named columns set.  If
     two different stored rows share the key, each is checked and the first
     failing rule over both is reported.
+
+    Only a patch that sets an email can break ``unique``.  An email that the
+    person already holds may be set again.  Any other must be free: no stored
+    person holds it, and the first patch to take it, among those that pass the
+    other rules, is one of the same person.
     """
     renamed = patches.select(
         "seq", "received_at", "person_id", "set_columns",
         *[F.col(c).alias(f"_new_{c}") for c in schema.PATCHABLE],
     )
     stored = t.person.select(*PERSON_ROW).withColumn("_found", F.lit(True))
-    joined = renamed.join(stored, "person_id", "left")
+    joined = renamed.join(stored, "person_id", "left").withColumn("_own", F.col("email") == F.col("_new_email"))
     merged = joined.withColumns({c: _merged(c) for c in schema.PATCHABLE})
     pr = dict(rules.person_row_rules())
     bad_name = F.exists(F.col("set_columns"), lambda c: ~F.coalesce(c.isin(*schema.PATCHABLE), F.lit(False)))
@@ -378,61 +383,31 @@ def patch_checks(t: Tables, patches: DataFrame) -> DataFrame:
             e = F.when(c == r, F.lit(i)).otherwise(e)
         return e
 
-    # Another stored person holding the merged email.
-    holders = (
-        t.person.where(F.col("email").isNotNull()).groupBy("email")
-        .agg(F.countDistinct("person_id").alias("_holders"), F.min("person_id").alias("_holder"))
-    )
-    versions = (
-        merged.withColumn("_local", local)
-        .join(holders, "email", "left")
-        .withColumn(
-            "_held",
-            (F.col("_holders") >= 2) | ((F.col("_holders") == 1) & (F.col("_holder") != F.col("person_id"))),
-        )
-    )
-    per_seq = versions.groupBy("seq").agg(
+    per_seq = merged.withColumn("_local", local).groupBy("seq").agg(
         F.first("person_id").alias("person_id"),
         F.first("received_at").alias("received_at"),
         F.first("set_columns").alias("set_columns"),
         *[F.first(f"_new_{c}").alias(f"_new_{c}") for c in schema.PATCHABLE],
         F.max("_found").alias("_found"),
         F.min(rank_expr(F.col("_local"))).alias("_local_rank"),
-        F.max(F.coalesce("_held", F.lit(False))).alias("_held"),
-        F.collect_set("email").alias("_emails"),
-    )
-    live = per_seq.where(F.col("_found") & (F.size("set_columns") > 0) & F.col("_local_rank").isNull())
-    # Patches that pass everything but uniqueness and set the email: per email,
-    # the lowest seq and its person, and the lowest seq of any other person.
-    setters = live.where(F.array_contains("set_columns", "email")).select(
-        F.col("_new_email").alias("email"), "seq", "person_id"
-    ).where(F.col("email").isNotNull())
-    per_person = setters.groupBy("email", "person_id").agg(F.min("seq").alias("seq"))
-    first = per_person.groupBy("email").agg(
-        F.min("seq").alias("_s1"), F.min_by("person_id", "seq").alias("_p1")
+        F.max("_own").alias("_own"),
     )
-    second = (
-        per_person.join(first, "email")
-        .where(F.col("person_id") != F.col("_p1"))
-        .groupBy("email").agg(F.min("seq").alias("_s2"))
-    )
-    claims = first.join(second, "email", "left")
-    exploded = live.select("seq", "person_id", F.explode("_emails").alias("email"))
-    blocked = (
-        exploded.join(claims, "email")
-        .where(
-            ((F.col("_p1") != F.col("person_id")) & (F.col("_s1") < F.col("seq")))
-            | ((F.col("_p1") == F.col("person_id")) & (F.col("_s2") < F.col("seq")))
-        )
-        .select("seq").distinct().withColumn("_claimed", F.lit(True))
+    sets_email = F.array_contains("set_columns", "email")
+    takers = per_seq.where(F.col("_found") & F.col("_local_rank").isNull() & sets_email & ~F.coalesce("_own", F.lit(False)))
+    taken = t.person.select(F.col("email").alias("_new_email"))
+    first = (
+        takers.groupBy("_new_email").agg(F.min_by("person_id", "seq").alias("person_id"))
+        .join(taken, "_new_email", "left_anti")
+        .withColumn("_free", F.lit(True))
     )
-    judged = per_seq.join(blocked, "seq", "left")
+    judged = per_seq.join(first, ["_new_email", "person_id"], "left")
+    clash = sets_email & ~F.coalesce("_own", F.lit(False)) & F.col("_free").isNull()
     rule = (
         F.when(~F.coalesce("_found", F.lit(False)), F.lit(None))
         .when(F.col("_local_rank") == 0, F.lit("unknown_column"))
         .when(F.size("set_columns") == 0, F.lit(None))
         .when(F.col("_local_rank").isNotNull(), rank_of[F.col("_local_rank")])
-        .when(F.col("_held") | F.coalesce("_claimed", F.lit(False)), F.lit("unique"))
+        .when(clash, F.lit("unique"))
     )
     status = (
         F.when(~F.coalesce("_found", F.lit(False)), NOT_FOUND)
@@ -912,7 +887,7 @@ _PATCH_JUDGEMENT = """
 p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM person_patches) WHERE rn = 1),
 st AS (SELECT DISTINCT * FROM person),
 v AS (
-    SELECT p.seq, p.person_id, p.set_columns, p.email AS new_email, st.person_id IS NOT NULL AS found,
+    SELECT p.seq, p.person_id, p.set_columns, p.email AS new_email, st.person_id IS NOT NULL AS found, st.email AS old_email,
         CASE WHEN list_contains(p.set_columns, 'name') THEN p.name ELSE st.name END AS m_name,
         CASE WHEN list_contains(p.set_columns, 'address') THEN p.address ELSE st.address END AS m_address,
         CASE WHEN list_contains(p.set_columns, 'phone') THEN p.phone ELSE st.phone END AS m_phone,
@@ -928,14 +903,13 @@ lv AS (
         WHEN length(rtrim(m_name, ' ')) > 100 OR length(rtrim(m_address, ' ')) > 255
             OR length(rtrim(m_phone, ' ')) > 20 OR length(rtrim(m_email, ' ')) > 100
             OR length(rtrim(m_type, ' ')) > 20 THEN 4
-    END AS lrank,
-    EXISTS (SELECT 1 FROM st h WHERE h.email = v.m_email AND h.person_id <> v.person_id) AS held
+    END AS lrank
     FROM v
 ),
 ps AS (
     SELECT seq, any_value(person_id) AS person_id, any_value(set_columns) AS set_columns,
            any_value(new_email) AS new_email, bool_or(found) AS found, min(lrank) AS lrank,
-           bool_or(held) AS held, list(m_email) AS emails
+           coalesce(bool_or(old_email = new_email), false) AS own
     FROM lv GROUP BY seq
 ),
 flags AS (
@@ -943,29 +917,28 @@ flags AS (
         AS unknown_name
     FROM ps
 ),
-live AS (SELECT * FROM flags WHERE found AND NOT unknown_name AND len(set_columns) > 0 AND lrank IS NULL),
-setters AS (
-    SELECT seq, person_id, new_email AS email FROM live
-    WHERE list_contains(set_columns, 'email') AND new_email IS NOT NULL
+takers AS (
+    SELECT seq, person_id, new_email, min(seq) OVER (PARTITION BY new_email) AS first_seq FROM flags
+    WHERE found AND NOT unknown_name AND lrank IS NULL AND list_contains(set_columns, 'email') AND NOT own
 ),
-claimed AS (
-    SELECT DISTINCT l.seq FROM live l JOIN setters s
-      ON list_contains(l.emails, s.email) AND s.person_id <> l.person_id AND s.seq < l.seq
+clashing AS (
+    SELECT k.seq FROM takers k JOIN takers f ON f.seq = k.first_seq
+    WHERE f.person_id <> k.person_id OR EXISTS (SELECT 1 FROM st WHERE st.email = k.new_email)
 ),
 judged AS (
 SELECT f.seq, f.person_id,
     CASE WHEN NOT f.found THEN 'not_found'
          WHEN f.unknown_name THEN 'rejected'
          WHEN len(f.set_columns) = 0 THEN 'no_op'
-         WHEN f.lrank IS NOT NULL OR f.held OR c.seq IS NOT NULL THEN 'rejected'
+         WHEN f.lrank IS NOT NULL OR c.seq IS NOT NULL THEN 'rejected'
          ELSE 'applied' END AS status,
     CASE WHEN NOT f.found THEN NULL
          WHEN f.unknown_name THEN 'unknown_column'
          WHEN len(f.set_columns) = 0 THEN NULL
          WHEN f.lrank = 1 THEN 'not_null' WHEN f.lrank = 2 THEN 'domain'
          WHEN f.lrank = 3 THEN 'email_format' WHEN f.lrank = 4 THEN 'length'
-         WHEN f.held OR c.seq IS NOT NULL THEN 'unique' END AS rule
-FROM flags f LEFT JOIN claimed c ON f.seq = c.seq
+         WHEN c.seq IS NOT NULL THEN 'unique' END AS rule
+FROM flags f LEFT JOIN clashing c ON f.seq = c.seq
 )"""
 
 PATCH_OUTCOMES_SQL = f"WITH {_PATCH_JUDGEMENT} SELECT seq, person_id, status, rule FROM judged"

@@ -170,43 +170,25 @@ def patches(root: str) -> dict[int, tuple[str, str | None]]:
     for p in distinct(rows(root, "person")):
         if p["email"] is not None:
             holders.setdefault(p["email"], set()).add(p["person_id"])
-    order = ("not_null", "domain", "email_format", "length", "unique")
-    setters: list[tuple[int, int, str]] = []
+    order = ("not_null", "domain", "email_format", "length")
+    taken: dict[str, set] = {}
     out = {}
     for r in feed(root, "person_patches"):
-        pid, cols = r["person_id"], r["set_columns"]
+        pid, cols, email = r["person_id"], r["set_columns"], r["email"]
         if pid not in stored:
             out[r["seq"]] = ("not_found", None)
-            continue
-        if any(c not in PATCHABLE for c in cols):
+        elif any(c not in PATCHABLE for c in cols):
             out[r["seq"]] = ("rejected", "unknown_column")
-            continue
-        if not cols:
+        elif not cols:
             out[r["seq"]] = ("no_op", None)
-            continue
-        rules, emails = [], set()
-        for version in stored[pid]:
-            merged = dict(version)
-            for c in set(cols):
-                merged[c] = r[c]
-            rule = person_rule(merged)
-            if rule is None:
-                e = merged["email"]
-                emails.add(e)
-                if holders.get(e, set()) - {pid}:
-                    rule = "unique"
-            rules.append(rule)
-        failing = [x for x in rules if x is not None and x != "unique"]
-        if failing:
+        elif failing := {person_rule(v | {c: r[c] for c in cols}) for v in stored[pid]} - {None}:
             out[r["seq"]] = ("rejected", min(failing, key=order.index))
-            continue
-        if "email" in cols:
-            setters.append((r["seq"], pid, r["email"]))
-        clash = any(s < r["seq"] and p != pid and e in emails for s, p, e in setters)
-        if "unique" in rules or clash:
+        elif "email" in cols and pid not in holders.get(email, ()) and (holders.get(email) or taken.get(email, set()) - {pid}):
             out[r["seq"]] = ("rejected", "unique")
         else:
             out[r["seq"]] = ("applied", None)
+            if "email" in cols:
+                taken.setdefault(email, set()).add(pid)
     return out
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rolebook import schema
 from rolebook.functions import rules
-from rolebook.operators import checks, summaries
+from rolebook.operators import changes, checks, summaries
 from rolebook.sources.tables import Tables
 
 T0 = dt.datetime(2024, 1, 1)
@@ -124,3 +124,27 @@ def test_exact_quantiles_on_large_groups(spark):
         values = sorted(v for k, v in data if k == g)
         n = len(values)
         assert got[g] == (values[(n - 1) // 2], values[n // 2], values[(95 * n) // 100]), g
+
+
+def test_patches_and_taken_emails(spark):
+    persons = [
+        (1, "Ann", None, None, "one@x.test", "Both", T0, T0),
+        (2, "Bo", None, None, "shared@x.test", "Both", T0, T0),
+        (3, "Cy", None, None, "shared@x.test", "Both", T0, T0),
+        (4, "Di", None, None, "four@x.test", "Both", T0, T0),
+    ]
+    cases = [
+        (2, ["phone"], "any@x.test", "applied"),  # the shared email is not set
+        (3, ["email"], "shared@x.test", "applied"),  # its own stored email
+        (4, ["email"], "shared@x.test", "unique"),
+        (1, ["email", "name"], "new@x.test", "not_null"),  # a refused patch blocks nobody
+        (4, ["email"], "new@x.test", "applied"),
+        (1, ["email"], "new@x.test", "unique"),
+        (4, ["email", "phone"], "new@x.test", "applied"),
+        (1, ["email"], "four@x.test", "unique"),  # judged against the table before the batch
+        (4, ["email"], "four@x.test", "applied"),
+    ]
+    feed = [(i, T0, p, columns, None, None, "1", email, None) for i, (p, columns, email, _) in enumerate(cases)]
+    patches = spark.createDataFrame(feed, schema.SCHEMAS["person_patches"])
+    judged = changes.patch_checks(_tables(spark, persons), patches).collect()
+    assert {r.seq: r.rule or r.status for r in judged} == {i: c[3] for i, c in enumerate(cases)}
