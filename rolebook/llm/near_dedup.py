@@ -37,8 +37,8 @@ from rolebook.llm.steps import stored
 
 BANDS, ROWS = 25, 4
 REGISTERS = BANDS * ROWS
-#: Documents that are compared with another one at once.
-BLOCK = 256
+#: Documents that are compared with another one at once, and the most that meet them in one task.
+BLOCK, MEETING = 256, 20_000
 
 
 def signature(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -131,27 +131,36 @@ def _sorted_shingles(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(pack, "doc_id long, shingles binary")
 
 
-def _linked(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a, b`` that connect each document ``node, shingles`` with the similar ones of a block.
+def _linked(blocks: DataFrame, members: DataFrame, packed: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that connect each member of a block's ``name`` with the similar documents of the block.
 
-    While rows of one block follow each other, what its links connect already is not
-    linked again.
+    ``blocks`` and ``members`` hold ``name, doc_id``, ``packed`` the shingles.  A task gets
+    the documents of a block first, once, and then the members it is compared with.  Many members are
+    dealt to several tasks.  What a block's links connect already is not linked again.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, block = None, None
+        name, ids, lists, block = None, [], [], None
         for batch in batches:
             found = []
-            for i in range(len(batch)):
-                if (this := batch.column(2)[i].as_py()) != name:
-                    others = batch.column(3)[i].values
-                    name, block = this, Block(others.field(0).to_pylist(), others.field(1).to_pylist())
-                node = batch.column(0)[i].as_py()
-                found += [(node, int(b)) for b in block.links(node, batch.column(1)[i].as_py(), threshold)]
+            for this, share, meets, doc_id, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                if (this, share) != name:
+                    name, ids, lists, block = (this, share), [], [], None
+                if not meets:
+                    ids.append(doc_id)
+                    lists.append(shingles)
+                    continue
+                if block is None:
+                    block, lists = Block(ids, lists), []
+                found += [(doc_id, int(b)) for b in block.links(doc_id, shingles, threshold)]
             a, b = zip(*found) if found else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return pairs.select("node", "shingles", "name", "others").mapInArrow(compare, "a long, b long")
+    shares = members.groupBy("name").agg(F.ceil(F.count("*") / MEETING).alias("shares"))
+    members = members.join(shares, "name").select("name", F.pmod(F.xxhash64("doc_id"), "shares").alias("share"), F.lit(True).alias("meets"), "doc_id")
+    blocks = blocks.join(shares, "name").select("name", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.lit(False).alias("meets"), "doc_id")
+    rows = blocks.unionByName(members).join(packed, "doc_id").select("name", "share", "meets", "doc_id", "shingles")
+    return rows.repartition("name", "share").sortWithinPartitions("name", "share", "meets").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,23 +176,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
     packed = stored(_sorted_shingles(base.join(candidates, "doc_id"), words), "shingles")
 
     # Every representative against the first of each of its buckets.
-    centres = packed.select(F.col("doc_id").alias("name"), F.array(F.struct("doc_id", "shingles")).alias("others"))
-    pairs = members.where("node != centre").select("node", F.col("centre").alias("name")).distinct()
-    near_centre = pairs.join(centres, "name").join(packed.withColumnRenamed("doc_id", "node"), "node")
+    pairs = members.where("node != centre").select(F.col("centre").alias("name"), F.col("node").alias("doc_id")).distinct()
+    centres = pairs.select("name", F.col("name").alias("doc_id")).distinct()
     components = copies.where("node IS NOT NULL").select("node", F.col("node").alias("component")).distinct()
-    components = joined_components(components, stored(_linked(near_centre, threshold), "near-centres"))
+    components = joined_components(components, stored(_linked(centres, pairs, packed, threshold), "near-centres"))
 
     # What lies outside the largest component of a bucket, against the whole bucket.
     placed = stored(members.join(components, "node").select("bucket", "node", "component"), "placed")
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
     split = stored(placed.join(split, "bucket"), "split-buckets")
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("outside") / BLOCK)).alias("part")
-    others = split.where("component != main").select("bucket", part, "node").join(packed, F.col("node") == F.col("doc_id"))
-    blocks = others.groupBy("bucket", "part").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("others"))
-    blocks = blocks.select("bucket", F.xxhash64("bucket", "part").alias("name"), "others")
-    within = split.select("bucket", "node").join(packed, F.col("node") == F.col("doc_id")).join(blocks, "bucket")
-    components = joined_components(components, stored(_linked(within, threshold), "near-others"))
+    name = F.xxhash64("bucket", "part").alias("name")
+    parts = F.ceil(F.col("outside") / BLOCK)
+    blocks = split.where("component != main").withColumn("part", F.pmod(F.xxhash64("node"), parts)).select(name, F.col("node").alias("doc_id"))
+    within = split.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).select(name, F.col("node").alias("doc_id"))
+    components = joined_components(components, stored(_linked(blocks, within, packed, threshold), "near-others"))
 
     names = components.join(components.groupBy("component").agg(F.min("node").alias("class_id")), "component").select("node", "class_id")
     classes = stored(copies.select("k1", "k2", "node").join(names, "node", "left").select("k1", "k2", "class_id"), "classes")
