@@ -56,9 +56,9 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 class ItemIndex:
     """Benchmark items by fingerprint."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], words: int, threshold: float):
+    def __init__(self, items: list[tuple[int | None, np.ndarray]], words: int, threshold: float):
         self.words, self.threshold = words, threshold
-        self.ids = np.array([i for i, _ in items], np.int64)
+        self.ids = [i for i, _ in items]
         self.size = np.array([len(w) for _, w in items])
         self.shingles = [window_hashes(w, min(words, len(w))) for _, w in items]
         self.prints = np.array([fingerprint(s) for s in self.shingles], U64)
@@ -107,13 +107,13 @@ class ItemIndex:
                         s = weighted_similarity(window, self.shingles[i])
                         if s >= self.threshold and s > best.get(i, (0, 0, 0.0))[2]:
                             best[i] = (int(start), int(end) + n - 1, s)
-        return [(int(self.ids[i]), *x) for i, x in best.items()]
+        return [(self.ids[i], *x) for i, x in best.items()]
 
 
 def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[int, np.ndarray]]]:
     """The items with words, in blocks of at most ``BLOCK_WORDS`` words or one item."""
     block, held = [], 0
-    for row in items.select(F.col(item_id), F.col(text)).where(F.col(text).isNotNull() & F.col(item_id).isNotNull()).toLocalIterator():
+    for row in items.select(F.col(item_id), F.col(text)).where(F.col(text).isNotNull()).toLocalIterator():
         words = word_hashes(np.frombuffer(row[1].encode(), np.uint8))
         if not len(words):
             continue

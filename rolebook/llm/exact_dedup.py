@@ -3,8 +3,8 @@
 The index is a bucketed Parquet table of text digests, sorted by digest within
 each bucket, that outlives the job.  A batch of documents is reduced to one row
 per digest, a sort-merge anti-join finds the digests that the index lacks, and
-those rows are appended.  The index side of that join is neither shuffled nor
-rewritten, so a daily batch costs what the batch costs.
+those rows are appended.  The index is read past the batch without a shuffle or a
+sort and never rewritten, so a daily batch costs one scan of the index besides its own size.
 
 Two texts are equal when they are identical after every run of white space
 (space, tab to carriage return) becomes one space.  A null text counts as empty.
@@ -50,10 +50,19 @@ class DigestIndex:
     def entries(self) -> DataFrame:
         return self.spark.table(self.table)
 
+    def held(self, batch: DataFrame) -> DataFrame:
+        """The entries for the digests of ``batch``.
+
+        The batch is dealt out like the index and hashed, and the index streams past it:
+        it is neither shuffled nor sorted, and what comes out is no larger than the batch.
+        """
+        wanted = batch.select("digest").distinct().repartition(self.buckets, "digest")
+        return self.entries().join(wanted.hint("shuffle_hash"), "digest", "left_semi")
+
     def add(self, digests: DataFrame, id_column: str = "doc_id") -> None:
         """Append one entry for each digest of the batch that the index does not hold."""
-        batch = digests.groupBy("digest").agg(F.min(id_column).alias("keep_id"), F.count("*").alias("added"))
-        new = batch.repartition(self.buckets, "digest").join(self.entries().select("digest"), "digest", "left_anti")
+        batch = stored(digests.groupBy("digest").agg(F.min(id_column).alias("keep_id"), F.count("*").alias("added")), "batch-digests")
+        new = batch.join(self.held(batch).select("digest").hint("merge"), "digest", "left_anti")
         with freeing_shuffles(self.spark):
             # The batch is written aside first: a table cannot be appended to while it is read.
             stored(new, "new-digests").repartition(self.buckets, "digest").write.insertInto(self.table)
@@ -77,9 +86,9 @@ def mark_copies(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id",
     """
     digests = stored(docs.select(F.col(id_column).alias("doc_id"), F.unhex(text_digest(text)).alias("digest")), "digests")
     index.add(digests)
-    # Read as plain files, so that both sides are shuffled and a digest shared by
-    # a large part of all rows can be split over many tasks.
-    entries = index.spark.read.schema("digest binary, keep_id bigint, added bigint").parquet(index.path)
+    # Written first, so that both sides of the join are shuffled and a digest shared
+    # by a large part of all rows can be split over many tasks.
+    entries = stored(index.held(digests), "held-digests")
     return digests.join(entries, "digest").select(
         "doc_id",
         "keep_id",
@@ -99,7 +108,9 @@ def unique_documents(docs: DataFrame, index: DigestIndex, id_column: str = "doc_
     first = docs.groupBy(F.unhex(text_digest(text)).alias("__digest")).agg(
         F.min_by(row, F.struct(F.col(id_column).isNull(), F.col(id_column))).alias("__row")
     )
-    known = index.entries().select(F.col("digest").alias("__digest"))
-    kept = stored(first.join(known, "__digest", "left_anti"), "unique-documents")
+    first = stored(first, "first-documents")
+    # Written before the index grows, so that the result does not change with it.
+    known = stored(index.held(first.select(F.col("__digest").alias("digest"))).select(F.col("digest").alias("__digest")), "known-digests")
+    kept = first.join(known, "__digest", "left_anti")
     index.add(kept.select(F.col("__digest").alias("digest"), F.col(f"__row.`{id_column}`").alias("doc_id")))
     return kept.select("__row.*")

@@ -21,8 +21,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rolebook.llm.steps import freeing_shuffles, stored
 from rolebook.sources.store import job_dir
@@ -109,9 +111,11 @@ def drop_repeated_lines(
     so that most later entries are settled when they arrive.
     """
     spark = docs.sparkSession
-    base = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    keys = F.array_distinct(F.transform(F.filter(F.transform(lines_of("text"), line_key), lambda k: F.length(k) >= min_chars), lambda k: F.struct(*_hashes(k))))
-    held = stored(base.select("doc_id", F.explode(keys).alias("k")).select("doc_id", "k.*"), "line-keys")
+    # A document is told from others with its id by its text, so that line numbers stay its own.
+    base = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("version"))
+    lines = base.select("doc_id", "version", F.posexplode(lines_of("text")).alias("line", "content"))
+    key = line_key(F.col("content"))
+    held = stored(lines.where(F.length(key) >= min_chars).select("doc_id", "version", "line", *_hashes(key)), "line-keys")
 
     cuts = held.select(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
     bounds = [None, *sorted(set(cuts)), None]
@@ -121,7 +125,7 @@ def drop_repeated_lines(
         if low is None:
             part = part.unionByName(held.where(F.col("doc_id").isNull())) if high is not None else held
         # Rows that share an id were one document: its keys count once.
-        entries = part.distinct().groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
+        entries = part.select("doc_id", *KEY).distinct().groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
         runs.add(entries)
     repeated = stored(runs.repeated(), "repeated-lines")
     runs.close()
@@ -129,13 +133,23 @@ def drop_repeated_lines(
     dropped = (
         held.join(repeated, KEY)
         .where(~F.col("doc_id").eqNullSafe(F.col("last_id")))
-        .groupBy(F.col("doc_id").alias("id"))
-        .agg(F.collect_set(F.struct(*KEY)).alias("drop"))
+        .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
+        .agg(F.collect_set("line").alias("drop"))
     )
-    marked = base.join(dropped, base["doc_id"].eqNullSafe(dropped["id"]), "left").select("doc_id", lines_of("text").alias("lines"), "drop")
-    kept = F.when(F.col("drop").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda x: (F.length(line_key(x)) < min_chars) | ~F.array_contains(F.col("drop"), F.struct(*_hashes(line_key(x)))))
-    )
-    return marked.select("doc_id", F.size("lines").cast("long").alias("n_lines"), "lines", kept.alias("kept")).select(
-        "doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"), F.array_join("kept", "\n").alias("text")
+    marked = base.join(dropped, base["doc_id"].eqNullSafe(dropped["id"]) & (base["version"] == dropped["of"]), "left")
+    return marked.select(
+        "doc_id",
+        F.size(lines_of("text")).cast("long").alias("n_lines"),
+        F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("drop").isNull(), F.coalesce("text", F.lit(""))).otherwise(_remaining("text", "drop")).alias("text"),
     )
+
+
+@F.pandas_udf(StringType())
+def _remaining(values: pd.Series, drops: pd.Series) -> pd.Series:
+    """The text without the lines of these numbers."""
+    out = []
+    for text, drop in zip(values, drops):
+        numbers = set() if drop is None else set(drop.tolist())
+        out.append("\n".join(line for i, line in enumerate((text or "").split("\n")) if i not in numbers) if numbers else "")
+    return pd.Series(out)

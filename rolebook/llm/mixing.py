@@ -10,7 +10,8 @@ the driver sees those sums only.
 
 Documents without text hold no tokens and share the average document's domains.
 Labels that are null are never learned from.  Repeated rows get equal rates.  With
-no labelled row there is one domain for all.  Extra columns are carried along.
+no labelled row there is one domain for all.  An empty table gives an empty result.
+Other columns are never looked at.
 """
 
 from __future__ import annotations
@@ -89,8 +90,8 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, most_steps: int = 60, tolerance: float = 1e-4) -> np.ndarray:
-    """The gradient steps after which the tokens by domain meet ``targets``.
+def fit_rates(members: DataFrame, targets: np.ndarray, most_steps: int = 60, tolerance: float = 1e-4) -> tuple[np.ndarray, float]:
+    """The gradient steps after which the tokens by domain meet ``targets``, and the gap that is left.
 
     ``members`` has ``n_tokens`` and ``shares``.  Steps are scaled by the inverse of
     the domains' token overlap, so a mix that needs no clipping takes one step.
@@ -108,25 +109,27 @@ def fit_rates(members: DataFrame, targets: np.ndarray, most_steps: int = 60, tol
 
     overlap = sums(lambda n, s: (s * n[:, None]).T @ s)
     if overlap.sum() <= 0:
-        return np.zeros((0, width))
+        return np.zeros((0, width)), float(targets.sum() > 0)
     inverse = np.linalg.pinv(overlap.reshape(width, width), rcond=1e-9)
     steps = np.zeros((0, width))
-    for _ in range(most_steps):
+    while True:
         held = sums(lambda n, s, steps=steps: (n * _rates(s, steps)) @ s)
-        if np.abs(held - targets).max() <= tolerance * targets.sum():
-            break
+        gap = float(np.abs(held - targets).max() / max(targets.sum(), 1))
+        if gap <= tolerance or len(steps) == most_steps:
+            return steps, gap
         steps = np.vstack([steps, inverse @ (held - targets)])
-    return steps
 
 
 def weigh_documents(
     docs: DataFrame, label: str, mix: dict[str, float] | None = None, tokens: int | None = None, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Per document ``doc_id, n_tokens, domain, shares, rate``, one row for each row of ``docs``.
+    """Per document ``doc_id, n_tokens, domain, shares, rate, gap``, one row for each row of ``docs``.
 
     ``mix`` gives each domain's part of the tokens (equal parts by default; domains
     it leaves out get none) and ``tokens`` the wanted total (the present one).
-    Tokens are words here.  ``domain`` is the one with the largest share.
+    Tokens are words here.  ``domain`` is the one with the largest share.  ``gap`` is the same
+    in all rows: how far the domain that is worst off stays from its target, as a part of all
+    tokens.  It is over 0.0001 only where no rates reach the mix, or none were found in 60 steps.
     """
     model = train_domains(docs, label, id_column, text)
 
@@ -148,10 +151,10 @@ def weigh_documents(
     members = stored(docs.select(F.col(id_column).cast("long"), text).mapInArrow(assign, schema), "domain-shares")
     total = tokens if tokens is not None else members.agg(F.sum("n_tokens")).first()[0] or 0
     parts = np.array([(mix or dict.fromkeys(model.domains, 1.0)).get(d, 0.0) for d in model.domains])
-    steps = fit_rates(members, total * parts / max(parts.sum(), 1e-12))
+    steps, gap = fit_rates(members, total * parts / max(parts.sum(), 1e-12))
 
     @F.pandas_udf("double")
     def rate(shares: pd.Series) -> pd.Series:
         return pd.Series(_rates(np.stack(shares), steps) if len(shares) else np.zeros(0))
 
-    return members.withColumn("rate", rate("shares"))
+    return members.withColumns({"rate": rate("shares"), "gap": F.lit(gap)})

@@ -14,7 +14,9 @@ a URL that holds a large part of all captures is spread over its slices.
 
 Captures need ``record_id, url, captured_at, status, headers, content``.  A row
 without URL or time matches nothing.  Of captures at the same time the one with the
-larger id is later.  Rows that repeat stay repeated.
+larger id is later.  A revisit may lack an id, and every row of a repeated one is answered.
+A capture without an id is nobody's source.  Of full captures with the same id and time the
+one with the greatest content counts.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -55,14 +57,15 @@ def _opaque(tag: Column) -> Column:
 
 
 def latest_earlier(captures: DataFrame, slice_seconds: int = 3600) -> DataFrame:
-    """``revisit_id, source_id``: each revisit and the latest earlier full capture of its URL, or null."""
+    """``revisit_id, own, source_id, source_at``: each revisit with its headers, and the latest earlier full capture of its URL, or null."""
     at = captures.select(
         canonical_url(F.col("url")).alias("page"),
         "captured_at",
         "record_id",
         (F.col("status") == 304).alias("revisit"),
         F.floor(F.unix_micros(F.col("captured_at").cast("timestamp")) / (slice_seconds * 1_000_000)).alias("slice"),
-        F.when((F.col("status") == 200) & F.col("content").isNotNull(), F.struct("captured_at", "record_id")).alias("full"),
+        F.when(F.col("status") == 304, _lower_keys(F.col("headers"))).alias("own"),
+        F.when((F.col("status") == 200) & F.col("content").isNotNull() & F.col("record_id").isNotNull(), F.struct("captured_at", "record_id")).alias("full"),
     ).where(F.col("revisit") | F.col("full").isNotNull())
     placed = at.where(F.col("page").isNotNull() & F.col("captured_at").isNotNull())
 
@@ -71,9 +74,12 @@ def latest_earlier(captures: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     slices = placed.groupBy("page", "slice").agg(F.max("full").alias("newest"))
     before = Window.partitionBy("page").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.select("page", "slice", F.last("newest", ignorenulls=True).over(before).alias("far"))
-    matched = found.join(carried, ["page", "slice"]).select(F.col("record_id").alias("revisit_id"), F.coalesce("near.record_id", "far.record_id").alias("source_id"))
+    source = F.coalesce("near", "far")
+    matched = found.join(carried, ["page", "slice"]).select(
+        F.col("record_id").alias("revisit_id"), "own", source["record_id"].alias("source_id"), source["captured_at"].alias("source_at")
+    )
     lost = at.where("revisit AND (page IS NULL OR captured_at IS NULL)")
-    return matched.unionByName(lost.select(F.col("record_id").alias("revisit_id"), F.lit(None).cast("long").alias("source_id")))
+    return matched.unionByName(lost.select(F.col("record_id").alias("revisit_id"), "own"), allowMissingColumns=True)
 
 
 def resolve_revisits(captures: DataFrame, slice_seconds: int = 3600) -> DataFrame:
@@ -83,11 +89,13 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 3600) -> DataFram
     ``no_source``; the last two have no content.
     """
     matches = latest_earlier(captures, slice_seconds)
-    own = captures.where("status = 304").select(F.col("record_id").alias("revisit_id"), _lower_keys(F.col("headers")).alias("own")).dropDuplicates(["revisit_id"])
-    sources = captures.where("status = 200 AND content IS NOT NULL").select(
-        F.col("record_id").alias("source_id"), _lower_keys(F.col("headers")).alias("stored"), "content"
+    full = captures.where("status = 200 AND content IS NOT NULL AND record_id IS NOT NULL")
+    sources = (
+        full.groupBy(F.col("record_id").alias("source_id"), F.col("captured_at").alias("source_at"))
+        .agg(F.max_by(F.struct("headers", "content"), "content").alias("page"))
+        .select("source_id", "source_at", _lower_keys(F.col("page.headers")).alias("stored"), "page.content")
     )
-    both = matches.join(own, "revisit_id").join(sources, "source_id", "left")
+    both = matches.join(sources, ["source_id", "source_at"], "left")
     tag, time = F.col("own")["etag"], F.col("own")["last-modified"]
     agrees = (
         F.when(tag.isNotNull() & F.col("stored")["etag"].isNotNull(), _opaque(tag) == _opaque(F.col("stored")["etag"]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,13 +21,13 @@ WORDS = [a + b + c for a in "bdfgklmn" for b in "aeiou" for c in ("", "n", "r",
 
 def test_benchmark_passages(spark):
     rng = random.Random(1)
-    items = [(i, _prose(rng, WORDS, 30)) for i in range(5)] + [(8, None), (9, "")]
+    items = [(i, _prose(rng, WORDS, 30)) for i in range(5)] + [(8, None), (9, ""), (None, _prose(rng, WORDS, 20))]
     edited = items[1][1].split()
     edited[0] = "changed"
-    docs = [(1, f"{_prose(rng, WORDS, 50)} {items[0][1]} {_prose(rng, WORDS, 50)}"), (2, " ".join(edited)), (3, _prose(rng, WORDS, 200)), (4, None), (5, "")]
+    docs = [(1, f"{_prose(rng, WORDS, 50)} {items[0][1]} {_prose(rng, WORDS, 50)}"), (2, " ".join(edited)), (3, _prose(rng, WORDS, 200)), (4, None), (5, ""), (6, items[-1][1])]
     docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_passages(docs, items).collect()
-    assert sorted((r.doc_id, r.item_id, r.first_word, r.end_word) for r in found) == [(1, 0, 50, 80), (2, 1, 0, 30)]
+    assert sorted(((r.doc_id, r.item_id, r.first_word, r.end_word) for r in found), key=str) == [(1, 0, 50, 80), (2, 1, 0, 30), (6, None, 0, 20)]
     assert sorted(r.doc_id for r in decontamination.without_passages(docs, items).collect()) == [3, 4, 5]
 
 
@@ -70,6 +71,21 @@ def test_weights_meet_the_targets(spark):
     assert len(got) == len(rows) and min(r.rate for r in got) >= 0
     tokens = [sum(r.n_tokens * r.rate * r.shares[d] for r in got) for d in range(2)]
     assert tokens == pytest.approx([4000, 4000], rel=0.01)
+    assert {r.gap < 1e-4 for r in got} == {True}
+
+
+def test_weights_that_stop_at_zero_and_mixes_out_of_reach(spark):
+    def members(rows):
+        return spark.createDataFrame(rows, "n_tokens long, shares array<double>")
+
+    # Only a rate of zero for the mixed documents leaves the second domain without tokens.
+    shares = [[1.0, 0.0], [0.9, 0.1], [0.5, 0.5]]
+    steps, gap = mixing.fit_rates(members([(100, s) for s in shares * 5]), np.array([600.0, 0.0]))
+    assert gap <= 1e-4 and len(steps) > 1
+    assert mixing._rates(np.array(shares), steps) == pytest.approx([1.2, 0, 0], abs=0.01)
+    # No document lies in the second domain alone, so it cannot have all tokens.
+    _, gap = mixing.fit_rates(members([(100, [0.5, 0.5])] * 5), np.array([0.0, 600.0]))
+    assert gap > 0.3
 
 
 def test_revisits(spark):
@@ -83,10 +99,24 @@ def test_revisits(spark):
         (4, "https://site.example/a", at(40), 304, {"etag": '"x"'}, None),
         (5, "https://site.example/b", at(40), 304, None, None),
         (6, None, at(40), 304, {}, None),
+        (7, "https://site.example/c", at(1), 200, {}, "c"),
+        (7, "https://site.example/c", at(1), 200, {}, "c"),
+        (8, "https://site.example/c", at(2), 304, {"x": "8"}, None),
     ]
     captures = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, status int, headers map<string,string>, content string")
     got = {r.record_id: r for r in revisits.resolve_revisits(captures).collect()}
     assert {k: (r.source_id, r.outcome, r.content) for k, r in got.items()} == {
-        3: (1, "resolved", "old"), 4: (2, "changed", None), 5: (None, "no_source", None), 6: (None, "no_source", None)
+        3: (1, "resolved", "old"), 4: (2, "changed", None), 5: (None, "no_source", None), 6: (None, "no_source", None), 8: (7, "resolved", "c")
     }
     assert got[3].headers == {"etag": 'W/"x"', "content-type": "text/html", "server": "s"}
+
+
+def test_revisits_without_id_and_repeated_captures(spark):
+    t = dt.datetime(2025, 1, 1)
+    page = "https://site.example/a"
+    rows = [(1, page, t, 200, {}, "text")] * 3 + [(None, page, t, 200, {}, "unnamed")]
+    rows += [(None, page, t + dt.timedelta(days=2), 304, {"x": v}, None) for v in "ab"] + [(5, page, t + dt.timedelta(days=3), 304, None, None)] * 2
+    captures = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, status int, headers map<string,string>, content string")
+    got = sorted((str(r.record_id), r.source_id, r.content, r.headers.get("x", "")) for r in revisits.resolve_revisits(captures).collect())
+    assert got == [("5", 1, "text", ""), ("5", 1, "text", ""), ("None", 1, "text", "a"), ("None", 1, "text", "b")]
+    assert revisits.resolve_revisits(captures.limit(0)).collect() == []
