@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from rolebook.llm.arrays import U64, mix, shingles, stretch_hashes, texts
 from rolebook.llm.components import joined_components
-from rolebook.llm.steps import stored
+from rolebook.llm.steps import stored, tables_for_now
 
 BANDS, ROWS = 25, 4
 REGISTERS = BANDS * ROWS
@@ -169,28 +169,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
     signed = stored(_signatures(base, words), "signatures")
     copies = stored(signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "copy-classes")
 
-    buckets = copies.where("node IS NOT NULL").select(F.explode("bands").alias("bucket"), "node")
-    full = buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("other")).where("centre < other")
-    members = stored(buckets.join(full.select("bucket", "centre"), "bucket"), "buckets")
-    candidates = members.select(F.col("node").alias("doc_id")).distinct()
-    packed = stored(_sorted_shingles(base.join(candidates, "doc_id"), words), "shingles")
-
-    # Every representative against the first of each of its buckets.
-    pairs = members.where("node != centre").select(F.col("centre").alias("name"), F.col("node").alias("doc_id")).distinct()
-    centres = pairs.select("name", F.col("name").alias("doc_id")).distinct()
-    components = copies.where("node IS NOT NULL").select("node", F.col("node").alias("component")).distinct()
-    components = joined_components(components, stored(_linked(centres, pairs, packed, threshold), "near-centres"))
-
-    # What lies outside the largest component of a bucket, against the whole bucket.
-    placed = stored(members.join(components, "node").select("bucket", "node", "component"), "placed")
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
-    split = stored(placed.join(split, "bucket"), "split-buckets")
-    name = F.xxhash64("bucket", "part").alias("name")
-    parts = F.ceil(F.col("outside") / BLOCK)
-    blocks = split.where("component != main").withColumn("part", F.pmod(F.xxhash64("node"), parts)).select(name, F.col("node").alias("doc_id"))
-    within = split.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).select(name, F.col("node").alias("doc_id"))
-    components = joined_components(components, stored(_linked(blocks, within, packed, threshold), "near-others"))
+    with tables_for_now(docs.sparkSession) as stored_for_now:
+        buckets = copies.where("node IS NOT NULL").select(F.explode("bands").alias("bucket"), "node")
+        full = buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("other")).where("centre < other")
+        members = stored_for_now(buckets.join(full.select("bucket", "centre"), "bucket"), "buckets")
+        candidates = members.select(F.col("node").alias("doc_id")).distinct()
+        packed = stored_for_now(_sorted_shingles(base.join(candidates, "doc_id"), words), "shingles")
+
+        # Every representative against the first of each of its buckets.
+        pairs = members.where("node != centre").select(F.col("centre").alias("name"), F.col("node").alias("doc_id")).distinct()
+        centres = pairs.select("name", F.col("name").alias("doc_id")).distinct()
+        components = copies.where("node IS NOT NULL").select("node", F.col("node").alias("component")).distinct()
+        components = joined_components(components, stored_for_now(_linked(centres, pairs, packed, threshold), "near-centres"))
+
+        # What lies outside the largest component of a bucket, against the whole bucket.
+        placed = stored_for_now(members.join(components, "node").select("bucket", "node", "component"), "placed")
+        sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
+        split = stored_for_now(placed.join(split, "bucket"), "split-buckets")
+        name = F.xxhash64("bucket", "part").alias("name")
+        parts = F.ceil(F.col("outside") / BLOCK)
+        blocks = split.where("component != main").withColumn("part", F.pmod(F.xxhash64("node"), parts)).select(name, F.col("node").alias("doc_id"))
+        within = split.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).select(name, F.col("node").alias("doc_id"))
+        components = joined_components(components, stored_for_now(_linked(blocks, within, packed, threshold), "near-others"))
 
     names = components.join(components.groupBy("component").agg(F.min("node").alias("class_id")), "component").select("node", "class_id")
     classes = stored(copies.select("k1", "k2", "node").join(names, "node", "left").select("k1", "k2", "class_id"), "classes")
@@ -206,5 +207,8 @@ def one_of_each(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_colu
     classes = near_duplicates(rows, words, threshold, "__row", text)
     ids = rows.select(F.col("__row").alias("doc_id"), F.col(id_column).cast("long").alias("id"))
     smallest = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc_id"))
-    kept = stored(classes.join(ids, "doc_id").groupBy("class_id").agg(smallest.alias("first")).select(F.col("first.doc_id").alias("__row")), "kept-rows")
-    return rows.join(kept, "__row", "left_semi").drop("__row")
+    named = classes.join(ids, "doc_id")
+    first = named.groupBy("class_id").agg(smallest.alias("first")).select("class_id", F.col("first.doc_id").alias("kept"))
+    # The rows to drop are far fewer than those to keep.
+    dropped = stored(classes.join(first, "class_id").where("doc_id != kept").select(F.col("doc_id").alias("__row")), "near-copies")
+    return rows.join(dropped, "__row", "left_anti").drop("__row")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,3 +37,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     with freeing_shuffles(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def tables_for_now(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are deleted at the end of the block.
+
+    Nothing that outlives the block may read them.
+    """
+    made = []
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        made.append(job_dir(spark, name))
+        with freeing_shuffles(spark):
+            df.write.parquet(made[-1])
+        return spark.read.schema(df.schema).parquet(made[-1])
+
+    try:
+        yield store
+    finally:
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
