@@ -94,7 +94,8 @@ def fit_rates(members: DataFrame, targets: np.ndarray, most_steps: int = 60, tol
     """The gradient steps after which the tokens by domain meet ``targets``, and the gap that is left.
 
     ``members`` has ``n_tokens`` and ``shares``.  Steps are scaled by the inverse of
-    the domains' token overlap, so a mix that needs no clipping takes one step.
+    the domains' token overlap, taken anew over the documents whose rate is above
+    zero, so a mix that needs no clipping takes one step and others a few.
     """
     width = len(targets)
 
@@ -107,17 +108,19 @@ def fit_rates(members: DataFrame, targets: np.ndarray, most_steps: int = 60, tol
         rows = members.select("n_tokens", "shares").mapInArrow(partial, "k int, v double").groupBy("k").agg(F.sum("v")).collect()
         return np.array([v for _, v in sorted(map(tuple, rows))] or [0.0])
 
-    overlap = sums(lambda n, s: (s * n[:, None]).T @ s)
-    if overlap.sum() <= 0:
-        return np.zeros((0, width)), float(targets.sum() > 0)
-    inverse = np.linalg.pinv(overlap.reshape(width, width), rcond=1e-9)
+    def now(n: np.ndarray, shares: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        rates = _rates(shares, steps)
+        # Documents at zero hardly count: they do not follow a step down.
+        weight = n * np.where(rates > 0, 1, 1e-3)
+        return np.vstack([(n * rates) @ shares, (shares * weight[:, None]).T @ shares])
+
     steps = np.zeros((0, width))
     while True:
-        held = sums(lambda n, s, steps=steps: (n * _rates(s, steps)) @ s)
+        held, *overlap = np.resize(sums(lambda n, s, steps=steps: now(n, s, steps)), (width + 1, width))
         gap = float(np.abs(held - targets).max() / max(targets.sum(), 1))
-        if gap <= tolerance or len(steps) == most_steps:
+        if gap <= tolerance or len(steps) == most_steps or np.sum(overlap) <= 0:
             return steps, gap
-        steps = np.vstack([steps, inverse @ (held - targets)])
+        steps = np.vstack([steps, np.linalg.pinv(np.array(overlap), rcond=1e-9) @ (held - targets)])
 
 
 def weigh_documents(

@@ -78,11 +78,12 @@ def test_weights_that_stop_at_zero_and_mixes_out_of_reach(spark):
     def members(rows):
         return spark.createDataFrame(rows, "n_tokens long, shares array<double>")
 
-    # Only a rate of zero for the mixed documents leaves the second domain without tokens.
-    shares = [[1.0, 0.0], [0.9, 0.1], [0.5, 0.5]]
-    steps, gap = mixing.fit_rates(members([(100, s) for s in shares * 5]), np.array([600.0, 0.0]))
+    # Without a limit, documents of the second domain would get a rate below zero.
+    shares = [[1.0, 0.0], [0.9, 0.1], [0.1, 0.9]]
+    steps, gap = mixing.fit_rates(members([(100, s) for s in shares * 5]), np.array([1600.0, 60.0]))
     assert gap <= 1e-4 and len(steps) > 1
-    assert mixing._rates(np.array(shares), steps) == pytest.approx([1.2, 0, 0], abs=0.01)
+    rates = mixing._rates(np.array(shares), steps)
+    assert rates.min() == 0 and 500 * rates @ np.array(shares) == pytest.approx([1600, 60], abs=1)
     # No document lies in the second domain alone, so it cannot have all tokens.
     _, gap = mixing.fit_rates(members([(100, [0.5, 0.5])] * 5), np.array([0.0, 600.0]))
     assert gap > 0.3
