@@ -16,7 +16,7 @@ range by range (``functions.numbering``), so no task sees them all.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,11 +35,17 @@ APPLIED, REJECTED, NOT_FOUND, NO_OP = "applied", "rejected", "not_found", "no_op
 
 @dataclass(frozen=True)
 class Outcome:
-    """Result of a change job: the per-row outcomes and the new tables."""
+    """Result of a change job: the per-row outcomes, the new tables and the last keys issued.
+
+    By table name, ``added`` holds the rows that a job only adds, and ``touched`` the
+    keys of those it changes or removes.
+    """
 
     outcomes: DataFrame
     tables: Tables
     counters: dict[str, int]
+    added: dict[str, DataFrame] = field(default_factory=dict)
+    touched: dict[str, DataFrame] = field(default_factory=dict)
 
 
 # ---------------------------------------------------------------------------
@@ -176,21 +182,23 @@ def insert_signups(
     )
     now_col = timestamp_ntz(now)
     added = keyed.where(ok)
-    persons = t.person.unionByName(
-        added.select(
+    rows = {
+        "person": added.select(
             "person_id", "name", "address", "phone", "email", "person_type",
             now_col.alias("created_date"), now_col.alias("last_modified"),
         )
-    )
-    customers, employees = t.customer, t.employee
+    }
+    persons, customers, employees = t.person.unionByName(rows["person"]), t.customer, t.employee
     new = mine.where(ok).count()
     counters = {"person": last_p + new, "customer_role": last_c, "employee_role": last_e}
     if kind == "customer":
-        customers = customers.unionByName(added.select(*schema.CUSTOMER_COLUMNS))
+        rows["customer_role"] = added.select(*schema.CUSTOMER_COLUMNS)
+        customers = customers.unionByName(rows["customer_role"])
         counters["customer_role"] = last_c + new
         cols = ["person_id", "customer_id", "loyalty_points", "customer_tier", "registration_date"]
     elif kind == "employee":
-        employees = employees.unionByName(added.select(*schema.EMPLOYEE_COLUMNS))
+        rows["employee_role"] = added.select(*schema.EMPLOYEE_COLUMNS)
+        employees = employees.unionByName(rows["employee_role"])
         counters["employee_role"] = last_e + new
         cols = ["person_id", "employee_id", "hire_date", "manager_id"]
     else:
@@ -198,7 +206,7 @@ def insert_signups(
     outcomes = keyed.select(
         "seq", "status", "rule", *[F.when(ok, F.col(c)).alias(c) for c in cols]
     )
-    return Outcome(outcomes, Tables(persons, customers, employees), counters)
+    return Outcome(outcomes, Tables(persons, customers, employees), counters, added=rows)
 
 
 def issued_keys(t: Tables, issued: dict[str, int] | None = None) -> dict[str, int]:
@@ -324,14 +332,17 @@ def add_roles(
     keyed = numbered(checked, groups).withColumns(
         {"customer_id": F.col("customer_id") + issued["customer_role"], "employee_id": F.col("employee_id") + issued["employee_role"]}
     )
-    customers = t.customer.unionByName(keyed.where(F.col("customer_id").isNotNull()).select(*schema.CUSTOMER_COLUMNS))
-    employees = t.employee.unionByName(keyed.where(F.col("employee_id").isNotNull()).select(*schema.EMPLOYEE_COLUMNS))
+    rows = {
+        "customer_role": keyed.where(F.col("customer_id").isNotNull()).select(*schema.CUSTOMER_COLUMNS),
+        "employee_role": keyed.where(F.col("employee_id").isNotNull()).select(*schema.EMPLOYEE_COLUMNS),
+    }
+    customers, employees = t.customer.unionByName(rows["customer_role"]), t.employee.unionByName(rows["employee_role"])
     outcomes = keyed.select(
         "seq", "person_id", "role", "status", "rule",
         F.coalesce("customer_id", "employee_id").alias("role_key"),
     )
     counters = _counted_up(issued, checked.where(ok), {"customer_role": F.col("role") == "customer", "employee_role": F.col("role") == "employee"})
-    return Outcome(outcomes, Tables(t.person, customers, employees), counters)
+    return Outcome(outcomes, Tables(t.person, customers, employees), counters, added=rows)
 
 
 # ---------------------------------------------------------------------------
@@ -589,7 +600,12 @@ def delete_persons(t: Tables, removals: DataFrame, issued: dict[str, int] | None
         t.customer.join(first, "person_id", "left_anti"),
         employees,
     )
-    return Outcome(outcomes, tables, issued_keys(t, issued))
+    touched = {
+        "person": first.select("person_id"),
+        "customer_role": t.customer.join(first, "person_id", "left_semi").select("customer_id"),
+        "employee_role": removed_emps.select("employee_id").unionByName(remaining.join(gone_ids, "manager_id", "left_semi").select("employee_id")),
+    }
+    return Outcome(outcomes, tables, issued_keys(t, issued), touched=touched)
 
 
 def rekey_decisions(t: Tables, rekeys: DataFrame) -> DataFrame:
@@ -697,6 +713,11 @@ def rekey_persons(
         outcomes,
         Tables(persons, carry(t.customer, schema.CUSTOMER_COLUMNS), carry(t.employee, schema.EMPLOYEE_COLUMNS)),
         counters,
+        touched={
+            "person": moves.select(F.explode(F.array("person_id", "new_person_id")).alias("person_id")),
+            "customer_role": t.customer.join(moves, "person_id", "left_semi").select("customer_id"),
+            "employee_role": t.employee.join(moves, "person_id", "left_semi").select("employee_id"),
+        },
     )
 
 

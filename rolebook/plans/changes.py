@@ -2,22 +2,24 @@
 
 Each job reads the stored tables and one feed under ``root``, settles every
 feed row, and writes under ``out`` (by default a new folder below the shared
-``spark.checkpoint.dir``): ``outcomes``, the tables it changed, the last key issued
-in each table (``key_counters``) and where each table now lies (``current``).
-Unchanged tables are not copied.  Name that folder as ``after`` in the next job, and it
-starts from these tables and keys instead of those under ``root``.
+``spark.checkpoint.dir``): ``outcomes``, the key ranges of the tables that it changed or
+added, the last key issued in each table (``key_counters``) and where every table now lies
+(``current``).  Ranges without a change are not copied.  Name that folder as ``after`` in the next
+job, and it starts from these tables and keys instead of those under ``root``.  A table
+still in the files under ``root`` is one range; ``store_in_parts`` splits it beforehand.
 The returned DataFrame is read back from the written files.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolebook import schema
 from rolebook.operators import changes, loyalty, versions
+from rolebook.sources.parts import KEYS_PER_PART, StoredTable
 from rolebook.sources.store import Store, counters_frame, cut_lineage, job_dir
 from rolebook.sources.tables import Tables, read_feed, read_table, read_tables, table_path
 
@@ -33,62 +35,76 @@ class State:
     """The stored tables, where they lie, and the last keys issued where these are known."""
 
     tables: Tables
-    paths: dict[str, str]
+    stored: dict[str, StoredTable]
     issued: dict[str, int] | None = None
 
 
 def current_state(spark: SparkSession, root: str, after: str | None = None) -> State:
     """The tables under ``root``, or as the job that wrote to ``after`` left them."""
     if after is None:
-        return State(read_tables(spark, root), {n: table_path(root, n) for n in TABLE_NAMES})
+        return State(read_tables(spark, root), {n: StoredTable(n, ((None, table_path(root, n)),)) for n in TABLE_NAMES})
     store = Store(after)
-    paths = dict(store.read(spark, "current").select("table_name", "path").collect())
+    folders = store.read(spark, "current").collect()
+    stored = {
+        n: StoredTable(n, tuple((r.part, r.path) for r in folders if r.table_name == n), next(r.keys_per_part for r in folders if r.table_name == n))
+        for n in TABLE_NAMES
+    }
     issued = dict(store.read(spark, "key_counters").select("table_name", "last_key").collect())
-    frames = [spark.read.schema(schema.SCHEMAS[n]).parquet(paths[n]) for n in TABLE_NAMES]
-    return State(Tables.of(*frames), paths, issued)
+    return State(Tables.of(*[stored[n].read(spark) for n in TABLE_NAMES]), stored, issued)
 
 
-def _save_state(spark: SparkSession, store: Store, before: State, written: dict[str, DataFrame], counters: dict[str, int]) -> None:
-    for name, df in written.items():
-        store.write(spark, name, df)
+def _save_state(spark: SparkSession, store: Store, stored: dict[str, StoredTable], counters: dict[str, int]) -> None:
     store.write(spark, "key_counters", counters_frame(spark, counters))
-    paths = before.paths | {name: store.path(name) for name in written}
-    store.write(spark, "current", spark.createDataFrame(list(paths.items()), "table_name string, path string"))
+    rows = [(n, part, path, t.keys_per_part) for n, t in stored.items() for part, path in t.folders]
+    store.write(spark, "current", spark.createDataFrame(rows, "table_name string, part long, path string, keys_per_part long"))
 
 
-def _save(spark: SparkSession, store: Store, before: State, result: changes.Outcome, written: tuple[str, ...]) -> DataFrame:
+def _save(spark: SparkSession, store: Store, before: State, result: changes.Outcome) -> DataFrame:
     outcomes = store.write(spark, "outcomes", result.outcomes)
     frames = dict(zip(TABLE_NAMES, (result.tables.person, result.tables.customer, result.tables.employee)))
-    _save_state(spark, store, before, {name: frames[name] for name in written}, result.counters)
+    stored = dict(before.stored)
+    for name, rows in result.added.items():
+        stored[name] = stored[name].with_rows(spark, rows, store.path(name))
+    for name, keys in result.touched.items():
+        stored[name] = stored[name].with_changes(spark, frames[name], keys, store.path(name))
+    _save_state(spark, store, stored, result.counters)
     return outcomes
 
 
-def _insert(spark, root, kind, written, now, out, after):
+def store_in_parts(spark: SparkSession, root: str, out: str, keys_per_part: int = KEYS_PER_PART) -> None:
+    """Store the tables under ``root`` by key range in ``out``, which a change job can name as ``after``."""
+    state, store = current_state(spark, root), Store(out)
+    tables = dict(zip(TABLE_NAMES, (state.tables.person, state.tables.customer, state.tables.employee)))
+    stored = {n: StoredTable(n, (), keys_per_part).with_rows(spark, t, store.path(n)) for n, t in tables.items()}
+    _save_state(spark, store, stored, changes.issued_keys(state.tables))
+
+
+def _insert(spark, root, kind, now, out, after):
     state = current_state(spark, root, after)
     result = changes.insert_signups(state.tables, read_feed(spark, root, "signups"), kind, now, state.issued)
-    return _save(spark, _store(spark, f"insert_{kind}", out), state, result, written)
+    return _save(spark, _store(spark, f"insert_{kind}", out), state, result)
 
 
 def insert_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Add the person signups; outcome per row: seq, status, rule, person_id."""
-    return _insert(spark, root, "person", ("person",), now, out, after)
+    return _insert(spark, root, "person", now, out, after)
 
 
 def insert_customers(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Add the customer signups, each with a new person, accepted as a pair."""
-    return _insert(spark, root, "customer", ("person", "customer_role"), now, out, after)
+    return _insert(spark, root, "customer", now, out, after)
 
 
 def insert_employees(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Add the employee signups, each with a new person, accepted as a pair."""
-    return _insert(spark, root, "employee", ("person", "employee_role"), now, out, after)
+    return _insert(spark, root, "employee", now, out, after)
 
 
 def add_roles(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Give existing persons a customer or employee role from the grants feed."""
     state = current_state(spark, root, after)
     result = changes.add_roles(state.tables, read_feed(spark, root, "role_grants"), now, state.issued)
-    return _save(spark, _store(spark, "add_roles", out), state, result, ("customer_role", "employee_role"))
+    return _save(spark, _store(spark, "add_roles", out), state, result)
 
 
 def patch_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -104,9 +120,10 @@ def update_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW
     state = current_state(spark, root, after)
     changed, table, outcomes = changes.update_persons(state.tables, read_feed(spark, root, "person_patches"), now)
     store = _store(spark, "update_persons", out)
-    store.write(spark, "outcomes", outcomes)
-    _save_state(spark, store, state, {"person": table}, changes.issued_keys(state.tables, state.issued))
-    return store.write(spark, "changed", changed)
+    changed = store.write(spark, "changed", changed)
+    counters = changes.issued_keys(state.tables, state.issued)
+    _save(spark, store, state, changes.Outcome(outcomes, replace(state.tables, person=table), counters, touched={"person": changed.select("person_id")}))
+    return changed
 
 
 def adjust_loyalty(spark: SparkSession, root: str, out: str | None = None, after: str | None = None) -> DataFrame:
@@ -115,9 +132,10 @@ def adjust_loyalty(spark: SparkSession, root: str, out: str | None = None, after
     t = state.tables
     store = _store(spark, "adjust_loyalty", out)
     feed = read_table(spark, root, "loyalty_adjustments")
-    outcomes = store.write(spark, "outcomes", changes.adjust_loyalty(t, feed))
-    _save_state(spark, store, state, {"customer_role": changes.loyalty_balances(t, outcomes)}, changes.issued_keys(t, state.issued))
-    return outcomes
+    folded = cut_lineage(changes.adjust_loyalty(t, feed), "folded")
+    touched = folded.where(F.col("status") == changes.APPLIED).select("customer_id")
+    table = replace(t, customer=changes.loyalty_balances(t, folded))
+    return _save(spark, store, state, changes.Outcome(folded, table, changes.issued_keys(t, state.issued), touched={"customer_role": touched}))
 
 
 def loyalty_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -161,14 +179,14 @@ def delete_persons(spark: SparkSession, root: str, out: str | None = None, after
     """Remove persons with their role rows and clear their reports' manager."""
     state = current_state(spark, root, after)
     result = changes.delete_persons(state.tables, read_feed(spark, root, "person_removals"), state.issued)
-    return _save(spark, _store(spark, "delete_persons", out), state, result, TABLE_NAMES)
+    return _save(spark, _store(spark, "delete_persons", out), state, result)
 
 
 def rekey_persons(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None, after: str | None = None) -> DataFrame:
     """Move persons to new keys, carrying them into both role tables."""
     state = current_state(spark, root, after)
     result = changes.rekey_persons(state.tables, read_feed(spark, root, "person_rekeys"), now, state.issued)
-    return _save(spark, _store(spark, "rekey_persons", out), state, result, TABLE_NAMES)
+    return _save(spark, _store(spark, "rekey_persons", out), state, result)
 
 
 def stamp_modified(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW) -> DataFrame:

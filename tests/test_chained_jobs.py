@@ -37,3 +37,30 @@ def test_views_follow_the_jobs(spark, small):
     before, after = by_person
     want = {p: "added" if p not in before else "removed" if p not in after else "changed" for p in before.keys() | after.keys() if before.get(p) != after.get(p)}
     assert got == want and set(want.values()) == {"added", "removed", "changed"}
+
+
+def _rows(state) -> dict[str, set]:
+    t = state.tables
+    return {n: {tuple(r) for r in df.collect()} for n, df in zip(changes.TABLE_NAMES, (t.person, t.customer, t.employee))}
+
+
+def test_jobs_rewrite_only_the_key_ranges_they_touch(spark, small):
+    """The same jobs over whole files and over many small ranges end alike."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    changes.store_in_parts(spark, small, f"{out}/start", keys_per_part=20)
+    jobs = [changes.insert_employees, changes.add_roles, changes.update_persons, changes.adjust_loyalty, changes.delete_persons, changes.rekey_persons]
+    whole, parts = None, f"{out}/start"
+    for i, job in enumerate(jobs):
+        job(spark, small, out=f"{out}/whole-{i}", after=whole)
+        job(spark, small, out=f"{out}/parts-{i}", after=parts)
+        whole, parts = f"{out}/whole-{i}", f"{out}/parts-{i}"
+    assert _rows(changes.current_state(spark, small, whole)) == _rows(changes.current_state(spark, small, parts))
+
+
+def test_one_patched_person_writes_one_key_range(spark, small):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    changes.store_in_parts(spark, small, f"{out}/start", keys_per_part=20)
+    spark.createDataFrame([(1, None, 45, ["phone"], None, None, "555", None, None)], schema.SCHEMAS["person_patches"]).write.parquet(f"{out}/person_patches.parquet")
+    assert [r.phone for r in changes.update_persons(spark, out, out=f"{out}/patched", after=f"{out}/start").collect()] == ["555"]
+    before, after = (changes.current_state(spark, out, f"{out}/{x}").stored["person"].folders for x in ("start", "patched"))
+    assert len(before) > 10 and set(after) - set(before) == {(2, f"{out}/patched/person/part=2")} and len(after) == len(before)
