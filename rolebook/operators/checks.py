@@ -75,33 +75,17 @@ def row_violations(t: Tables, only: tuple[str, ...] = ROW_RULES, now: str = sche
 def unique_violations(t: Tables) -> DataFrame:
     """Rows sharing a value that must be unique within their table.
 
-    Each table's unique columns are unpivoted into ``(column_name, value)``
-    pairs, so one aggregation (map-side combined) finds every duplicated value
-    of the table, and one left-semi join matches the rows holding them.
+    Each unique column is counted by itself, in its own type.  Repeated keys are the
+    answer already; for other columns the few repeated values are matched with the
+    rows that hold them.
     """
     parts = []
     for table, df in _tables(t).items():
         key = schema.KEYS[table]
-        pairs = F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                for c in schema.UNIQUE[table]
-            ]
-        )
-        held = (
-            df.select(F.col(key).alias("row_key"), F.explode(pairs).alias("p"))
-            .select("row_key", "p.column_name", "p.value")
-            .where(F.col("value").isNotNull())
-        )
-        repeated = (
-            held.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-            .select("column_name", "value")
-        )
-        parts.append(
-            held.join(repeated, ["column_name", "value"], "left_semi").select(
-                F.lit(table).alias("table_name"), "row_key", F.lit("unique").alias("rule"), "column_name"
-            )
-        )
+        for c in schema.UNIQUE[table]:
+            repeated = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(c)
+            rows = repeated if c == key else df.select(key, c).join(repeated, c, "left_semi")
+            parts.append(rows.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), F.lit("unique").alias("rule"), F.lit(c).alias("column_name")))
     return _union(parts).distinct()
 
 

@@ -82,9 +82,11 @@ def employee_complete(t: Tables) -> DataFrame:
     The manager's name comes from two lookups: manager_id to the manager's
     employee row, then that row's person_id to a person.  Both are outer joins,
     so an employee without a (known) manager keeps a null manager_name.  One
-    link is followed; the manager may belong to any department.
+    link is followed; the manager may belong to any department.  Names are
+    looked up for employees whom somebody reports to, not for all.
     """
-    return _employee_records(t.person, t.employee, t.employee)
+    managers = t.employee.select(F.col("manager_id").alias("employee_id")).distinct()
+    return _employee_records(t.person, t.employee, t.employee.join(managers, "employee_id", "left_semi"))
 
 
 def _employee_lookup(t: Tables, staff: DataFrame) -> DataFrame:

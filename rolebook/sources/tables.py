@@ -1,9 +1,10 @@
 """Readers for the stored model, its change feeds and the legacy tables.
 
-Every reader applies the declared schema of ``rolebook.schema``.  Stored rows
-that are exact copies count once, so ``read_tables`` merges them with
-``distinct()``: a hash aggregate whose map-side combine collapses even a very
-large group of copies before anything is shuffled.
+Every reader applies the declared schema of ``rolebook.schema``.  Persons and
+customers may be stored in exact copies, which count once, so ``read_tables`` merges
+them with ``distinct()``: a hash aggregate whose map-side combine collapses even a very
+large group of copies before anything is shuffled.  Employee keys are unique, so
+employees are read as they are.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The three stored tables, exact copies merged."""
+    """The three stored tables, exact copies of persons and customers merged."""
 
     person: DataFrame
     customer: DataFrame
@@ -46,7 +47,7 @@ class Tables:
 
     @staticmethod
     def of(person: DataFrame, customer: DataFrame, employee: DataFrame) -> "Tables":
-        return Tables(person.distinct(), customer.distinct(), employee.distinct())
+        return Tables(person.distinct(), customer.distinct(), employee)
 
 
 def read_tables(spark: SparkSession, root: str) -> Tables:
@@ -54,5 +55,5 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(
         read_table(spark, root, "person", distinct=True),
         read_table(spark, root, "customer_role", distinct=True),
-        read_table(spark, root, "employee_role", distinct=True),
+        read_table(spark, root, "employee_role"),
     )

@@ -57,3 +57,11 @@ def test_windows_are_partitioned(spark, small, name):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "], [" in line.split("Window [", 1)[1], line
+
+
+def test_few_exchanges(spark, small):
+    """Department statistics move partial results only; names are looked up for managers only."""
+    assert _plan(reads.department_statistics(spark, small)).count("Exchange hashpartitioning") == 1
+    plan = reads.employee_complete(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftSemi") == 1
+    assert "cast(" not in _plan(reads.check_unique(spark, small))
