@@ -5,6 +5,11 @@ outer spaces; the name (case, spacing and outer spaces ignored) with the
 whole phone number; and the name with the normalized address.  Persons
 sharing any key belong to one group, and groups are closed transitively.
 
+Among persons who share a phone number or an address, names may also differ by typing
+errors: they match if they are equal after leaving out at most one letter of the first
+name and one of the rest, so every slip of one letter is found, and two swapped letters
+are too.  ``A. Bee`` matches ``Ann Bee`` there if no other first name fits.
+
 Phone numbers are compared without the prefix that dials abroad (00, 011 or +), a
 trunk 0, and the leading 1 of North American numbers.  Other country codes count, so
 a number written without its country equals only North American and other such ones.
@@ -54,13 +59,45 @@ def match_keys(person: DataFrame) -> DataFrame:
     )
 
 
+def near_name_keys(person: DataFrame) -> DataFrame:
+    """``person_id, kind, key`` for names at a shared phone or address that may be misspelt or abbreviated."""
+    words = F.split(F.trim(F.regexp_replace(_norm_text("name"), r"\.", " ")), " +")
+    digits = F.regexp_replace(F.col("phone"), r"\(0\)|[^0-9]", "")
+    phone = F.when(F.length(digits) >= 7, F.concat(F.lit("phone|"), F.regexp_replace(digits, _DIALLED_BEFORE, "")))
+    address = _norm_text("address")
+    places = F.array_compact(F.array(phone, F.when(address != "", F.concat(F.lit("address|"), address))))
+    named = (
+        person.where(F.size(words) >= 2)
+        .select("person_id", F.explode(places).alias("place"), words[0].alias("first"), F.array_join(F.slice(words, 2, 100), " ").alias("last"))
+        .distinct()
+    )
+    shared = named.groupBy("place").agg(F.min("person_id").alias("a"), F.max("person_id").alias("b")).where("a < b").select("place")
+    named = named.join(shared, "place", "left_semi")
+
+    def shortened(word: str) -> Column:
+        """The word, and if it has at least four letters, all that are left when one is taken out."""
+        length = F.length(word)
+        return F.transform(F.sequence(F.lit(0), F.when(length >= 4, length).otherwise(0)), lambda i: F.concat(F.left(F.col(word), i - 1), F.substr(F.col(word), i + 1)))
+
+    near = (
+        named.select("person_id", "place", "last", F.explode(shortened("first")).alias("first"))
+        .select("person_id", "place", "first", F.explode(shortened("last")).alias("last"))
+        .select("person_id", F.lit("near_name").alias("kind"), F.concat_ws("|", "place", "first", "last").alias("key"))
+    )
+    full = F.when(F.length("first") > 1, F.col("first"))
+    initials = named.withColumn("key", F.concat_ws("|", "place", F.left("first", F.lit(1)), "last"))
+    clear = initials.groupBy("key").agg(F.min(F.length("first")).alias("shortest"), F.min(full).alias("a"), F.max(full).alias("b")).where("shortest = 1 AND a = b")
+    short = initials.join(clear, "key", "left_semi").select("person_id", F.lit("initial").alias("kind"), "key")
+    return near.unionByName(short).distinct()
+
+
 def duplicate_persons(t: Tables) -> DataFrame:
     """``person_id, match_id, persons, matched_on`` for persons in a group of two or more.
 
     ``match_id`` is the smallest person_id of the group, ``persons`` its size,
     and ``matched_on`` the kinds of key that tie this person to the others.
     """
-    keys = match_keys(t.person)
+    keys = match_keys(t.person).unionByName(near_name_keys(t.person))
     shared = keys.groupBy("kind", "key").agg(F.countDistinct("person_id").alias("_n")).where("_n >= 2").drop("_n")
     edges = cut_lineage(keys.join(shared, ["kind", "key"], "left_semi"), "match")
     labels = cut_lineage(edges.select("person_id").distinct().withColumn("label", F.col("person_id")), "match")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolebook import schema
-from rolebook.operators import checks, loading, migration, records
+from rolebook.operators import checks, loading, matching, merging, migration, records
 from rolebook.sources.store import Store, counters_frame, job_dir
 from rolebook.sources.tables import Tables, read_table, read_tables
 
@@ -146,3 +146,20 @@ def shared_attributes(spark: SparkSession, root: str) -> DataFrame:
 def supertype_savings(spark: SparkSession, root: str) -> DataFrame:
     """How much contact data the shared person table saves against the flat tables."""
     return migration.supertype_savings(*_legacy(spark, root))
+
+
+def merge_duplicate_persons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge persons, and those of ``person_imports``, that are likely the same human.
+
+    Writes the three tables after the merge and ``merged_keys``, the old and the kept key of
+    every merged person; ``loyalty_points`` of the new customer table is a long, as it holds sums.
+    Returns one row per merged person.
+    """
+    t = read_tables(spark, root)
+    t = Tables(t.person.unionByName(read_table(spark, root, "person_imports", distinct=True)), t.customer, t.employee)
+    merged = merging.merge_persons(t, matching.duplicate_persons(t))
+    store = Store(out or job_dir(spark, "merge_duplicate_persons"))
+    for name, df in _frames(merged.tables).items():
+        store.write(spark, name, df)
+    store.write(spark, "merged_keys", merged.keys)
+    return store.write(spark, "merged_persons", merged.groups)

@@ -75,6 +75,7 @@ __all__ = ["MAX_POINTS"]
 
 SCHEMAS: dict[str, T.StructType] = {
     "person": PERSON,
+    "person_imports": PERSON,
     "customer_role": CUSTOMER,
     "employee_role": EMPLOYEE,
     "signups": SIGNUPS,

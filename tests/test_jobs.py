@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rolebook.operators import hierarchy, learn, matching
 from rolebook.plans import change_log
-from rolebook.sources.tables import read_tables
+from rolebook.sources.tables import Tables, read_tables
 from tests.conftest import data_dir
 
 
@@ -61,10 +61,21 @@ def test_phone_numbers_are_compared_whole(spark):
     assert list(groups.values()) == [[0, 1, 2], [3, 4, 5, 6], [7]]
 
 
+def test_misspelt_and_abbreviated_names(spark):
+    # Made-up people; the third column groups those who are the same.
+    people = [
+        ("Soren Mavik", "5550001", 0), ("Sorn Mavikk", "555-0001", 0), ("S. Mavik", "555 0001", 0), ("Osren Mavik", "5550001", 0), ("Dana Mavik", "5550001", 1),
+        ("Ann Bee", "5550002", 2), ("Abe Bee", "5550002", 3), ("A. Bee", "5550002", 4), ("Soren Mavick", "5550003", 5), ("Li Wu", "5550004", 6), ("Lo Wu", "5550004", 7),
+    ]
+    person = spark.createDataFrame([(i, n, None, None, p) for i, (n, p, _) in enumerate(people)], "person_id long, name string, address string, email string, phone string")
+    got = {r.person_id: r.match_id for r in matching.duplicate_persons(Tables(person, person, person)).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 0}
+
+
 def test_matcher_groups_equal_union_find(spark):
     root = data_dir("sf0.01")
     t = read_tables(spark, root)
-    keys = [tuple(r) for r in matching.match_keys(t.person).collect()]
+    keys = [tuple(r) for r in matching.match_keys(t.person).unionByName(matching.near_name_keys(t.person)).collect()]
     parent = {}
 
     def find(a):
