@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rolebook import schema
 from rolebook.functions import rules
+from rolebook.functions.numbering import numbered
 from rolebook.operators import changes, checks, summaries
 from rolebook.sources.tables import Tables
 
@@ -148,3 +149,12 @@ def test_patches_and_taken_emails(spark):
     patches = spark.createDataFrame(feed, schema.SCHEMAS["person_patches"])
     judged = changes.patch_checks(_tables(spark, persons), patches).collect()
     assert {r.seq: r.rule or r.status for r in judged} == {i: c[3] for i, c in enumerate(cases)}
+
+
+def test_numbers_run_on_from_range_to_range(spark):
+    df = spark.range(0, 3000, 3).withColumnRenamed("id", "seq").repartition(4)
+    even = F.col("seq") % 2 == 0
+    for rows_in_range in (70, 5000):
+        got = numbered(df, {"all_rows": F.lit(True), "even": even}, rows_in_range=rows_in_range).orderBy("seq").collect()
+        assert [r.all_rows for r in got] == list(range(1, 1001))
+        assert [r.even for r in got] == [None if i % 2 else i // 2 + 1 for i in range(1000)]
