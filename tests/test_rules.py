@@ -11,6 +11,7 @@ from rolebook import schema
 from rolebook.functions import rules
 from rolebook.functions.numbering import numbered
 from rolebook.operators import changes, checks, summaries
+from rolebook.sources.store import cut_lineage
 from rolebook.sources.tables import Tables
 
 T0 = dt.datetime(2024, 1, 1)
@@ -152,7 +153,7 @@ def test_patches_and_taken_emails(spark):
 
 
 def test_numbers_run_on_from_range_to_range(spark):
-    df = spark.range(0, 3000, 3).withColumnRenamed("id", "seq").repartition(4)
+    df = cut_lineage(spark.range(0, 3000, 3).withColumnRenamed("id", "seq").repartition(4))
     even = F.col("seq") % 2 == 0
     for rows_in_range in (70, 5000):
         got = numbered(df, {"all_rows": F.lit(True), "even": even}, rows_in_range=rows_in_range).orderBy("seq").collect()
