@@ -1,26 +1,30 @@
-"""Log probabilities of texts under a Katz backoff bigram model of the corpus.
+"""Log probabilities of texts under a Katz backoff model of word triples, or longer.
 
-A word seen after its predecessor in training has its Good-Turing discounted
-relative frequency.  Any other word has its single-word probability, times the
-predecessor's backoff weight, which hands out exactly what the discounts left over.
-So the probabilities after any word sum to one.
+A word seen after its two predecessors in training has its Good-Turing discounted
+relative frequency.  Any other word falls back to its probability after one predecessor,
+times a backoff weight that hands out exactly what the discounts left over, and from there
+to its single-word probability.  So the probabilities after any words sum to one.
 
 The model never travels whole.  Documents are packed into blocks of about
-``BLOCK_TOKENS`` tokens.  Each block sends its distinct words and word pairs, with its
-own training counts, to the partition of the table that the pair belongs to.  There
-the counts of all blocks are added, stored, and returned to every block that asked.
-Backoff weights are made by a second exchange keyed by the preceding word.  A pair that
-occurs everywhere costs one row per block, and no step needs more memory for more text.
+``BLOCK_TOKENS`` tokens.  Each block sends its distinct words, pairs and triples, with its
+own training counts, to the partition of the table that they belong to.  There the counts
+of all blocks are added, stored, and returned to every block that asked.  Backoff weights
+are made order by order, by an exchange keyed by the preceding words, as the weights after
+two words need the probabilities after one.  An n-gram that occurs everywhere costs one
+entry per block, and no step needs more memory for more text.  A message from a block to a
+partition holds at least one n-gram, so there are never more messages than n-grams in the blocks.
 
 Letters A to Z are lower-cased, words are runs of characters other than space, tab to
 carriage return, and every text ends with an end token; a null text is its end token
 alone.  Words never seen in training share the probability of one extra word.  Rows
-that repeat are scored, and learned from, as often as they occur.
+that repeat are scored, and learned from, as often as they occur.  An empty table gives
+an empty result.  Columns other than the id and the text are not read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +33,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolebook.llm.arrays import LOWER, U64, mix, texts, word_hashes
-from rolebook.llm.steps import stored
+from rolebook.llm.steps import stored, tables_for_now
 
 BLOCK_TOKENS = 1_500_000
 #: Counts above this are taken as they are, without a discount.
 TRUSTED = 5
 END, BEGIN = U64(0xE4D), U64(0xBE61)
+#: The last bits of a table key hold the length of its n-gram.
+_LENGTH = U64(7)
 _BLOCK = "block long, doc_ids array<long>, trains binary, lengths binary, tokens binary, words binary, n_grams long"
 
 
@@ -61,105 +67,108 @@ def _unpacked_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data, U64), dtype=U64)
 
 
-def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_documents(order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Blocks of tokens, numbered within the block."""
-    number = TaskContext.get().partitionId() << 32
-    ids, trains, parts, held = [], [], [], 0
 
-    def block() -> pa.RecordBatch:
+    def block(number: int, ids: list, trains: list, parts: list) -> pa.RecordBatch:
         words, tokens = np.unique(np.concatenate(parts), return_inverse=True)
         lengths = np.array([len(p) for p in parts], np.int32)
-        made = Block(np.array(trains, bool), lengths, tokens.astype(np.int32), words)
-        row = [number, ids, _packed(made.trains), _packed(lengths), _packed(made.tokens), _packed_sorted(words), len(words) + len(made.pairs)]
+        made = Block(np.array(trains, bool), lengths, tokens.astype(np.int32), words, order)
+        row = [number, ids, _packed(made.trains), _packed(lengths), _packed(made.tokens), _packed_sorted(words), sum(len(g.hashes) for g in made.grams)]
         kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], ["block", "doc_ids", "trains", "lengths", "tokens", "words", "n_grams"])
 
-    for batch in batches:
-        for doc_id, train, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
-            ids.append(doc_id)
-            trains.append(train)
-            parts.append(np.append(word_hashes(LOWER[text]), END))
-            held += len(parts[-1])
-            if held >= BLOCK_TOKENS:
-                yield block()
-                ids, trains, parts, held = [], [], [], 0
-                number += 1
-    if parts:
-        yield block()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        ids, trains, parts, held = [], [], [], 0
+        for batch in batches:
+            for doc_id, train, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
+                ids.append(doc_id)
+                trains.append(train)
+                parts.append(np.append(word_hashes(LOWER[text]), END))
+                held += len(parts[-1])
+                if held >= BLOCK_TOKENS:
+                    yield block(number, ids, trains, parts)
+                    ids, trains, parts, held = [], [], [], 0
+                    number += 1
+        if parts:
+            yield block(number, ids, trains, parts)
+
+    return pack
+
+
+def _numbered(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's number among the distinct ones, and a place where each distinct one stands."""
+    bits = len(values).bit_length()
+    if bound.bit_length() + bits < 64:  # value and place sort much faster as one number
+        both = np.sort(values << bits | np.arange(len(values)))
+        ordered, place = both >> bits, both & ((1 << bits) - 1)
+    else:
+        place = np.argsort(values, kind="stable")
+        ordered = values[place]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    number = np.empty(len(values), np.int64)
+    number[place] = np.cumsum(new) - 1
+    return number, place[new]
+
+
+@dataclass
+class Grams:
+    """The distinct n-grams of one length in a block."""
+
+    hashes: np.ndarray
+    #: The n-gram that ends at each token.
+    of: np.ndarray
+    #: The words before the last one, as a shorter n-gram; the number of those at the start of a text.
+    history: np.ndarray | None = None
+    #: The n-gram without its first word, as a shorter n-gram.
+    lower: np.ndarray | None = None
 
+    def histories(self) -> np.ndarray:
+        """What the n-grams that are one word longer can follow."""
+        return np.append(self.hashes, BEGIN)
 
-class Block:
-    """The tokens of some documents with their distinct words and word pairs."""
 
-    def __init__(self, trains: np.ndarray, lengths: np.ndarray, tokens: np.ndarray, words: np.ndarray):
-        self.trains, self.lengths, self.tokens, self.words = trains, lengths, tokens, words
-        starts = np.cumsum(lengths) - lengths
-        before = np.empty(len(tokens), np.int64)
-        before[1:] = tokens[:-1]
-        before[starts] = len(words)  # stands for the beginning of a text
-        self.pairs, self.pair_of = np.unique(before * (len(words) + 1) + tokens, return_inverse=True)
-        self.first, self.second = np.divmod(self.pairs, len(words) + 1)
+class Block:
+    """The tokens of some documents with their distinct n-grams of up to ``order`` words."""
+
+    def __init__(self, trains: np.ndarray, lengths: np.ndarray, tokens: np.ndarray, words: np.ndarray, order: int):
+        self.trains, self.lengths, self.tokens = trains, lengths, tokens
+        self.starts = np.cumsum(lengths) - lengths
+        self.grams = [Grams(words, tokens)]
+        for _ in range(1, order):
+            short = self.grams[-1]
+            before = np.empty(len(tokens), np.int64)
+            before[1:] = short.of[:-1]
+            before[self.starts] = len(short.hashes)
+            of, place = _numbered(before * len(words) + tokens, (len(short.hashes) + 1) * len(words))
+            hashes = mix(short.histories()[before[place]] * U64(0x9E3779B97F4A7C15) + words[tokens[place]])
+            self.grams.append(Grams(hashes, of, before[place], short.of[place]))
 
     @classmethod
-    def read(cls, row: dict) -> Block:
-        return cls(_unpacked(row["trains"], bool), _unpacked(row["lengths"], np.int32), _unpacked(row["tokens"], np.int32), _unpacked_sorted(row["words"]))
+    def read(cls, row: dict, order: int) -> Block:
+        return cls(_unpacked(row["trains"], bool), _unpacked(row["lengths"], np.int32), _unpacked(row["tokens"], np.int32), _unpacked_sorted(row["words"]), order)
 
     def keys(self) -> np.ndarray:
-        """Table keys of all words, then of all pairs.  Word keys are even, pair keys odd."""
-        histories = self.histories()
-        return np.concatenate([self.words & ~U64(1), mix(histories[self.first] * U64(0x9E3779B97F4A7C15) + self.words[self.second]) | U64(1)])
-
-    def histories(self) -> np.ndarray:
-        return np.append(self.words, BEGIN)
+        """Table keys of all words, then of all pairs, and so on."""
+        return np.concatenate([g.hashes & ~_LENGTH | U64(n) for n, g in enumerate(self.grams)])
 
     def counts(self) -> np.ndarray:
-        """Occurrences of each word and pair in training texts."""
+        """Occurrences of each n-gram in training texts."""
         learned = np.repeat(self.trains, self.lengths).astype(float)
-        return np.concatenate([np.bincount(self.tokens, learned, len(self.words)), np.bincount(self.pair_of, learned, len(self.pairs))])
-
-
-def _exchange(asked: DataFrame, bits: int, width: int, finish: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, list | None]], name: str) -> DataFrame:
-    """Add up the ``width`` values of each key over all blocks and answer every block.
-
-    The table is cut into ``2^bits`` parts by the keys' first bits.  An answer holds, for
-    one block and part, a number per key asked for, in key order.
-    """
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            for block, keys, values in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-                keys = _unpacked_sorted(keys)
-                held.append((keys, np.full(len(keys), block), _unpacked(values, np.float64, width).reshape(len(keys), width)))
-        if not held:
-            return
-        key, block, values = (np.concatenate(x) for x in zip(*held))
-        held.clear()
-        order = np.lexsort((block, key))
-        key, block, values = key[order], block[order], values[order]
-        new = np.concatenate([[True], key[1:] != key[:-1]])
-        totals, stats = finish(key[new], np.add.reduceat(values, np.flatnonzero(new), 0), new)
-        part = (key >> U64(64 - bits)).astype(np.int64) if bits else np.zeros(len(key), np.int64)
-        order = np.lexsort((key, block, part))
-        part, block, totals = part[order], block[order], totals[order]
-        cuts = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (block[1:] != block[:-1])]))
-        for start, end in zip(cuts, [*cuts[1:], len(part)]):
-            yield _answer(block[start], part[start], _packed(totals[start:end]), None)
-        if stats is not None:
-            yield _answer(None, None, None, stats)
+        return np.concatenate([np.bincount(g.of, learned, len(g.hashes)) for g in self.grams])
 
-    answers = asked.repartitionById(1 << bits, F.col("part")).mapInArrow(add, "block long, part int, totals binary, stats array<double>")
-    return stored(answers, name)
+    def by_length(self, values: np.ndarray) -> list[np.ndarray]:
+        return np.split(values, np.cumsum([len(g.hashes) for g in self.grams])[:-1])
 
 
-def _answer(block, part, totals, stats) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.float64())]
-    return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip((block, part, totals, stats), kinds)], ["block", "part", "totals", "stats"])
+_ASKED = "part int, block long, keys binary, values binary"
+_ANSWERED = "block long, part int, totals binary, stats array<double>"
 
 
 def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
     """A row per part of the table: the block's keys in it, in order, and their values."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, values = keys[order], values[order]
     cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=U64) << U64(64 - bits)) if bits else []
     parts = [(i, k, v) for i, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts))) if len(k)]
@@ -172,20 +181,61 @@ def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.Reco
     return pa.RecordBatch.from_arrays(columns, ["part", "block", "keys", "values"])
 
 
-_ASKED = "part int, block long, keys binary, values binary"
+def _answer(block, part, totals, stats) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.float64())]
+    return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip((block, part, totals, stats), kinds)], ["block", "part", "totals", "stats"])
 
 
-def _count(key: np.ndarray, sums: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, list]:
-    """Totals, negative for the first block that asked, and what the discounts need."""
-    count = sums[:, 0]
-    pair, seen = (key & U64(1)) == 1, count > 0
-    stats = [float(count[~pair].sum()), float((~pair & seen).sum()), *(float((pair & (count == r)).sum()) for r in range(1, TRUSTED + 2))]
-    totals = count[np.cumsum(new) - 1]
-    return np.where(new, -totals, totals).astype(np.int64), stats
+def _exchange(asked: DataFrame, bits: int, width: int, finish: Callable) -> DataFrame:
+    """Add up the ``width`` values of each key over all blocks and answer every block.
+
+    The table is cut into ``2^bits`` parts by the keys' first bits.  ``finish`` takes the
+    distinct keys, their sums, and for all entries in key order the number of their key and
+    their own values.  An answer holds, for one block and part, what ``finish`` returns for
+    each key asked for, in key order.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held += zip(*(batch.column(i).to_pylist() for i in range(4)))
+        if not held:
+            return
+        held.sort(key=lambda message: message[:2])
+        names = [message[:2] for message in held]
+        keys = [_unpacked_sorted(message[2]) for message in held]
+        ends = np.cumsum([len(k) for k in keys])
+        key, values = np.concatenate(keys), np.concatenate([_unpacked(message[3], np.float64, width).reshape(-1, width) for message in held])
+        held.clear()
+        order = np.argsort(key, kind="stable")  # merges the messages, which are in order already
+        key, values = key[order], values[order]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        found, stats = finish(key[new], np.add.reduceat(values, np.flatnonzero(new), 0), np.cumsum(new) - 1, values)
+        totals = np.empty_like(found)
+        totals[order] = found
+        for (part, block), mine in zip(names, np.split(totals, ends[:-1])):
+            yield _answer(block, part, _packed(mine), None)
+        if stats is not None:
+            yield _answer(None, None, None, stats)
+
+    return asked.repartitionById(1 << bits, F.col("part")).mapInArrow(add, _ANSWERED)
+
+
+def _count(order: int) -> Callable:
+    def finish(key: np.ndarray, sums: np.ndarray, at: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, list]:
+        """Totals, negative for the first block that asked, and what the discounts need."""
+        count, length = sums[:, 0].astype(np.int64), (key & _LENGTH).astype(np.int64)
+        stats = [count[length == 0].sum(), (count[length == 0] > 0).sum()]
+        for n in range(1, order):
+            stats += list(np.bincount(np.minimum(count[length == n], TRUSTED + 2), minlength=TRUSTED + 3)[1 : TRUSTED + 2])
+        first = np.diff(at, prepend=-1) > 0
+        return np.where(first, -count[at], count[at]), [float(x) for x in stats]
+
+    return finish
 
 
 def discounts(of_count: list[float]) -> np.ndarray:
-    """Factor for pairs seen ``r`` times, at index ``r``; ``of_count[r - 1]`` pairs were.
+    """Factor for n-grams seen ``r`` times, at index ``r``; ``of_count[r - 1]`` n-grams were.
 
     Where a small corpus gives no usable Good-Turing estimate, half an occurrence is taken off.
     """
@@ -198,15 +248,14 @@ def discounts(of_count: list[float]) -> np.ndarray:
     return factors
 
 
-def _weigh(key: np.ndarray, sums: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, None]:
-    """Per preceding word, log10 of its backoff weight and of what its counts are divided by."""
-    seen, discounted, lower = sums.T
-    # A word whose pairs all go without discount lends one occurrence to unseen words.
-    total = np.where(seen - discounted > 1e-9 * seen, seen, seen + 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        backoff = np.where(seen > 0, (1 - discounted / total) / np.maximum(1 - lower, 1e-12), 1.0)
-        both = np.log10(np.stack([backoff, np.maximum(total, 1)], 1))
-    return both[np.cumsum(new) - 1], None
+def _weigh(_: np.ndarray, sums: np.ndarray, at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, None]:
+    """Per history, its backoff weight, for blocks that need it, and what its counts are divided by."""
+    seen, freed, lower, _ = sums.T
+    # A history whose n-grams all go without discount lends one occurrence to unseen words.
+    lends = freed <= 1e-9 * seen
+    total = seen + lends
+    backoff = np.where(seen > 0, (freed + lends) / total / np.maximum(1 - lower, 1e-12), 1.0)
+    return np.stack([np.where(values[:, 3] > 0, backoff[at], 1.0), total[at]], 1), None
 
 
 def _with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
@@ -218,68 +267,97 @@ def _read(answers: list[dict], keys: np.ndarray, kind, width: int = 1) -> np.nda
     """A block's answers, in the order of its own keys."""
     found = np.concatenate([_unpacked(a["totals"], kind, width).reshape(-1, width) for a in answers])
     out = np.empty_like(found)
-    out[np.argsort(keys, kind="stable")] = found
+    out[np.argsort(keys)] = found
     return out
 
 
-def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+@dataclass
+class Model:
+    """What all tasks need to know: training tokens, distinct words, and discounts by n-gram length."""
+
+    tokens: float
+    types: float
+    factors: list[np.ndarray]
+
+    def discounted(self, length: int, counts: np.ndarray) -> np.ndarray:
+        return counts * self.factors[length - 1][np.minimum(counts, TRUSTED + 1)]
+
+    def single(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+
+    def log_probabilities(self, block: Block, counts: list[np.ndarray], row: dict, length: int) -> np.ndarray:
+        """Of the last word of each n-gram of one length after the words before it."""
+        if length == 0:
+            return self.single(np.abs(counts[0]))
+        shorter = self.log_probabilities(block, counts, row, length - 1)
+        grams, count = block.grams[length], np.abs(counts[length])
+        backoff, total = _read(row[f"weights{length}"], block.grams[length - 1].histories(), np.float64, 2)[grams.history].T
+        seen = self.discounted(length, np.maximum(count, 1)) / np.maximum(total, 1)
+        return np.where(count > 0, np.log10(seen), np.log10(backoff) + shorter[grams.lower])
+
+
+def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """Per row ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
-    The model learns from the rows for which ``held_out`` is false.  ``n_known`` counts
-    tokens seen in training; ``base_score`` is the text's log10 probability from single-word
-    counts, each raised by one half.
+    The model learns n-grams of up to ``order`` words (2 to 8) from the rows for which
+    ``held_out`` is false.  ``n_known`` counts tokens seen in training; ``base_score`` is the
+    text's log10 probability from single-word counts, each raised by one half.
     """
     base = docs.select(F.col(id_column).cast("long"), (~held_out).alias("train"), F.col(text))
-    blocks = stored(base.mapInArrow(_pack_documents, _BLOCK), "token-blocks")
-    grams = blocks.agg(F.sum("n_grams")).first()[0] or 0
-    bits = max(0, int(grams // 1_000_000).bit_length())
-
-    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with tables_for_now(docs.sparkSession) as store:
+        blocks = store(base.mapInArrow(_pack_documents(order), _BLOCK), "token-blocks")
+        grams = blocks.agg(F.sum("n_grams")).first()[0] or 0
+        bits = max(0, int(grams // 1_000_000).bit_length())
+
+        def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                block = Block.read(row, order)
+                yield _ask(row["block"], block.keys(), block.counts()[:, None], bits)
+
+        counted = store(_exchange(blocks.mapInArrow(ask_counts, _ASKED), bits, 1, _count(order)), "gram-counts")
+        stats = counted.where("stats IS NOT NULL").select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
+        tokens, types, *of_count = [v for _, v in sorted(map(tuple, stats))] or [0.0] * (2 + (order - 1) * (TRUSTED + 1))
+        model = Model(tokens, types, [discounts(x) for x in np.split(np.array(of_count), order - 1)])
+        known = _with_answers(blocks, counted, "counts")
+
+        for length in range(1, order):
+            weighed = store(_exchange(known.mapInArrow(_ask_weights(model, length, order, bits), _ASKED), bits, 4, _weigh), "backoff-weights")
+            known = _with_answers(known, weighed, f"weights{length}")
+        return stored(known.mapInArrow(_score(model, order), _SCORED), "text-scores")
+
+
+def _ask_weights(model: Model, length: int, order: int, bits: int) -> Callable:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = Block.read(row)
-            yield _ask(row["block"], block.keys(), block.counts()[:, None], bits)
+            block = Block.read(row, order)
+            counts = block.by_length(_read(row["counts"], block.keys(), np.int64)[:, 0])
+            grams, histories = block.grams[length], block.grams[length - 1].histories()
+            own = np.maximum(-counts[length], 0)  # each n-gram counts for its first block alone
+            shorter = 10 ** model.log_probabilities(block, counts, row, length - 1)[grams.lower]
+            parts = (own, own - model.discounted(length, own), shorter * (own > 0), counts[length] == 0)
+            sums = np.stack([np.bincount(grams.history, p, len(histories)) for p in parts], 1)
+            yield _ask(row["block"], histories, sums, bits)
 
-    counted = _exchange(blocks.mapInArrow(ask_counts, _ASKED), bits, 1, _count, "gram-counts")
-    stats = counted.where("stats IS NOT NULL").select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
-    tokens, types, *of_count = [v for _, v in sorted(map(tuple, stats))] or [0.0] * (TRUSTED + 3)
-    factors = discounts(of_count)
-    known = _with_answers(blocks, counted, "counts")
+    return ask
 
-    def single(counts: np.ndarray) -> np.ndarray:
-        return (counts + 0.5) / (tokens + 0.5 * (types + 1))
 
-    def ask_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            block = Block.read(row)
-            counts = _read(row["counts"], block.keys(), np.int64)[:, 0]
-            word, pair = np.abs(counts[: len(block.words)]), -counts[len(block.words) :]
-            own = np.maximum(pair, 0)  # each pair counts for its first block alone
-            parts = (own, own * factors[np.minimum(own, TRUSTED + 1)], single(word)[block.second] * (own > 0))
-            sums = np.stack([np.bincount(block.first, p, len(block.words) + 1) for p in parts], 1)
-            yield _ask(row["block"], block.histories(), sums, bits)
+_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
-    weighed = _exchange(known.mapInArrow(ask_weights, _ASKED), bits, 3, _weigh, "backoff-weights")
 
+def _score(model: Model, order: int) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = Block.read(row)
-            counts = np.abs(_read(row["counts"], block.keys(), np.int64)[:, 0])
-            word, pair = counts[: len(block.words)], counts[len(block.words) :]
-            backoff, total = _read(row["weights"], block.histories(), np.float64, 2).T
-            alone = np.log10(single(word))
-            with np.errstate(divide="ignore"):
-                after = np.where(pair > 0, np.log10(pair * factors[np.minimum(pair, TRUSTED + 1)]) - total[block.first], backoff[block.first] + alone[block.second])
-            starts = np.cumsum(block.lengths) - block.lengths
-            sums = [np.add.reduceat(x, starts) for x in (after[block.pair_of], alone[block.tokens], (word > 0)[block.tokens].astype(np.int64))]
-            n = len(starts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(~block.trains), pa.array(block.lengths.astype(np.int64)), pa.array(sums[2]), pa.array(np.full(n, int(tokens))), pa.array(sums[1]), pa.array(sums[0])],
-                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-            )
-
-    return _with_answers(known, weighed, "weights").mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    )
+            block = Block.read(row, order)
+            counts = block.by_length(_read(row["counts"], block.keys(), np.int64)[:, 0])
+            after = model.log_probabilities(block, counts, row, order - 1)[block.grams[-1].of]
+            alone, seen = model.single(np.abs(counts[0]))[block.tokens], (counts[0] != 0)[block.tokens].astype(np.int64)
+            known, base, full = (np.add.reduceat(x, block.starts) for x in (seen, alone, after))
+            columns = [row["doc_ids"], ~block.trains, block.lengths, known, np.full(len(known), int(model.tokens)), base, full]
+            kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
+            names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(k) for c, k in zip(columns, kinds)], names)
+
+    return score
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

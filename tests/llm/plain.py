@@ -102,37 +102,49 @@ def near_duplicate_classes(docs, threshold=0.8):
 
 
 class Katz:
-    """A bigram model from dictionaries, with the library's discounts given."""
+    """A model of ``order`` words from dictionaries, with the library's discounts given."""
 
-    def __init__(self, texts, discounts, trusted):
-        self.single, self.pair, self.after = Counter(), Counter(), defaultdict(set)
+    def __init__(self, texts, discounts, trusted, order=3):
+        self.count, self.after, self.order, self.trusted = Counter(), defaultdict(set), order, trusted
+        self.single = Counter()
         for t in texts:
             w = self.tokens(t)
             self.single.update(w)
-            for a, b in zip(["<begin>", *w], w):
-                self.pair[a, b] += 1
-                self.after[a].add(b)
+            for h, x in self.places(w):
+                for k in range(1, order):
+                    self.count[h[-k:], x] += 1
+                    self.after[h[-k:]].add(x)
         self.n, self.v = sum(self.single.values()), len(self.single)
-        counts = Counter(self.pair.values())
-        self.factor, self.trusted = discounts([counts[r] for r in range(1, trusted + 2)]), trusted
+        self.factor = {}
+        for k in range(1, order):
+            counts = Counter(c for (h, _), c in self.count.items() if len(h) == k)
+            self.factor[k] = discounts([counts[r] for r in range(1, trusted + 2)])
 
     @staticmethod
     def tokens(text):
         return [*words((text or "").translate(LOWER)), "<end>"]
 
+    def places(self, w):
+        """Every token with the words before it."""
+        padded = ["<begin>"] * (self.order - 1) + w
+        return [(tuple(padded[i : i + self.order - 1]), x) for i, x in enumerate(w)]
+
     def alone(self, w):
         return (self.single[w] + 0.5) / (self.n + 0.5 * (self.v + 1))
 
     def probability(self, h, w):
-        seen = [self.pair[h, x] for x in self.after[h]]
-        if not seen:
+        if not h:
             return self.alone(w)
-        kept = [c * self.factor[min(c, self.trusted + 1)] for c in seen]
-        total = sum(seen) + (sum(seen) - sum(kept) <= 1e-9 * sum(seen))
-        if c := self.pair[h, w]:
-            return c * self.factor[min(c, self.trusted + 1)] / total
-        return (1 - sum(kept) / total) / (1 - sum(self.alone(x) for x in self.after[h])) * self.alone(w)
+        seen = {x: self.count[h, x] for x in self.after.get(h, ())}
+        if not seen:
+            return self.probability(h[1:], w)
+        kept = {x: c * self.factor[len(h)][min(c, self.trusted + 1)] for x, c in seen.items()}
+        total = sum(seen.values())
+        total += total - sum(kept.values()) <= 1e-9 * total
+        if w in seen:
+            return kept[w] / total
+        return (1 - sum(kept.values()) / total) / (1 - sum(self.probability(h[1:], x) for x in seen)) * self.probability(h[1:], w)
 
     def score(self, text):
         w = self.tokens(text)
-        return len(w), sum(self.single[x] > 0 for x in w), self.n, sum(math.log10(self.alone(x)) for x in w), sum(math.log10(self.probability(h, x)) for h, x in zip(["<begin>", *w], w))
+        return len(w), sum(self.single[x] > 0 for x in w), self.n, sum(math.log10(self.alone(x)) for x in w), sum(math.log10(self.probability(h, x)) for h, x in self.places(w))

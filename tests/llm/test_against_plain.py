@@ -110,11 +110,12 @@ def test_token_counts_of_every_prefix():
         assert counts[-1] == want[-1]
 
 
-def test_katz_scores(corpus):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_katz_scores(corpus, order):
     docs, rows = corpus
-    model = plain.Katz([t for i, t in rows if not plain.held_out(i, 5)], katz.discounts, katz.TRUSTED)
+    model = plain.Katz([t for i, t in rows if not plain.held_out(i, 5)], katz.discounts, katz.TRUSTED, order)
     text = dict(rows)
-    got = katz.score_documents(docs, jobs.held_out("doc_id", 5)).collect()
+    got = katz.score_documents(docs, jobs.held_out("doc_id", 5), order=order).collect()
     assert len(got) == len(rows)
     for r in got:
         want = model.score(text[r.doc_id])
@@ -125,6 +126,17 @@ def test_katz_scores(corpus):
 
 def test_katz_probabilities_sum_to_one(texts):
     model = plain.Katz([t for _, t in texts[:40]], katz.discounts, katz.TRUSTED)
-    for history in ["<begin>", *list(model.single)[:20], "never seen"]:
+    pairs = [h for h in model.after if len(h) == 2]
+    for history in [("<begin>", "<begin>"), *pairs[:20], (pairs[5][1], "never seen"), ("never seen", pairs[5][1])]:
         total = sum(model.probability(history, w) for w in [*model.single, "never seen"])
         assert total == pytest.approx(1)
+
+
+def test_katz_on_an_empty_table_and_odd_rows(spark):
+    schema = "doc_id long, text string, score string"
+    empty = spark.createDataFrame([], schema)
+    assert katz.score_documents(empty, jobs.held_out("doc_id", 5)).count() == 0
+    odd = spark.createDataFrame([(None, "a b", "x"), (None, "a b", "x"), (3, None, None), (3, "", None)], schema)
+    got = katz.score_documents(odd, jobs.held_out("doc_id", 5)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 3), (0, 3), (3, 1), (3, 1)]
+    assert all(r.score < 0 for r in got)
