@@ -6,13 +6,15 @@ times a backoff weight that hands out exactly what the discounts left over, and
 to its single-word probability.  So the probabilities after any words sum to one.
 
 The model never travels whole.  Documents are packed into blocks of about
-``BLOCK_TOKENS`` tokens.  Each block sends its distinct words, pairs and triples, with its
-own training counts, to the partition of the table that they belong to.  There the counts
-of all blocks are added, stored, and returned to every block that asked.  Backoff weights
-are made order by order, by an exchange keyed by the preceding words, as the weights after
-two words need the probabilities after one.  An n-gram that occurs everywhere costs one
-entry per block, and no step needs more memory for more text.  A message from a block to a
-partition holds at least one n-gram, so there are never more messages than n-grams in the blocks.
+``BLOCK_TOKENS`` tokens.  Each block sends its distinct words and pairs, with its own
+training counts, to the partition of the table that they belong to.  There the counts of
+all blocks are added, stored, and returned to every block that asked.  Longer n-grams
+follow, one length at a time.  An n-gram can only occur in other blocks if both n-grams
+inside it do, so the block knows the counts of most long ones by itself and asks for the
+rest.  Backoff weights are made in the same way, by exchanges keyed by the preceding words.
+An n-gram that occurs everywhere costs one entry per block, and no step needs more memory
+for more text.  A message from a block to a partition holds at least one n-gram, so there
+are never more messages than n-grams in the blocks.
 
 Letters A to Z are lower-cased, words are runs of characters other than space, tab to
 carriage return, and every text ends with an end token; a null text is its end token
@@ -39,9 +41,7 @@ BLOCK_TOKENS = 1_500_000
 #: Counts above this are taken as they are, without a discount.
 TRUSTED = 5
 END, BEGIN = U64(0xE4D), U64(0xBE61)
-#: The last bits of a table key hold the length of its n-gram.
-_LENGTH = U64(7)
-_BLOCK = "block long, doc_ids array<long>, trains binary, lengths binary, tokens binary, words binary, n_grams long"
+_BLOCK = "block long, doc_ids array<long>, trains binary, lengths binary, tokens binary, words binary, n_tokens long"
 
 
 def _packed(x: np.ndarray) -> bytes:
@@ -67,34 +67,30 @@ def _unpacked_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data, U64), dtype=U64)
 
 
-def _pack_documents(order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of tokens, numbered within the block."""
+    number = TaskContext.get().partitionId() << 32
+    ids, trains, parts, held = [], [], [], 0
 
-    def block(number: int, ids: list, trains: list, parts: list) -> pa.RecordBatch:
+    def block() -> pa.RecordBatch:
         words, tokens = np.unique(np.concatenate(parts), return_inverse=True)
         lengths = np.array([len(p) for p in parts], np.int32)
-        made = Block(np.array(trains, bool), lengths, tokens.astype(np.int32), words, order)
-        row = [number, ids, _packed(made.trains), _packed(lengths), _packed(made.tokens), _packed_sorted(words), sum(len(g.hashes) for g in made.grams)]
+        row = [number, ids, _packed(np.array(trains, bool)), _packed(lengths), _packed(tokens.astype(np.int32)), _packed_sorted(words), held]
         kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], ["block", "doc_ids", "trains", "lengths", "tokens", "words", "n_grams"])
+        return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], ["block", "doc_ids", "trains", "lengths", "tokens", "words", "n_tokens"])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        ids, trains, parts, held = [], [], [], 0
-        for batch in batches:
-            for doc_id, train, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
-                ids.append(doc_id)
-                trains.append(train)
-                parts.append(np.append(word_hashes(LOWER[text]), END))
-                held += len(parts[-1])
-                if held >= BLOCK_TOKENS:
-                    yield block(number, ids, trains, parts)
-                    ids, trains, parts, held = [], [], [], 0
-                    number += 1
-        if parts:
-            yield block(number, ids, trains, parts)
-
-    return pack
+    for batch in batches:
+        for doc_id, train, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
+            ids.append(doc_id)
+            trains.append(train)
+            parts.append(np.append(word_hashes(LOWER[text]), END))
+            held += len(parts[-1])
+            if held >= BLOCK_TOKENS:
+                yield block()
+                ids, trains, parts, held = [], [], [], 0
+                number += 1
+    if parts:
+        yield block()
 
 
 def _numbered(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,35 +145,29 @@ class Block:
     def read(cls, row: dict, order: int) -> Block:
         return cls(_unpacked(row["trains"], bool), _unpacked(row["lengths"], np.int32), _unpacked(row["tokens"], np.int32), _unpacked_sorted(row["words"]), order)
 
-    def keys(self) -> np.ndarray:
-        """Table keys of all words, then of all pairs, and so on."""
-        return np.concatenate([g.hashes & ~_LENGTH | U64(n) for n, g in enumerate(self.grams)])
-
-    def counts(self) -> np.ndarray:
-        """Occurrences of each n-gram in training texts."""
+    def counts(self) -> list[np.ndarray]:
+        """Occurrences of each n-gram in the block's training texts, by length."""
         learned = np.repeat(self.trains, self.lengths).astype(float)
-        return np.concatenate([np.bincount(g.of, learned, len(g.hashes)) for g in self.grams])
-
-    def by_length(self, values: np.ndarray) -> list[np.ndarray]:
-        return np.split(values, np.cumsum([len(g.hashes) for g in self.grams])[:-1])
+        return [np.bincount(g.of, learned, len(g.hashes)).astype(np.int64) for g in self.grams]
 
 
 _ASKED = "part int, block long, keys binary, values binary"
 _ANSWERED = "block long, part int, totals binary, stats array<double>"
 
 
-def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
-    """A row per part of the table: the block's keys in it, in order, and their values."""
+def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int, stats: np.ndarray | None = None) -> pa.RecordBatch:
+    """A row per part of the table: the block's keys in it, in order, and their values.
+
+    ``stats`` go to any part, in a row without keys, and are added to its own.
+    """
     order = np.argsort(keys)
     keys, values = keys[order], values[order]
     cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=U64) << U64(64 - bits)) if bits else []
-    parts = [(i, k, v) for i, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts))) if len(k)]
-    columns = [
-        pa.array([i for i, _, _ in parts], pa.int32()),
-        pa.array([block] * len(parts), pa.int64()),
-        pa.array([_packed_sorted(k) for _, k, _ in parts], pa.binary()),
-        pa.array([_packed(v) for _, _, v in parts], pa.binary()),
-    ]
+    parts = [(i, _packed_sorted(k), _packed(v)) for i, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts))) if len(k)]
+    if stats is not None:
+        parts.append((block % (1 << bits), None, _packed(stats)))
+    part, keys, values = zip(*parts) if parts else ([], [], [])
+    columns = [pa.array(part, pa.int32()), pa.array([block] * len(parts), pa.int64()), pa.array(keys, pa.binary()), pa.array(values, pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["part", "block", "keys", "values"])
 
 
@@ -199,6 +189,10 @@ def _exchange(asked: DataFrame, bits: int, width: int, finish: Callable) -> Data
         held = []
         for batch in batches:
             held += zip(*(batch.column(i).to_pylist() for i in range(4)))
+        for message in held:
+            if message[2] is None:
+                yield _answer(None, None, None, _unpacked(message[3], np.float64))
+        held = [message for message in held if message[2] is not None]
         if not held:
             return
         held.sort(key=lambda message: message[:2])
@@ -221,17 +215,21 @@ def _exchange(asked: DataFrame, bits: int, width: int, finish: Callable) -> Data
     return asked.repartitionById(1 << bits, F.col("part")).mapInArrow(add, _ANSWERED)
 
 
-def _count(order: int) -> Callable:
-    def finish(key: np.ndarray, sums: np.ndarray, at: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, list]:
-        """Totals, negative for the first block that asked, and what the discounts need."""
-        count, length = sums[:, 0].astype(np.int64), (key & _LENGTH).astype(np.int64)
-        stats = [count[length == 0].sum(), (count[length == 0] > 0).sum()]
-        for n in range(1, order):
-            stats += list(np.bincount(np.minimum(count[length == n], TRUSTED + 2), minlength=TRUSTED + 3)[1 : TRUSTED + 2])
-        first = np.diff(at, prepend=-1) > 0
-        return np.where(first, -count[at], count[at]), [float(x) for x in stats]
+def _of_count(counts: np.ndarray) -> np.ndarray:
+    """How many n-grams were seen once, twice and so on, as far as the discounts need it."""
+    return np.bincount(np.minimum(counts, TRUSTED + 2), minlength=TRUSTED + 3)[1 : TRUSTED + 2].astype(float)
 
-    return finish
+
+def _count(key: np.ndarray, sums: np.ndarray, at: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Twice the totals, plus one if several blocks have the n-gram, negative for the first of them.
+
+    Also training tokens, distinct words, and how many longer n-grams have each count.
+    """
+    count, word = sums[:, 0].astype(np.int64), (key & U64(1)) == 0
+    first = np.diff(at, prepend=-1) > 0
+    stats = np.append([count[word].sum(), (count[word] > 0).sum()], _of_count(count[~word]))
+    answers = (2 * count + (np.bincount(at) > 1))[at]
+    return np.where(first, -answers, answers), stats
 
 
 def discounts(of_count: list[float]) -> np.ndarray:
@@ -248,26 +246,32 @@ def discounts(of_count: list[float]) -> np.ndarray:
     return factors
 
 
-def _weigh(_: np.ndarray, sums: np.ndarray, at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, None]:
-    """Per history, its backoff weight, for blocks that need it, and what its counts are divided by."""
-    seen, freed, lower, _ = sums.T
+def _weights(sums: np.ndarray) -> np.ndarray:
+    """Per history, its backoff weight and what its counts are divided by."""
+    seen, freed, lower = sums.T[:3]
     # A history whose n-grams all go without discount lends one occurrence to unseen words.
     lends = freed <= 1e-9 * seen
     total = seen + lends
-    backoff = np.where(seen > 0, (freed + lends) / total / np.maximum(1 - lower, 1e-12), 1.0)
-    return np.stack([np.where(values[:, 3] > 0, backoff[at], 1.0), total[at]], 1), None
+    return np.stack([np.where(seen > 0, (freed + lends) / total / np.maximum(1 - lower, 1e-12), 1.0), total], 1)
+
+
+def _weigh(_: np.ndarray, sums: np.ndarray, at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, None]:
+    """The weights of each history, without the backoff weight for blocks that don't need it."""
+    weights = _weights(sums)[at]
+    weights[values[:, 3] == 0, 0] = 1
+    return weights, None
 
 
 def _with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     per_block = answers.where("block IS NOT NULL").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias(name))
-    return blocks.join(per_block, "block")
+    return blocks.join(per_block, "block", "left")
 
 
-def _read(answers: list[dict], keys: np.ndarray, kind, width: int = 1) -> np.ndarray:
+def _read(answers: list[dict] | None, keys: np.ndarray, kind, width: int = 1) -> np.ndarray:
     """A block's answers, in the order of its own keys."""
-    found = np.concatenate([_unpacked(a["totals"], kind, width).reshape(-1, width) for a in answers])
-    out = np.empty_like(found)
-    out[np.argsort(keys)] = found
+    out = np.empty((len(keys), width), kind)
+    if answers:
+        out[np.argsort(keys)] = np.concatenate([_unpacked(a["totals"], kind, width).reshape(-1, width) for a in answers])
     return out
 
 
@@ -285,58 +289,110 @@ class Model:
     def single(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
 
-    def log_probabilities(self, block: Block, counts: list[np.ndarray], row: dict, length: int) -> np.ndarray:
+
+class Counted:
+    """A block with the counts of its n-grams in all training texts, as far as ``row`` has them.
+
+    Lengths are numbered from 0 for single words.  ``first`` marks the n-grams that this
+    block stands for when n-grams are summed up, ``shared`` those that other blocks have too.
+    """
+
+    def __init__(self, row: dict, order: int):
+        self.row, self.block = row, Block.read(row, order)
+        self.own, self.totals, self.first, self.shared = self.block.counts(), [], [], []
+        if "counts1" in row:
+            answers = _read(row["counts1"], self.first_keys(), np.int64)[:, 0]
+            for found in np.split(answers, [len(self.own[0])]):
+                self._add(found)
+            for length in range(2, order):
+                if f"counts{length}" in row:
+                    asked, found = self.unknown(length), -2 * self.own[length]
+                    found[asked] = _read(row[f"counts{length}"], self.keys(length)[asked], np.int64)[:, 0]
+                    self._add(found)
+
+    def _add(self, answers: np.ndarray) -> None:
+        self.totals.append(np.abs(answers) >> 1)
+        self.first.append(answers < 0)
+        self.shared.append(np.append(answers & 1 == 1, True))  # the last one stands for the start of a text
+
+    def keys(self, length: int) -> np.ndarray:
+        return self.block.grams[length].hashes | U64(1)
+
+    def first_keys(self) -> np.ndarray:
+        """Words have even keys, longer n-grams odd ones."""
+        return np.concatenate([self.block.grams[0].hashes & ~U64(1), self.keys(1)])
+
+    def unknown(self, length: int) -> np.ndarray:
+        """The n-grams that may occur in other blocks, as both n-grams inside them do."""
+        grams, shared = self.block.grams[length], self.shared[length - 1]
+        return shared[grams.history] & shared[grams.lower]
+
+    def sums(self, model: Model, length: int, shorter: np.ndarray) -> np.ndarray:
+        """Per history: occurrences, what discounts free of them, probability without the first word, unseen n-grams."""
+        grams, totals = self.block.grams[length], self.totals[length]
+        own = totals * self.first[length]
+        parts = (own, own - model.discounted(length, own), 10 ** shorter[grams.lower] * (own > 0), totals == 0)
+        return np.stack([np.bincount(grams.history, p, len(self.own[length - 1]) + 1) for p in parts], 1)
+
+    def log_probabilities(self, model: Model, length: int) -> np.ndarray:
         """Of the last word of each n-gram of one length after the words before it."""
         if length == 0:
-            return self.single(np.abs(counts[0]))
-        shorter = self.log_probabilities(block, counts, row, length - 1)
-        grams, count = block.grams[length], np.abs(counts[length])
-        backoff, total = _read(row[f"weights{length}"], block.grams[length - 1].histories(), np.float64, 2)[grams.history].T
-        seen = self.discounted(length, np.maximum(count, 1)) / np.maximum(total, 1)
+            return model.single(self.totals[0])
+        shorter = self.log_probabilities(model, length - 1)
+        grams, count, asked = self.block.grams[length], self.totals[length], self.shared[length - 1]
+        weights = _weights(self.sums(model, length, shorter))
+        weights[asked] = _read(self.row[f"weights{length}"], self.block.grams[length - 1].histories()[asked], np.float64, 2)
+        backoff, total = weights[grams.history].T
+        seen = model.discounted(length, np.maximum(count, 1)) / total
         return np.where(count > 0, np.log10(seen), np.log10(backoff) + shorter[grams.lower])
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """Per row ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
-    The model learns n-grams of up to ``order`` words (2 to 8) from the rows for which
+    The model learns n-grams of up to ``order`` words (2 or more) from the rows for which
     ``held_out`` is false.  ``n_known`` counts tokens seen in training; ``base_score`` is the
     text's log10 probability from single-word counts, each raised by one half.
     """
     base = docs.select(F.col(id_column).cast("long"), (~held_out).alias("train"), F.col(text))
     with tables_for_now(docs.sparkSession) as store:
-        blocks = store(base.mapInArrow(_pack_documents(order), _BLOCK), "token-blocks")
-        grams = blocks.agg(F.sum("n_grams")).first()[0] or 0
-        bits = max(0, int(grams // 1_000_000).bit_length())
-
-        def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                block = Block.read(row, order)
-                yield _ask(row["block"], block.keys(), block.counts()[:, None], bits)
-
-        counted = store(_exchange(blocks.mapInArrow(ask_counts, _ASKED), bits, 1, _count(order)), "gram-counts")
-        stats = counted.where("stats IS NOT NULL").select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
-        tokens, types, *of_count = [v for _, v in sorted(map(tuple, stats))] or [0.0] * (2 + (order - 1) * (TRUSTED + 1))
-        model = Model(tokens, types, [discounts(x) for x in np.split(np.array(of_count), order - 1)])
-        known = _with_answers(blocks, counted, "counts")
-
+        known = store(base.mapInArrow(_pack_documents, _BLOCK), "token-blocks")
+        bits = ((known.agg(F.sum("n_tokens")).first()[0] or 0) // BLOCK_TOKENS).bit_length()
+        model = Model(0, 0, [])
+        for length in range(1, order):
+            counted = store(_exchange(known.mapInArrow(_ask_counts(length, bits), _ASKED), bits, 1, _count), "gram-counts")
+            stats = counted.where("stats IS NOT NULL").select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
+            tokens, types, *of_count = [v for _, v in sorted(map(tuple, stats))] or [0.0] * (TRUSTED + 3)
+            model = Model(model.tokens + tokens, model.types + types, [*model.factors, discounts(of_count)])
+            known = _with_answers(known, counted, f"counts{length}")
         for length in range(1, order):
-            weighed = store(_exchange(known.mapInArrow(_ask_weights(model, length, order, bits), _ASKED), bits, 4, _weigh), "backoff-weights")
+            weighed = store(_exchange(known.mapInArrow(_ask_weights(model, length, bits), _ASKED), bits, 4, _weigh), "backoff-weights")
             known = _with_answers(known, weighed, f"weights{length}")
         return stored(known.mapInArrow(_score(model, order), _SCORED), "text-scores")
 
 
-def _ask_weights(model: Model, length: int, order: int, bits: int) -> Callable:
+def _ask_counts(length: int, bits: int) -> Callable:
+    """Ask for words and pairs at first, then for n-grams of one length."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Counted(row, length + 1)
+            if length == 1:
+                yield _ask(row["block"], block.first_keys(), np.concatenate(block.own)[:, None].astype(float), bits)
+            else:
+                asked, own = block.unknown(length), block.own[length]
+                yield _ask(row["block"], block.keys(length)[asked], own[asked, None].astype(float), bits, np.append([0.0, 0.0], _of_count(own[~asked])))
+
+    return ask
+
+
+def _ask_weights(model: Model, length: int, bits: int) -> Callable:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = Block.read(row, order)
-            counts = block.by_length(_read(row["counts"], block.keys(), np.int64)[:, 0])
-            grams, histories = block.grams[length], block.grams[length - 1].histories()
-            own = np.maximum(-counts[length], 0)  # each n-gram counts for its first block alone
-            shorter = 10 ** model.log_probabilities(block, counts, row, length - 1)[grams.lower]
-            parts = (own, own - model.discounted(length, own), shorter * (own > 0), counts[length] == 0)
-            sums = np.stack([np.bincount(grams.history, p, len(histories)) for p in parts], 1)
-            yield _ask(row["block"], histories, sums, bits)
+            block = Counted(row, length + 1)
+            asked = block.shared[length - 1]
+            sums = block.sums(model, length, block.log_probabilities(model, length - 1))
+            yield _ask(row["block"], block.block.grams[length - 1].histories()[asked], sums[asked], bits)
 
     return ask
 
@@ -347,10 +403,10 @@ _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
 def _score(model: Model, order: int) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = Block.read(row, order)
-            counts = block.by_length(_read(row["counts"], block.keys(), np.int64)[:, 0])
-            after = model.log_probabilities(block, counts, row, order - 1)[block.grams[-1].of]
-            alone, seen = model.single(np.abs(counts[0]))[block.tokens], (counts[0] != 0)[block.tokens].astype(np.int64)
+            counted = Counted(row, order)
+            block, totals = counted.block, counted.totals[0]
+            after = counted.log_probabilities(model, order - 1)[block.grams[-1].of]
+            alone, seen = model.single(totals)[block.tokens], (totals > 0)[block.tokens].astype(np.int64)
             known, base, full = (np.add.reduceat(x, block.starts) for x in (seen, alone, after))
             columns = [row["doc_ids"], ~block.trains, block.lengths, known, np.full(len(known), int(model.tokens)), base, full]
             kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
