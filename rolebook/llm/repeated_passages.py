@@ -1,15 +1,20 @@
 """Removing passages of words that an earlier document already has.
 
-Where one document repeats another, they share windows of ``size`` words for a long
-way.  Such runs of windows are handled as a whole, grouped by the smallest hash in them:
+The texts form a De Bruijn graph of overlapping windows of ``size`` words.  Where one
+document repeats another, the graph runs on without branching for a long way, so such
+paths are compacted and handled as a whole:
 
 1. Each document is cut into stretches: runs of windows whose smallest hash of
    ``ANCHOR`` words is the same.  Equal windows have equal anchors wherever they are,
-   so all places a window occurs in lie in stretches of one anchor.
-2. Grouping by anchor finds the anchors of several documents.  If all their
-   stretches read the same, the anchor is unbranched, and every document but the first
-   loses the stretch.
-3. Where the stretches of an anchor differ, at the ends of a copied passage, their
+   so all places a window occurs in lie in stretches of one anchor.  Stretches are the
+   edges of the graph, and each knows the one that follows it.
+2. Grouping by anchor finds the anchors of several documents.  An anchor whose
+   stretches all read the same is unbranched.  Two unbranched anchors that only ever occur
+   one after the other are linked, and joins that double the distance covered each time
+   lead every anchor to the head of its path.
+3. A path occurs whole wherever its head does, so every document but the first loses
+   it from there, over the length of the path.
+4. Where the stretches of an anchor differ, at the ends of a copied passage, their
    source text is read again at the stored coordinates and the windows are compared
    one by one.
 
@@ -21,7 +26,7 @@ empty texts have no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolebook.llm.arrays import U64, stretch_hashes, texts, window_hashes, word_bounds
-from rolebook.llm.steps import stored
+from rolebook.llm.steps import stored, tables_for_now
 
 ANCHOR = 16
 _LAST = (1 << 63) - 1
@@ -67,8 +72,9 @@ def _batch(parts: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa
 
 
 def _cut(docs: DataFrame, size: int) -> DataFrame:
-    names = ["rank", "version", "anchor", "content", "start", "n"]
-    kinds = [pa.int64()] * 4 + [pa.int32()] * 2
+    """The stretches of all documents; ``after`` is the next one's anchor, at the end of a text the own one."""
+    names = ["rank", "version", "anchor", "after", "content", "start", "n"]
+    kinds = [pa.int64()] * 5 + [pa.int32()] * 2
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,10 +82,29 @@ def _cut(docs: DataFrame, size: int) -> DataFrame:
             parts = []
             for i, text in enumerate(texts(batch.column(2))):
                 anchor, content, first, count = stretches(_hashes(text), size)
-                parts.append((np.full(len(anchor), ids[i]), np.full(len(anchor), versions[i]), anchor, content, first, count))
+                parts.append((np.full(len(anchor), ids[i]), np.full(len(anchor), versions[i]), anchor, np.append(anchor[1:], anchor[-1:]), content, first, count))
             yield _batch(parts, names, kinds)
 
-    return docs.mapInArrow(cut, "rank long, version long, anchor long, content long, start int, n int")
+    return docs.mapInArrow(cut, "rank long, version long, anchor long, after long, content long, start int, n int")
+
+
+def compacted(anchors: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``anchor, first, n`` of every path's head: the first document that has the path, and its windows.
+
+    ``anchors`` are unbranched, with the anchor that always comes ``after`` them, if it is
+    always the same, and the number of ``places`` they occur in.  Each text ends, so no path is a loop.
+    """
+    following = anchors.select(F.col("anchor").alias("up"), F.col("after").alias("anchor"), "places").where("up != anchor")
+    links = store(anchors.select("anchor", "places").join(following, ["anchor", "places"]).select("anchor", "up"), "path-links")
+    moved = not links.isEmpty()
+    while moved:
+        further = links.select(F.col("anchor").alias("up"), F.col("up").alias("further"))
+        jumped = links.join(further, "up", "left").select("anchor", F.coalesce("further", "up").alias("up"), F.col("further").isNotNull().alias("moved"))
+        links = store(jumped, "path-links")
+        moved = not links.where("moved").isEmpty()
+        links = links.drop("moved")
+    heads = anchors.join(links, "anchor", "left").groupBy(F.coalesce("up", "anchor").alias("anchor"))
+    return heads.agg(F.min("first").alias("first"), F.sum("n").cast("int").alias("n"))
 
 
 def _windows(docs: DataFrame, size: int) -> DataFrame:
@@ -122,14 +147,24 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50, id_column: str = "
         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST)).alias("rank"), F.xxhash64(text).alias("version"), F.coalesce(F.col(text), F.lit("")).alias("text")
     )
     cut = stored(_cut(base, size), "stretches")
-    shared = stored(
-        cut.groupBy("anchor")
-        .agg(F.min("rank").alias("first"), F.max("rank").alias("last"), (F.min("content") == F.max("content")).alias("unbranched"))
-        .where("first < last")
-        .select("anchor", "first", "unbranched"),
-        "shared-anchors",
-    )
-    places = stored(cut.join(shared, "anchor").where("NOT unbranched OR rank > first").select(*key, "anchor", "start", "n", "unbranched"), "shared-stretches")
+    with tables_for_now(docs.sparkSession) as store:
+        shared = store(
+            cut.groupBy("anchor")
+            .agg(
+                F.min("rank").alias("first"),
+                F.max("rank").alias("last"),
+                (F.min("content") == F.max("content")).alias("unbranched"),
+                F.when(F.min("after") == F.max("after"), F.min("after")).alias("after"),
+                F.count("*").alias("places"),
+                F.min("n").alias("n"),
+            )
+            .where("first < last"),
+            "shared-anchors",
+        )
+        paths = compacted(shared.where("unbranched"), store).select("anchor", "first", F.col("n").alias("length"))
+        found = paths.unionByName(shared.where("NOT unbranched").select("anchor", "first", F.lit(None).cast("int").alias("length")))
+        places = cut.join(found, "anchor").where("length IS NULL OR rank > first")
+        places = stored(places.select(*key, "anchor", "start", F.coalesce("length", "n").alias("n"), F.col("length").isNotNull().alias("unbranched")), "shared-stretches")
 
     branching = places.where("NOT unbranched").groupBy(*key).agg(F.collect_list(F.struct("anchor", "start", "n")).alias("places"))
     windows = stored(_windows(base.dropDuplicates(key).join(branching, key).select(*key, "text", "places"), size), "windows")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import time
 
-from rolebook.llm import exact_dedup, line_dedup
+from rolebook.llm import exact_dedup, line_dedup, repeated_passages
+from rolebook.llm.steps import tables_for_now
 
 SCHEMA = "doc_id long, text string, digest string"
 
@@ -55,3 +56,12 @@ def test_texts_of_many_lines(spark):
     assert [(got[i].n_lines, got[i].n_dropped) for i in range(3)] == [(60_000, 30_000), (60_000, 30_000), (60_000, 0)]
     assert got[0].text == "\n".join(f"{x} 0" for x in lines[::2]) and got[2].text == rows[2][1]
     assert time.time() - began < 60
+
+
+def test_stretches_that_only_occur_together_become_one_path(spark):
+    # 1-2-3-4 always follow each other; 5 also occurs elsewhere; 7 ends every text that has it.
+    rows = [(1, 2, 2, 3, 10), (2, 3, 2, 3, 20), (3, 4, 2, 3, 5), (4, 5, 2, 3, 7), (5, None, 3, 1, 9), (6, 7, 2, 8, 4), (7, 7, 2, 8, 6)]
+    anchors = spark.createDataFrame(rows, "anchor long, after long, places long, first long, n int")
+    with tables_for_now(spark) as store:
+        got = sorted(map(tuple, repeated_passages.compacted(anchors, store).collect()))
+    assert got == [(1, 3, 42), (5, 1, 9), (6, 8, 10)]
