@@ -103,7 +103,7 @@ def _numbered(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
         place = np.argsort(values, kind="stable")
         ordered = values[place]
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    number = np.empty(len(values), np.int64)
+    number = np.empty(len(values), np.int32)
     number[place] = np.cumsum(new) - 1
     return number, place[new]
 
@@ -134,10 +134,10 @@ class Block:
         self.grams = [Grams(words, tokens)]
         for _ in range(1, order):
             short = self.grams[-1]
-            before = np.empty(len(tokens), np.int64)
+            before = np.empty(len(tokens), np.int32)
             before[1:] = short.of[:-1]
             before[self.starts] = len(short.hashes)
-            of, place = _numbered(before * len(words) + tokens, (len(short.hashes) + 1) * len(words))
+            of, place = _numbered(before.astype(np.int64) * len(words) + tokens, (len(short.hashes) + 1) * len(words))
             hashes = mix(short.histories()[before[place]] * U64(0x9E3779B97F4A7C15) + words[tokens[place]])
             self.grams.append(Grams(hashes, of, before[place], short.of[place]))
 
@@ -176,8 +176,8 @@ def _answer(block, part, totals, stats) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip((block, part, totals, stats), kinds)], ["block", "part", "totals", "stats"])
 
 
-def _exchange(asked: DataFrame, bits: int, width: int, finish: Callable) -> DataFrame:
-    """Add up the ``width`` values of each key over all blocks and answer every block.
+def _exchange(asked: DataFrame, bits: int, width: int, kind: type, finish: Callable) -> DataFrame:
+    """Add up the ``width`` values of each key, sent as ``kind``, over all blocks and answer every block.
 
     The table is cut into ``2^bits`` parts by the keys' first bits.  ``finish`` takes the
     distinct keys, their sums, and for all entries in key order the number of their key and
@@ -199,12 +199,12 @@ def _exchange(asked: DataFrame, bits: int, width: int, finish: Callable) -> Data
         names = [message[:2] for message in held]
         keys = [_unpacked_sorted(message[2]) for message in held]
         ends = np.cumsum([len(k) for k in keys])
-        key, values = np.concatenate(keys), np.concatenate([_unpacked(message[3], np.float64, width).reshape(-1, width) for message in held])
+        key, values = np.concatenate(keys), np.concatenate([_unpacked(message[3], kind, width).reshape(-1, width) for message in held])
         held.clear()
         order = np.argsort(key, kind="stable")  # merges the messages, which are in order already
         key, values = key[order], values[order]
         new = np.concatenate([[True], key[1:] != key[:-1]])
-        found, stats = finish(key[new], np.add.reduceat(values, np.flatnonzero(new), 0), np.cumsum(new) - 1, values)
+        found, stats = finish(key[new], np.add.reduceat(values, np.flatnonzero(new), 0, np.float64), np.cumsum(new) - 1, values)
         totals = np.empty_like(found)
         totals[order] = found
         for (part, block), mine in zip(names, np.split(totals, ends[:-1])):
@@ -259,12 +259,15 @@ def _weigh(_: np.ndarray, sums: np.ndarray, at: np.ndarray, values: np.ndarray)
     """The weights of each history, without the backoff weight for blocks that don't need it."""
     weights = _weights(sums)[at]
     weights[values[:, 3] == 0, 0] = 1
-    return weights, None
+    return weights.astype(np.float32), None
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
-    per_block = answers.where("block IS NOT NULL").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias(name))
-    return blocks.join(per_block, "block", "left")
+def _with_answers(blocks: DataFrame, answers: dict[str, DataFrame]) -> DataFrame:
+    """Each block with the answers it got, one column per exchange."""
+    for name, rows in answers.items():
+        per_block = rows.where("block IS NOT NULL").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias(name))
+        blocks = blocks.join(per_block, "block", "left")
+    return blocks
 
 
 def _read(answers: list[dict] | None, keys: np.ndarray, kind, width: int = 1) -> np.ndarray:
@@ -341,7 +344,7 @@ class Counted:
         shorter = self.log_probabilities(model, length - 1)
         grams, count, asked = self.block.grams[length], self.totals[length], self.shared[length - 1]
         weights = _weights(self.sums(model, length, shorter))
-        weights[asked] = _read(self.row[f"weights{length}"], self.block.grams[length - 1].histories()[asked], np.float64, 2)
+        weights[asked] = _read(self.row[f"weights{length}"], self.block.grams[length - 1].histories()[asked], np.float32, 2)
         backoff, total = weights[grams.history].T
         seen = model.discounted(length, np.maximum(count, 1)) / total
         return np.where(count > 0, np.log10(seen), np.log10(backoff) + shorter[grams.lower])
@@ -356,19 +359,20 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     """
     base = docs.select(F.col(id_column).cast("long"), (~held_out).alias("train"), F.col(text))
     with tables_for_now(docs.sparkSession) as store:
-        known = store(base.mapInArrow(_pack_documents, _BLOCK), "token-blocks")
-        bits = ((known.agg(F.sum("n_tokens")).first()[0] or 0) // BLOCK_TOKENS).bit_length()
-        model = Model(0, 0, [])
+        blocks = store(base.mapInArrow(_pack_documents, _BLOCK), "token-blocks")
+        bits = ((blocks.agg(F.sum("n_tokens")).first()[0] or 0) // BLOCK_TOKENS).bit_length()
+        model, counts, weights = Model(0, 0, []), {}, {}
         for length in range(1, order):
-            counted = store(_exchange(known.mapInArrow(_ask_counts(length, bits), _ASKED), bits, 1, _count), "gram-counts")
+            asked = _with_answers(blocks, counts).mapInArrow(_ask_counts(length, bits), _ASKED)
+            counted = counts[f"counts{length}"] = store(_exchange(asked, bits, 1, np.float64, _count), "gram-counts")
             stats = counted.where("stats IS NOT NULL").select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
             tokens, types, *of_count = [v for _, v in sorted(map(tuple, stats))] or [0.0] * (TRUSTED + 3)
             model = Model(model.tokens + tokens, model.types + types, [*model.factors, discounts(of_count)])
-            known = _with_answers(known, counted, f"counts{length}")
         for length in range(1, order):
-            weighed = store(_exchange(known.mapInArrow(_ask_weights(model, length, bits), _ASKED), bits, 4, _weigh), "backoff-weights")
-            known = _with_answers(known, weighed, f"weights{length}")
-        return stored(known.mapInArrow(_score(model, order), _SCORED), "text-scores")
+            needed = {name: counts[name] for name in list(counts)[:length]}
+            asked = _with_answers(blocks, needed | weights).mapInArrow(_ask_weights(model, length, bits), _ASKED)
+            weights[f"weights{length}"] = store(_exchange(asked, bits, 4, np.float32, _weigh), "backoff-weights")
+        return stored(_with_answers(blocks, counts | weights).mapInArrow(_score(model, order), _SCORED), "text-scores")
 
 
 def _ask_counts(length: int, bits: int) -> Callable:
@@ -392,7 +396,7 @@ def _ask_weights(model: Model, length: int, bits: int) -> Callable:
             block = Counted(row, length + 1)
             asked = block.shared[length - 1]
             sums = block.sums(model, length, block.log_probabilities(model, length - 1))
-            yield _ask(row["block"], block.block.grams[length - 1].histories()[asked], sums[asked], bits)
+            yield _ask(row["block"], block.block.grams[length - 1].histories()[asked], sums[asked].astype(np.float32), bits)
 
     return ask
 
