@@ -14,7 +14,8 @@ Phone numbers are compared without the prefix that dials abroad (00, 011 or +),
 trunk 0, and the leading 1 of North American numbers.  Other country codes count, so
 a number written without its country equals only North American and other such ones.
 
-No pair of persons is ever listed.  Groups are found by min-label
+No pair of persons is ever listed.  Names are shortened only where another name at the
+same place has a similar last part.  Groups are found by min-label
 propagation over the graph of persons and keys: each round, every key takes
 the smallest label among its persons and every person the smallest label
 among its keys.  Both steps are aggregations, map-side combined, so a key
@@ -69,41 +70,57 @@ def near_name_keys(person: DataFrame) -> DataFrame:
     named = (
         person.where(F.size(words) >= 2)
         .select("person_id", F.explode(places).alias("place"), words[0].alias("first"), F.array_join(F.slice(words, 2, 100), " ").alias("last"))
-        .distinct()
     )
-    shared = named.groupBy("place").agg(F.min("person_id").alias("a"), F.max("person_id").alias("b")).where("a < b").select("place")
-    named = named.join(shared, "place", "left_semi")
+    named = cut_lineage(_perhaps_shared(named, "place"), "match")
 
     def shortened(word: str) -> Column:
         """The word, and if it has at least four letters, all that are left when one is taken out."""
         length = F.length(word)
         return F.transform(F.sequence(F.lit(0), F.when(length >= 4, length).otherwise(0)), lambda i: F.concat(F.left(F.col(word), i - 1), F.substr(F.col(word), i + 1)))
 
+    # Everyone has the whole name as a key, so one person stands for all of that name when it is compared with others.
+    names = named.groupBy("place", "first", "last").agg(F.min("person_id").alias("person_id"))
+    similar = _perhaps_shared(names.select("person_id", "place", F.explode(shortened("last")).alias("last")).select("person_id", F.xxhash64("place", "last").alias("last")), "last")
     near = (
-        named.select("person_id", "place", "last", F.explode(shortened("first")).alias("first"))
+        names.join(similar.select("person_id").distinct(), "person_id", "left_semi")
+        .select("person_id", "place", "last", F.explode(shortened("first")).alias("first"))
         .select("person_id", "place", "first", F.explode(shortened("last")).alias("last"))
+        .unionByName(named)
         .select("person_id", F.lit("near_name").alias("kind"), F.concat_ws("|", "place", "first", "last").alias("key"))
     )
     full = F.when(F.length("first") > 1, F.col("first"))
     initials = named.withColumn("key", F.concat_ws("|", "place", F.left("first", F.lit(1)), "last"))
-    clear = initials.groupBy("key").agg(F.min(F.length("first")).alias("shortest"), F.min(full).alias("a"), F.max(full).alias("b")).where("shortest = 1 AND a = b")
+    initials = initials.join(initials.where(F.length("first") == 1).select("key").distinct(), "key", "left_semi")
+    clear = initials.groupBy("key").agg(F.min(full).alias("a"), F.max(full).alias("b")).where("a = b")
     short = initials.join(clear, "key", "left_semi").select("person_id", F.lit("initial").alias("kind"), "key")
     return near.unionByName(short).distinct()
 
 
+def _perhaps_shared(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose ``columns`` another person has too.
+
+    Only hashes are counted, so that long texts aren't sent twice; a row without a partner may stay.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    shared = hashed.groupBy("_hash").agg(F.min("person_id").alias("_a"), F.max("person_id").alias("_b")).where("_a < _b")
+    return hashed.join(shared, "_hash", "left_semi").drop("_hash")
+
+
 def duplicate_persons(t: Tables) -> DataFrame:
     """``person_id, match_id, persons, matched_on`` for persons in a group of two or more.
 
     ``match_id`` is the smallest person_id of the group, ``persons`` its size,
     and ``matched_on`` the kinds of key that tie this person to the others.
     """
-    keys = match_keys(t.person).unionByName(near_name_keys(t.person))
-    shared = keys.groupBy("kind", "key").agg(F.countDistinct("person_id").alias("_n")).where("_n >= 2").drop("_n")
-    edges = cut_lineage(keys.join(shared, ["kind", "key"], "left_semi"), "match")
+    keys = cut_lineage(_perhaps_shared(match_keys(t.person).unionByName(near_name_keys(t.person)), "kind", "key"), "match")
+    # A key is known by the first person who has it, so that many keys of the same persons become one.
+    shared = keys.groupBy("kind", "key").agg(F.min("person_id").alias("hub"), F.max("person_id").alias("_last")).where("hub < _last")
+    edges = cut_lineage(keys.join(shared, ["kind", "key"]).select("person_id", "hub", "kind").distinct(), "match")
+    links = edges.select("person_id", "hub").distinct()
     labels = cut_lineage(edges.select("person_id").distinct().withColumn("label", F.col("person_id")), "match")
     while True:
-        per_key = edges.join(labels, "person_id").groupBy("kind", "key").agg(F.min("label").alias("_kl"))
-        per_person = edges.join(per_key, ["kind", "key"]).groupBy("person_id").agg(F.min("_kl").alias("_pl"))
+        per_key = links.join(labels, "person_id").groupBy("hub").agg(F.min("label").alias("_kl"))
+        per_person = links.join(per_key, "hub").groupBy("person_id").agg(F.min("_kl").alias("_pl"))
         new = labels.join(per_person, "person_id", "left").select(
             "person_id", F.least("label", F.coalesce("_pl", "label")).alias("label")
         )
