@@ -72,6 +72,14 @@ def test_misspelt_and_abbreviated_names(spark):
     assert got == {0: 0, 1: 0, 2: 0, 3: 0}
 
 
+def test_names_are_shortened_only_where_a_similar_one_is_near(spark):
+    # Made-up people: a whole office behind one phone number, two of them with a similar last name.
+    names = ["Soren Mavik", "Sorena Mavikk", "Dana Tolbert", "Ilse Quandam", "Dana Tolbert"]
+    person = spark.createDataFrame([(i, n, None, None, "5550001") for i, n in enumerate(names)], "person_id long, name string, address string, email string, phone string")
+    keys = matching.near_name_keys(person).groupBy("person_id").count().collect()
+    assert {r.person_id for r in keys if r["count"] > 1} == {0, 1}
+
+
 def test_matcher_groups_equal_union_find(spark):
     root = data_dir("sf0.01")
     t = read_tables(spark, root)
