@@ -1,8 +1,8 @@
 """Structured Streaming versions of the change jobs.
 
 Every stream reads a feed folder with a fixed schema and processes it with
-``foreachBatch``.  A micro-batch first lands its rows under
-``landed/batch=<id>``, split into hash buckets of the key where the job
+``foreachBatch``.  A micro-batch takes waiting files up to a total size and
+first lands their rows under ``landed/batch=<id>``, sorted by hash bucket of the key where the job
 re-reads history, then recomputes the result only for the keys the batch
 touched (reading back only the buckets it touched) and writes those rows under
 ``result/batch=<id>``.  A batch replayed after a restart rewrites exactly its
