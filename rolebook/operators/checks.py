@@ -1,8 +1,8 @@
 """Constraints of the stored model, checked across whole tables.
 
 Each check returns violations as ``table_name, row_key, rule, column_name``,
-where ``row_key`` is the primary key of the offending row.  Tables come with
-exact copies merged, so a copy is never a violation; two different rows that
+where ``row_key`` is the primary key of the offending row.  Tables may come with
+exact copies, which count once, so a copy is never a violation; two different rows that
 share a key are.  Every rule except ``not_null`` passes on null.
 
 Row-local rules (not_null, domain, email_format, range, hire_date, length) of
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rolebook import schema
 from rolebook.functions import rules
 from rolebook.functions.rules import timestamp_ntz
+from rolebook.sources.store import cut_lineage
 from rolebook.sources.tables import Tables
 
 VIOLATION_COLUMNS = ["table_name", "row_key", "rule", "column_name"]
@@ -75,27 +76,50 @@ def row_violations(t: Tables, only: tuple[str, ...] = ROW_RULES, now: str = sche
 def unique_violations(t: Tables) -> DataFrame:
     """Rows sharing a value that must be unique within their table.
 
-    Each unique column is counted by itself, in its own type.  Repeated keys are the
-    answer already; for other columns the few repeated values are matched with the
-    rows that hold them.
+    The values of all unique columns are counted in one pass, each in its own type.
+    Only the few rows that hold a repeated value are then compared whole, because exact
+    copies may share it.
     """
+    held = []
+    for table, df in _tables(t).items():
+        values = [
+            F.struct(
+                F.lit(f"{table}.{c}").alias("_of"),
+                (F.lit(None) if text else F.col(c)).cast("long").alias("_number"),
+                (F.col(c) if text else F.lit(None)).cast("string").alias("_text"),
+            )
+            for c in schema.UNIQUE[table] for text in [dict(df.dtypes)[c] == "string"]
+        ]
+        held.append(df.select(F.inline(F.array(*values))).where("_number IS NOT NULL OR _text IS NOT NULL"))
+    counted = _union(held).groupBy("_of", "_number", "_text").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = cut_lineage(counted.where("_n > 1").drop("_n"), "repeated")
     parts = []
     for table, df in _tables(t).items():
         key = schema.KEYS[table]
         for c in schema.UNIQUE[table]:
-            repeated = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(c)
-            rows = repeated if c == key else df.select(key, c).join(repeated, c, "left_semi")
+            value = "_text" if dict(df.dtypes)[c] == "string" else "_number"
+            mine = repeated.where(F.col("_of") == f"{table}.{c}").select(F.col(value).alias(c))
+            holders = df.join(mine, c, "left_semi").distinct()
+            shared = holders.groupBy(c).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(c)
+            rows = shared if c == key else holders.select(key, c).join(shared, c, "left_semi")
             parts.append(rows.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), F.lit("unique").alias("rule"), F.lit(c).alias("column_name")))
     return _union(parts).distinct()
 
 
 def person_ref_violations(t: Tables) -> DataFrame:
-    """Role rows whose person_id names no person."""
-    persons = t.person.select("person_id").distinct()
+    """Role rows whose person_id names no person.
+
+    The person keys of all tables meet in one aggregate, which leaves the unknown
+    ones; only these few are then matched with the role rows.
+    """
+    roles = (("customer_role", t.customer), ("employee_role", t.employee))
+    keys = _union([df.select("person_id", F.lit(stored).alias("_stored")) for df, stored in ((t.person, True), *((df, False) for _, df in roles))])
+    known = keys.groupBy("person_id").agg(F.bool_or("_stored").alias("_known"))
+    unknown = cut_lineage(known.where("NOT _known OR person_id IS NULL").select(F.col("person_id").alias("_unknown")), "unknown")
     parts = []
-    for table, df in (("customer_role", t.customer), ("employee_role", t.employee)):
+    for table, df in roles:
         parts.append(
-            df.join(persons, "person_id", "left_anti").select(
+            df.join(unknown, F.col("person_id").eqNullSafe(F.col("_unknown")), "left_semi").select(
                 F.lit(table).alias("table_name"), F.col(schema.KEYS[table]).alias("row_key"),
                 F.lit("person_ref").alias("rule"), F.lit("person_id").alias("column_name"),
             )

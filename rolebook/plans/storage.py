@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rolebook import schema
 from rolebook.operators import checks, loading, matching, merging, migration, records
 from rolebook.sources.store import Store, counters_frame, job_dir
-from rolebook.sources.tables import Tables, read_table, read_tables
+from rolebook.sources.tables import Tables, read_rows, read_table, read_tables
 
 TABLES = ("person", "customer_role", "employee_role")
 
@@ -36,7 +36,7 @@ def _counters(t: dict[str, DataFrame]) -> dict[str, int]:
 def validate_tables(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None) -> DataFrame:
     """Every constraint violation of the three stored tables, written as a report."""
     store = Store(out or job_dir(spark, "validate_tables"))
-    return store.write(spark, "violations", checks.validate(read_tables(spark, root), now))
+    return store.write(spark, "violations", checks.validate(read_rows(spark, root), now))
 
 
 def load_tables(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, out: str | None = None) -> DataFrame:

@@ -72,6 +72,21 @@ def test_planted_faults_are_found(spark):
     }
 
 
+def test_copies_count_once_where_they_lie(spark):
+    """Every row is stored twice, and none of that is a violation; two persons with one email are."""
+    persons = [(i, "Ann", None, None, email, "Customer", T0, T0) for i, email in ((1, "a@x.test"), (2, "b@x.test"), (3, "b@x.test"))]
+    stored = Tables(
+        spark.createDataFrame(persons * 2, schema.PERSON),
+        spark.createDataFrame([(10, 1, 0, None, "Gold"), (11, 9, 0, None, "Gold")] * 2, schema.CUSTOMER),
+        spark.createDataFrame([(20, 1, Decimal("1.00"), "Ops", None, None, None)] * 2, schema.EMPLOYEE),
+    )
+    assert sorted(tuple(r) for r in checks.validate(stored).collect()) == [
+        ("customer_role", 11, "person_ref", "person_id"),
+        ("person", 2, "unique", "email"),
+        ("person", 3, "unique", "email"),
+    ]
+
+
 def test_clean_tables_pass(spark):
     persons = [(1, "Ann", None, None, "ann@x.test", "Customer", T0, T0)]
     assert checks.validate(_tables(spark, persons, [(1, 1, 0, None, "Bronze")])).count() == 0
