@@ -48,7 +48,7 @@ def load_tables(spark: SparkSession, root: str, now: str = schema.DEFAULT_NOW, o
     store = Store(out or job_dir(spark, "load_tables"))
     raw = {n: read_table(spark, root, n) for n in TABLES}
     clean = Tables.of(raw["person"], raw["customer_role"], raw["employee_role"])
-    violations = store.write(spark, "violations", checks.validate(clean, now))
+    violations = store.write(spark, "violations", checks.validate(Tables(*raw.values()), now))
     per_table = dict(violations.groupBy("table_name").count().collect())
     ok = sum(per_table.values()) == 0
     if ok:
