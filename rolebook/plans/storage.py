@@ -67,7 +67,7 @@ def load_clean_rows(spark: SparkSession, root: str, now: str = schema.DEFAULT_NO
     """Store the rows that pass every rule; quarantine the rest with their rules."""
     store = Store(out or job_dir(spark, "load_clean_rows"))
     t = read_tables(spark, root)
-    violations = store.write(spark, "violations", checks.validate(t, now))
+    violations = store.write(spark, "violations", checks.validate(read_rows(spark, root), now))
     kept, quarantined, cleared = loading.split_clean(t, violations)
     q = store.write(spark, "quarantine", quarantined)
     written = {n: store.write(spark, n, df) for n, df in _frames(kept).items()}
