@@ -14,8 +14,9 @@ Phone numbers are compared without the prefix that dials abroad (00, 011 or +),
 trunk 0, and the leading 1 of North American numbers.  Other country codes count, so
 a number written without its country equals only North American and other such ones.
 
-No pair of persons is ever listed.  Names are shortened only where another name at the
-same place has a similar last part.  Groups are found by min-label
+No pair of persons is ever listed.  Last names are sent once for each letter left out, to where
+all rows of that place and shortened last name meet.  First names are shortened there, and only
+if several persons meet, so the many combinations of both never travel.  Groups are found by min-label
 propagation over the graph of persons and keys: each round, every key takes
 the smallest label among its persons and every person the smallest label
 among its keys.  Both steps are aggregations, map-side combined, so a key
@@ -25,7 +26,7 @@ Rounds continue until no label changes; each round is written and read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolebook.sources.store import cut_lineage
@@ -56,12 +57,11 @@ def match_keys(person: DataFrame) -> DataFrame:
         person.select("person_id", F.explode(keys).alias("k"))
         .select("person_id", "k.kind", "k.key")
         .where(F.col("key").isNotNull())
-        .distinct()
     )
 
 
-def near_name_keys(person: DataFrame) -> DataFrame:
-    """``person_id, kind, key`` for names at a shared phone or address that may be misspelt or abbreviated."""
+def _named(person: DataFrame) -> DataFrame:
+    """``person_id, place, first, last`` at every phone number or address that several persons have."""
     words = F.split(F.trim(F.regexp_replace(_norm_text("name"), r"\.", " ")), " +")
     digits = F.regexp_replace(F.col("phone"), r"\(0\)|[^0-9]", "")
     phone = F.when(F.length(digits) >= 7, F.concat(F.lit("phone|"), F.regexp_replace(digits, _DIALLED_BEFORE, "")))
@@ -71,29 +71,49 @@ def near_name_keys(person: DataFrame) -> DataFrame:
         person.where(F.size(words) >= 2)
         .select("person_id", F.explode(places).alias("place"), words[0].alias("first"), F.array_join(F.slice(words, 2, 100), " ").alias("last"))
     )
-    named = cut_lineage(_perhaps_shared(named, "place"), "match")
+    return cut_lineage(_perhaps_shared(named, "place"), "match")
+
+
+def _shortened(word: str) -> Column:
+    """The word, and if it has at least four letters, all that are left when one is taken out."""
+    length = F.length(word)
+    return F.array_distinct(
+        F.transform(F.sequence(F.lit(0), F.when(length >= 4, length).otherwise(0)), lambda i: F.concat(F.left(F.col(word), i - 1), F.substr(F.col(word), i + 1)))
+    )
+
 
-    def shortened(word: str) -> Column:
-        """The word, and if it has at least four letters, all that are left when one is taken out."""
-        length = F.length(word)
-        return F.transform(F.sequence(F.lit(0), F.when(length >= 4, length).otherwise(0)), lambda i: F.concat(F.left(F.col(word), i - 1), F.substr(F.col(word), i + 1)))
+def _near_names(named: DataFrame) -> DataFrame:
+    """``person_id, place, last, first`` with both names shortened, where several persons share the shortened last name.
 
+    The rows stay where those of one place and last name met, so grouping them further moves none.
+    """
     # Everyone has the whole name as a key, so one person stands for all of that name when it is compared with others.
     names = named.groupBy("place", "first", "last").agg(F.min("person_id").alias("person_id"))
-    similar = _perhaps_shared(names.select("person_id", "place", F.explode(shortened("last")).alias("last")).select("person_id", F.xxhash64("place", "last").alias("last")), "last")
-    near = (
-        names.join(similar.select("person_id").distinct(), "person_id", "left_semi")
-        .select("person_id", "place", "last", F.explode(shortened("first")).alias("first"))
-        .select("person_id", "place", "first", F.explode(shortened("last")).alias("last"))
-        .unionByName(named)
-        .select("person_id", F.lit("near_name").alias("kind"), F.concat_ws("|", "place", "first", "last").alias("key"))
-    )
+    rows = names.select("person_id", "place", "first", F.explode(_shortened("last")).alias("last"))
+    return _of_several(rows, "place", "last").select("person_id", "place", "last", F.explode(_shortened("first")).alias("first"))
+
+
+def _of_several(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose ``columns`` another person has too, with the first such person as ``hub``."""
+    alike = Window.partitionBy(*columns)
+    return rows.withColumns({"hub": F.min("person_id").over(alike), "_last": F.max("person_id").over(alike)}).where("hub < _last").drop("_last")
+
+
+def _name_keys(named: DataFrame) -> DataFrame:
+    """``person_id, kind, key`` for whole names at a place, and for those that an abbreviated one may stand for."""
+    whole = named.select("person_id", F.lit("near_name").alias("kind"), F.concat_ws("|", "place", "first", "last").alias("key"))
     full = F.when(F.length("first") > 1, F.col("first"))
     initials = named.withColumn("key", F.concat_ws("|", "place", F.left("first", F.lit(1)), "last"))
     initials = initials.join(initials.where(F.length("first") == 1).select("key").distinct(), "key", "left_semi")
     clear = initials.groupBy("key").agg(F.min(full).alias("a"), F.max(full).alias("b")).where("a = b")
-    short = initials.join(clear, "key", "left_semi").select("person_id", F.lit("initial").alias("kind"), "key")
-    return near.unionByName(short).distinct()
+    return whole.unionByName(initials.join(clear, "key", "left_semi").select("person_id", F.lit("initial").alias("kind"), "key"))
+
+
+def near_name_keys(person: DataFrame) -> DataFrame:
+    """``person_id, kind, key`` for names at a shared phone or address that may be misspelt or abbreviated."""
+    named = _named(person)
+    near = _near_names(named).select("person_id", F.lit("near_name").alias("kind"), F.concat_ws("|", "place", "first", "last").alias("key"))
+    return near.unionByName(_name_keys(named)).distinct()
 
 
 def _perhaps_shared(rows: DataFrame, *columns: str) -> DataFrame:
@@ -112,10 +132,12 @@ def duplicate_persons(t: Tables) -> DataFrame:
     ``match_id`` is the smallest person_id of the group, ``persons`` its size,
     and ``matched_on`` the kinds of key that tie this person to the others.
     """
-    keys = cut_lineage(_perhaps_shared(match_keys(t.person).unionByName(near_name_keys(t.person)), "kind", "key"), "match")
+    named = _named(t.person)
+    keys = cut_lineage(_perhaps_shared(match_keys(t.person).unionByName(_name_keys(named)), "kind", "key"), "match")
     # A key is known by the first person who has it, so that many keys of the same persons become one.
     shared = keys.groupBy("kind", "key").agg(F.min("person_id").alias("hub"), F.max("person_id").alias("_last")).where("hub < _last")
-    edges = cut_lineage(keys.join(shared, ["kind", "key"]).select("person_id", "hub", "kind").distinct(), "match")
+    near = _of_several(_near_names(named), "place", "last", "first").select("person_id", "hub", F.lit("near_name").alias("kind"))
+    edges = cut_lineage(keys.join(shared, ["kind", "key"]).select("person_id", "hub", "kind").unionByName(near).distinct(), "match")
     links = edges.select("person_id", "hub").distinct()
     labels = cut_lineage(edges.select("person_id").distinct().withColumn("label", F.col("person_id")), "match")
     while True:

@@ -80,6 +80,14 @@ def test_names_are_shortened_only_where_a_similar_one_is_near(spark):
     assert {r.person_id for r in keys if r["count"] > 1} == {0, 1}
 
 
+def test_first_names_are_shortened_only_beside_a_last_name_that_others_share(spark):
+    # Made-up people behind one phone number.
+    names = ["Soren Mavik", "Sorena Mavikk", "Ilse Quandam"]
+    person = spark.createDataFrame([(i, n, None, None, "5550001") for i, n in enumerate(names)], "person_id long, name string, address string, email string, phone string")
+    keys = [r.key.split("|") for r in matching.near_name_keys(person).where("person_id < 2").collect()]
+    assert {last for *_, first, last in keys if f"{first} {last}" != "sorena mavikk"} == {"mavik"}
+
+
 def test_matcher_groups_equal_union_find(spark):
     root = data_dir("sf0.01")
     t = read_tables(spark, root)
