@@ -64,3 +64,20 @@ def test_one_patched_person_writes_one_key_range(spark, small):
     assert [r.phone for r in changes.update_persons(spark, out, out=f"{out}/patched", after=f"{out}/start").collect()] == ["555"]
     before, after = (changes.current_state(spark, out, f"{out}/{x}").stored["person"].folders for x in ("start", "patched"))
     assert len(before) > 10 and set(after) - set(before) == {(2, f"{out}/patched/person/part=2")} and len(after) == len(before)
+
+
+def test_copies_are_merged_when_a_range_is_written(spark, small):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in changes.TABLE_NAMES:
+        rows = spark.read.schema(schema.SCHEMAS[name]).parquet(f"{small}/{name}.parquet")
+        (rows if name == "employee_role" else rows.unionByName(rows)).write.parquet(f"{out}/{name}.parquet")
+    changes.store_in_parts(spark, out, f"{out}/start", keys_per_part=20)
+    state = changes.current_state(spark, out, f"{out}/start")
+    once = changes.current_state(spark, small).tables
+    assert [state.tables.person.count(), state.tables.customer.count()] == [once.person.count(), once.customer.count()]
+    assert "Aggregate" not in state.tables.person._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    before, after = (spark.createDataFrame([(1, *values), (2, "a", "b")], "person_id long, address string, phone string") for values in (("x", None), (None, "x")))
+    assert [tuple(r) for r in refresh.changed_records(before, after).collect()] == [(1, "changed")]
